@@ -12,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.flags import certificate_flags, genre_flag_names, genre_flags
+from marquee.functions.flags import (certificate_flag_names, certificate_flags, genre_flag_names,
+                                     genre_flags)
 from marquee.functions.random import stable_uniform
 from marquee.functions.text import count_items
 from marquee.operators import catalogue as K, impute, titles as T
@@ -38,30 +39,44 @@ def _linked_rows(t: Tables) -> tuple[DataFrame, impute.TitleFills]:
     return K.link_titles(rows, winners, CATALOGUE_KEEP), fills
 
 
+class FlagshipInputs:
+    """What the flagship features need besides the title rows themselves:
+    training fills, catalogue key winners and per-title credit scores. Built
+    once from the tables, then applied to any frame of title rows - a batch
+    or a stream."""
+
+    def __init__(self, t: Tables):
+        self.fills = training_fills(T.resolve_titles(t.titles))
+        self.winners = K.key_winners(t.catalogue, t.catalogue_files)
+        self.scores = scores_with_fallback(t, jitter=True)
+
+    def features_for(self, rows: DataFrame) -> DataFrame:
+        """Rows with split, index, tconst, label and the title columns ->
+        key columns plus the 31 features and the match flag."""
+        linked = K.link_titles(T.with_year(rows), self.winners, CATALOGUE_KEEP)
+        linked = linked.where((F.col("split") != "train") | F.col("year").isNotNull())
+        clean = impute.apply_title_fills(linked, self.fills)
+        m = F.col("matched") == 1
+
+        def when_matched(c, name):
+            return F.when(m, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).alias(name)
+
+        cat = [when_matched(count_items("star"), "cast_size"),
+               when_matched(F.col("gross"), "gross").cast("double").alias("gross"), F.col("matched")]
+        genre = [F.when(m, c).otherwise(F.lit(0)).alias(n)
+                 for c, n in zip(genre_flags("genre"), genre_flag_names())]
+        cert = [F.when(m, c).otherwise(F.lit(0)).alias(n)
+                for c, n in zip(certificate_flags("certificate"), certificate_flag_names())]
+        return (clean.select("split", "index", "tconst", F.col("label").cast("int").alias("label"),
+                             "year", "runtimeMinutes", "numVotes", *cat, *genre, *cert)
+                .join(self.scores, "tconst", "left")
+                .select(*KEY_COLUMNS, *flagship_feature_columns()))
+
+
 def build_feature_table(t: Tables) -> DataFrame:
     """The flagship table: 31 numeric features, the match flag and the label
     for every resolved training title with a year and every hidden title."""
-    linked, fills = _linked_rows(t)
-    linked = linked.where((F.col("split") != "train") | F.col("year").isNotNull())
-    clean = impute.apply_title_fills(linked, fills)
-    m = F.col("matched") == 1
-
-    def when_matched(c, name):
-        return F.when(m, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).alias(name)
-
-    cat = [when_matched(count_items("star"), "cast_size"),
-           when_matched(F.col("gross"), "gross").cast("double").alias("gross"), F.col("matched")]
-    genre = [F.when(m, c).otherwise(F.lit(0)).alias(n)
-             for c, n in zip(genre_flags("genre"), genre_flag_names())]
-    cert = [F.when(m, c).otherwise(F.lit(0)).alias(n) for c, n in
-            zip(certificate_flags("certificate"),
-                ["movie_rating_not_rated", "movie_rating_r", "movie_rating_pg_13",
-                 "movie_rating_passed", "movie_rating_approved"])]
-    scores = scores_with_fallback(t, jitter=True)
-    return (clean.select("split", "index", "tconst", F.col("label").cast("int").alias("label"),
-                         "year", "runtimeMinutes", "numVotes", *cat, *genre, *cert)
-            .join(scores, "tconst", "left")
-            .select(*KEY_COLUMNS, *flagship_feature_columns()))
+    return FlagshipInputs(t).features_for(T.labelled_and_hidden(t.titles, t.hidden_titles))
 
 
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -71,10 +86,8 @@ def feature_table(spark: SparkSession, base: str) -> DataFrame:
 
 def flagship_feature_columns() -> list[str]:
     return (["year", "runtimeMinutes", "numVotes", "cast_size", "gross", "matched"]
-            + genre_flag_names()
-            + ["movie_rating_not_rated", "movie_rating_r", "movie_rating_pg_13",
-               "movie_rating_passed", "movie_rating_approved",
-               "director_score", "writer_score", "num_directors", "num_writers"])
+            + genre_flag_names() + certificate_flag_names()
+            + ["director_score", "writer_score", "num_directors", "num_writers"])
 
 
 def build_count_feature_table(t: Tables) -> DataFrame:
