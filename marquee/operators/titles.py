@@ -46,10 +46,10 @@ def with_year(df: DataFrame, name: str = "year") -> DataFrame:
     return df.withColumn(name, repaired_year())
 
 
-def labelled_and_hidden(titles: DataFrame, hidden: DataFrame) -> DataFrame:
+def labelled_and_hidden(resolved: DataFrame, hidden: DataFrame) -> DataFrame:
     """Resolved training titles (split ``train``) and every hidden row, with a
     common column set: split, index, tconst, the title columns and label."""
-    train = resolve_titles(titles).withColumn("split", F.lit("train"))
+    train = resolved.withColumn("split", F.lit("train"))
     scoring = hidden.withColumn("label", F.lit(None).cast("boolean"))
     cols = ["split"] + TITLE_COLUMNS + ["label"]
     return train.select(*cols).unionByName(scoring.select(*cols))

@@ -13,6 +13,7 @@ from marquee.operators import catalogue as K, titles as T
 from marquee.plans.sql import (BOTH_CTE, CAT_COLS, CAT_ORDER, LINK_CTE, PRIORITY_CTE,
                                 RESOLVED_CTE, WINNERS_CTE, certificate_flags_sql, first_int_sql,
                                 genre_flags_sql, normalize_key_sql)
+from marquee.plans.titles import resolved_titles
 from marquee.sources.tables import Tables
 
 
@@ -132,7 +133,7 @@ SELECT name_key, runtime_min, year_num, movie_id, source_file, priority, candida
 def linked_titles(t: Tables, keep: list[str]) -> DataFrame:
     """Resolved training titles and hidden titles, before imputation, each
     with its matched catalogue row's ``keep`` columns (or NULLs)."""
-    rows = T.with_year(T.labelled_and_hidden(t.titles, t.hidden_titles))
+    rows = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles))
     return K.link_titles(rows, K.key_winners(t.catalogue, t.catalogue_files), keep)
 
 

@@ -9,7 +9,7 @@ from marquee.operators import credits as C, impute, titles as T
 from marquee.operators.joins import semi_join
 from marquee.plans.sql import (BOTH_CTE, FILLS_CTE, KNOWN_EDGES_CTE, MEANS_CTE, RESOLVED_CTE,
                                 YEAR_SQL)
-from marquee.plans.titles import cleaned_rows
+from marquee.plans.titles import cleaned_rows, resolved_titles
 from marquee.sources.tables import Tables
 
 #: Seed of the draws that replace extreme credit scores.
@@ -20,10 +20,9 @@ def edges_of(t: Tables) -> DataFrame:
     return C.credit_edges(t.directing, t.writing)
 
 
-def title_labels(titles: DataFrame) -> DataFrame:
+def title_labels(t: Tables) -> DataFrame:
     """(movie, label as 1/0/NULL) for resolved training titles."""
-    return T.resolve_titles(titles).select(F.col("tconst").alias("movie"),
-                                           F.col("label").cast("int").alias("label"))
+    return resolved_titles(t).select(F.col("tconst").alias("movie"), F.col("label").cast("int").alias("label"))
 
 
 def title_keys(t: Tables) -> DataFrame:
@@ -83,7 +82,7 @@ FROM keys k"""
 def member_label_means(spark: SparkSession, base: str) -> DataFrame:
     """Every known person's share of highly rated credited titles."""
     t = Tables(spark, base)
-    return C.member_label_means(edges_of(t), title_labels(t.titles))
+    return C.member_label_means(edges_of(t), title_labels(t))
 
 
 MEMBER_LABEL_MEANS_SQL = f"""
@@ -94,7 +93,7 @@ SELECT role, person, labelled_edges, label_mean FROM means"""
 def credit_target_scores(spark: SparkSession, base: str) -> DataFrame:
     """Each credited movie's mean track record per role."""
     t = Tables(spark, base)
-    return C.credit_target_scores(edges_of(t), title_labels(t.titles))
+    return C.credit_target_scores(edges_of(t), title_labels(t))
 
 
 CREDIT_TARGET_SCORES_SQL = f"""
@@ -102,14 +101,23 @@ WITH {RESOLVED_CTE}, {KNOWN_EDGES_CTE}, {MEANS_CTE}
 SELECT role, movie, score FROM scores"""
 
 
+def movie_features(t: Tables) -> DataFrame:
+    """Per-movie raw scores and counts, materialized once per job: both the
+    per-role fallback mean and the per-title join read it."""
+    if "_movie_features" not in t.__dict__:
+        t.__dict__["_movie_features"] = C.movie_credit_features(
+            edges_of(t), title_labels(t)).checkpoint(eager=True)
+    return t.__dict__["_movie_features"]
+
+
 def scores_with_fallback(t: Tables, jitter: bool) -> DataFrame:
     """(tconst, director_score, writer_score) for every title key; gaps take
     the role's mean movie score, and with ``jitter`` a title's own score of
     exactly 0 or 1 is replaced by its repeatable draw."""
-    per_movie = C.movie_credit_features(edges_of(t), title_labels(t.titles))
-    fallback = per_movie.agg(F.avg("director_raw").alias("d_fb"), F.avg("writer_raw").alias("w_fb"))
+    per_movie = movie_features(t)
+    d_fb, w_fb = per_movie.agg(F.avg("director_raw"), F.avg("writer_raw")).first()
     joined = (title_keys(t).join(per_movie.withColumnRenamed("movie", "tconst"), "tconst", "left")
-              .crossJoin(F.broadcast(fallback)))
+              .withColumns({"d_fb": F.lit(d_fb).cast("double"), "w_fb": F.lit(w_fb).cast("double")}))
 
     def own(raw: str, role: str):
         c = F.col(raw)
@@ -143,7 +151,7 @@ LEFT JOIN scores w ON w.role = 'writer' AND w.movie = k.tconst"""
 def jittered_credit_scores(spark: SparkSession, base: str) -> DataFrame:
     """Movie scores with exact 0 and 1 replaced by repeatable draws."""
     t = Tables(spark, base)
-    scores = C.credit_target_scores(edges_of(t), title_labels(t.titles))
+    scores = C.credit_target_scores(edges_of(t), title_labels(t))
     return scores.select(
         "role", "movie", F.col("score").alias("raw_score"),
         C.jitter_extremes(F.col("score"), JITTER_SEED, "role", "movie").alias("score"))
@@ -190,7 +198,7 @@ def attach_member_score(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     edges = t.directing.select(F.lit("director").alias("role"), "movie",
                                F.col("director").alias("person"), "rec")
-    return C.edges_with_member_means(edges, title_labels(t.titles)).select(
+    return C.edges_with_member_means(edges, title_labels(t)).select(
         "movie", F.col("person").alias("director"), "rec", "label_mean")
 
 
@@ -210,7 +218,7 @@ def title_credit_inner(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("role") == "writer").alias("w_edges"))
     both = per_movie.where((F.col("d_edges") > 0) & (F.col("w_edges") > 0)).select("movie")
     counts = C.credit_counts(edges)
-    resolved = T.resolve_titles(t.titles).select("tconst", "label")
+    resolved = resolved_titles(t).select("tconst", "label")
     return (resolved.join(both.withColumnRenamed("movie", "tconst"), "tconst", "inner")
             .join(counts.withColumnRenamed("movie", "tconst"), "tconst", "left")
             .select("tconst", "label",
@@ -230,7 +238,7 @@ WHERE r.tconst IN (SELECT movie FROM directing) AND r.tconst IN (SELECT movie FR
 def title_director_rows(spark: SparkSession, base: str) -> DataFrame:
     """Resolved titles left-joined with their directing rows."""
     t = Tables(spark, base)
-    resolved = T.resolve_titles(t.titles).select("tconst", "label")
+    resolved = resolved_titles(t).select("tconst", "label")
     d = t.directing.select(F.col("movie").alias("tconst"), "director", "rec")
     return resolved.join(d, "tconst", "left").select("tconst", "label", "director", "rec")
 

@@ -20,7 +20,7 @@ from marquee.operators import catalogue as K, impute, titles as T
 from marquee.plans.credits import scores_with_fallback
 from marquee.plans.sql import (BOTH_CTE, FILLS_CTE, KNOWN_EDGES_CTE, LINK_CTE, PRIORITY_CTE,
                                 RESOLVED_CTE, WINNERS_CTE, YEAR_SQL, genre_flags_sql)
-from marquee.plans.titles import training_fills
+from marquee.plans.titles import resolved_titles, training_fills
 from marquee.sources.tables import Tables
 
 #: Seed of the train/holdout assignment.
@@ -32,9 +32,9 @@ CATALOGUE_KEEP = ["star", "gross", "genre", "certificate"]
 
 
 def _linked_rows(t: Tables) -> tuple[DataFrame, impute.TitleFills]:
-    resolved = T.resolve_titles(t.titles)
+    resolved = resolved_titles(t)
     fills = training_fills(resolved)
-    rows = T.with_year(T.labelled_and_hidden(t.titles, t.hidden_titles))
+    rows = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles))
     winners = K.key_winners(t.catalogue, t.catalogue_files)
     return K.link_titles(rows, winners, CATALOGUE_KEEP), fills
 
@@ -46,7 +46,7 @@ class FlagshipInputs:
     or a stream."""
 
     def __init__(self, t: Tables):
-        self.fills = training_fills(T.resolve_titles(t.titles))
+        self.fills = training_fills(resolved_titles(t))
         self.winners = K.key_winners(t.catalogue, t.catalogue_files)
         self.scores = scores_with_fallback(t, jitter=True)
 
@@ -76,7 +76,7 @@ class FlagshipInputs:
 def build_feature_table(t: Tables) -> DataFrame:
     """The flagship table: 31 numeric features, the match flag and the label
     for every resolved training title with a year and every hidden title."""
-    return FlagshipInputs(t).features_for(T.labelled_and_hidden(t.titles, t.hidden_titles))
+    return FlagshipInputs(t).features_for(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles))
 
 
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +154,7 @@ CATEGORICAL_SLOTS_SQL = _slots_sql()
 def assemble_features(spark: SparkSession, base: str) -> DataFrame:
     """Each hidden title's cleaned year, runtime and votes as one vector."""
     t = Tables(spark, base)
-    fills = training_fills(T.resolve_titles(t.titles))
+    fills = training_fills(resolved_titles(t))
     hidden = impute.apply_title_fills(T.with_year(t.hidden_titles), fills)
     vec = VectorAssembler(inputCols=["year", "runtimeMinutes", "numVotes"], outputCol="v",
                           handleInvalid="error").transform(hidden)
@@ -176,5 +176,5 @@ def holdout_part(key: str = "tconst", seed: int = SPLIT_SEED,
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Every labelled resolved title assigned to the train or holdout part."""
-    resolved = T.resolve_titles(Tables(spark, base).titles).where(F.col("label").isNotNull())
+    resolved = resolved_titles(Tables(spark, base)).where(F.col("label").isNotNull())
     return resolved.select("tconst", holdout_part().alias("part"))

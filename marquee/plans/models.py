@@ -20,7 +20,7 @@ from marquee.operators.stats import rank_auc
 from marquee.plans.credits import edges_of, scores_with_fallback, title_keys, title_labels
 from marquee.plans.features import (COUNT_FEATURES, build_count_feature_table, build_feature_table,
                                      flagship_feature_columns)
-from marquee.plans.titles import training_fills
+from marquee.plans.titles import resolved_titles, training_fills
 from marquee.session import shared_dir
 from marquee.sources.files import read_positional_lines, write_positional_lines
 from marquee.sources.tables import Tables
@@ -63,7 +63,7 @@ def deliver(spark: SparkSession, predictions: DataFrame, folder: str) -> None:
 def logistic_rows(t: Tables) -> DataFrame:
     """Resolved labelled titles with complete year, runtime and votes, with
     first credits and the year as a category."""
-    resolved = T.with_year(T.resolve_titles(t.titles))
+    resolved = T.with_year(resolved_titles(t))
     first = C.first_credits(edges_of(t)).withColumnRenamed("movie", "tconst")
     rows = resolved.where(F.col("label").isNotNull()).dropna(subset=["year", "runtimeMinutes", "numVotes"])
     return rows.join(first, "tconst", "left").select(
@@ -84,7 +84,7 @@ def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hidden_logistic_rows(t: Tables, extra: DataFrame | None = None) -> DataFrame:
-    fills = training_fills(T.resolve_titles(t.titles))
+    fills = training_fills(resolved_titles(t))
     hidden = impute.apply_title_fills(T.with_year(t.hidden_titles), fills)
     first = C.first_credits(edges_of(t)).withColumnRenamed("movie", "tconst")
     return hidden.join(first, "tconst", "left").select(
@@ -98,7 +98,7 @@ def fit_logistic_full(spark: SparkSession, base: str) -> DataFrame:
     all complete training titles, scoring every hidden title."""
     t = Tables(spark, base)
     winners = K.key_winners(t.catalogue, t.catalogue_files)
-    rows = T.with_year(T.labelled_and_hidden(t.titles, t.hidden_titles))
+    rows = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles))
     cat = K.link_titles(rows, winners, ["certificate", "genre"]).select(
         "split", "tconst", "index", F.col("certificate").alias("cat_certificate"),
         F.col("genre").alias("cat_genre"))
@@ -217,7 +217,7 @@ def boosted_holdout_report(spark: SparkSession, base: str) -> DataFrame:
     """Tune on year, runtime and votes inside the 80% part, refit there and
     report AUC and accuracy on the 20% holdout."""
     t = Tables(spark, base)
-    resolved = T.with_year(T.resolve_titles(t.titles)).where(F.col("label").isNotNull()).select(
+    resolved = T.with_year(resolved_titles(t)).where(F.col("label").isNotNull()).select(
         "tconst", F.col("label").cast("int").alias("label"), "year", "runtimeMinutes", "numVotes",
         M.holdout_part().alias("part"))
     outer = resolved.where("part = 'train'")
@@ -242,8 +242,8 @@ def boosted_holdout_report(spark: SparkSession, base: str) -> DataFrame:
 def score_features(t: Tables) -> tuple[DataFrame, list[str]]:
     """Year, runtime, votes and credit scores for all titles (scores from
     training labels only)."""
-    fills = training_fills(T.resolve_titles(t.titles))
-    rows = impute.apply_title_fills(T.with_year(T.labelled_and_hidden(t.titles, t.hidden_titles)), fills)
+    fills = training_fills(resolved_titles(t))
+    rows = impute.apply_title_fills(T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles)), fills)
     scores = scores_with_fallback(t, jitter=False)
     out = rows.join(scores, "tconst", "left").select(
         "split", "index", "tconst", F.col("label").cast("int").alias("label"), "year", "runtimeMinutes",

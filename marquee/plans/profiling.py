@@ -14,6 +14,7 @@ from marquee.operators import stats as S, titles as T
 from marquee.operators.joins import row_count_audit
 from marquee.operators.stats import running_sum_before
 from marquee.plans.sql import RESOLVED_CTE, YEAR_SQL
+from marquee.plans.titles import resolved_titles
 from marquee.sources.tables import SCHEMAS, Tables
 
 SOURCE_TABLES = ["titles", "hidden_titles", "directing", "writing", "catalogue", "catalogue_files"]
@@ -148,7 +149,7 @@ def join_row_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_auc(spark: SparkSession, base: str) -> DataFrame:
     """ROC AUC of each raw numeric column against the label."""
-    resolved = T.resolve_titles(Tables(spark, base).titles).where(F.col("label").isNotNull())
+    resolved = resolved_titles(Tables(spark, base)).where(F.col("label").isNotNull())
     long = resolved.select(
         "label", F.explode(F.array(
             F.struct(F.lit("year").alias("feature"), repaired_year().cast("double").alias("value")),
@@ -226,7 +227,7 @@ SELECT NULL, (SELECT count(*) FROM catalogue WHERE certificate IS NULL), CAST((S
 
 def index_to_label(spark: SparkSession, base: str) -> DataFrame:
     """Class index of the training label by frequency (the decode mapping)."""
-    resolved = T.resolve_titles(Tables(spark, base).titles).where(F.col("label").isNotNull())
+    resolved = resolved_titles(Tables(spark, base)).where(F.col("label").isNotNull())
     text = resolved.select(F.when(F.col("label"), "True").otherwise("False").alias("label_text"))
     idx = frequency_index(text, "label_text").where(F.col("label_text").isNotNull())
     return idx.select((F.col("label_text") == "True").alias("label"), "label_text", "freq", "idx")

@@ -13,6 +13,7 @@ from marquee.functions.text import normalize_key, repaired_year
 from marquee.operators import impute, titles as T
 from marquee.plans.sql import (BOTH_CTE, FILLS_CTE, RESOLVED_CTE, TITLE_ORDER, YEAR_SQL,
                                 normalize_key_sql)
+from marquee.session import shared_dir
 from marquee.sources.tables import Tables
 
 
@@ -32,7 +33,7 @@ SELECT 'hidden_titles', "index", tconst, {YEAR_SQL} FROM hidden_titles"""
 def clean_titles_strict(spark: SparkSession, base: str) -> DataFrame:
     """Complete training titles only: resolved, repaired year, title key, and
     no missing year, runtime or votes."""
-    resolved = T.resolve_titles(Tables(spark, base).titles)
+    resolved = resolved_titles(Tables(spark, base))
     return (resolved.select("tconst", normalize_key("primaryTitle").alias("movie_name"),
                             repaired_year().alias("year"), "runtimeMinutes", "numVotes", "label")
             .dropna(subset=["year", "runtimeMinutes", "numVotes"]))
@@ -46,6 +47,16 @@ FROM resolved
 WHERE {YEAR_SQL} IS NOT NULL AND runtimeMinutes IS NOT NULL AND numVotes IS NOT NULL"""
 
 
+def resolved_titles(t: Tables) -> DataFrame:
+    """The training titles resolved to one row per tconst, materialized once
+    per job in the shared checkpoint folder: several branches of a job read
+    it, and each recomputation would shuffle the whole titles table."""
+    if "_resolved" not in t.__dict__:
+        shared_dir(t.spark)
+        t.__dict__["_resolved"] = T.resolve_titles(t.titles).checkpoint(eager=True)
+    return t.__dict__["_resolved"]
+
+
 def training_fills(resolved: DataFrame) -> impute.TitleFills:
     """Fill values learned from resolved training titles only."""
     return impute.fit_title_fills(T.with_year(resolved))
@@ -55,9 +66,9 @@ def cleaned_rows(spark: SparkSession, base: str) -> tuple[DataFrame, impute.Titl
     """Resolved training rows and all hidden rows with year and title key,
     not yet imputed, plus the training fills."""
     t = Tables(spark, base)
-    resolved = T.resolve_titles(t.titles)
+    resolved = resolved_titles(t)
     fills = training_fills(resolved)
-    both = T.labelled_and_hidden(t.titles, t.hidden_titles)
+    both = T.labelled_and_hidden(resolved_titles(t), t.hidden_titles)
     return T.with_year(both), fills
 
 
@@ -118,7 +129,7 @@ def impute_approx_median(spark: SparkSession, base: str) -> DataFrame:
 def impute_from_training(spark: SparkSession, base: str) -> DataFrame:
     """Hidden titles with gaps filled from training statistics only."""
     t = Tables(spark, base)
-    fills = training_fills(T.resolve_titles(t.titles))
+    fills = training_fills(resolved_titles(t))
     hidden = T.with_year(t.hidden_titles)
     return impute.apply_title_fills(hidden, fills).select(
         "index", "split", "tconst", "year", "runtimeMinutes", "numVotes")
