@@ -17,7 +17,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +99,9 @@ def fit_input(df: DataFrame) -> DataFrame:
 
 
 def default_parallelism(df: DataFrame) -> int:
-    return max(1, min(16, df.sparkSession.sparkContext.defaultParallelism))
+    """Concurrent fits: twice the cores, since a small fit spends much of
+    each tree iteration waiting on job scheduling rather than computing."""
+    return max(2, min(32, 2 * df.sparkSession.sparkContext.defaultParallelism))
 
 
 def auc_of(scored: DataFrame, label: str = "label") -> float:

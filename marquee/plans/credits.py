@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import credits as C, impute, titles as T
+from marquee.operators import credits as C, impute
 from marquee.operators.joins import semi_join
 from marquee.plans.sql import (BOTH_CTE, FILLS_CTE, KNOWN_EDGES_CTE, MEANS_CTE, RESOLVED_CTE,
                                 YEAR_SQL)

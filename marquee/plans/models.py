@@ -9,15 +9,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.models import training as M
 from marquee.operators import catalogue as K, credits as C, impute, titles as T
 from marquee.operators.stats import rank_auc
-from marquee.plans.credits import edges_of, scores_with_fallback, title_keys, title_labels
+from marquee.plans.credits import edges_of, scores_with_fallback
 from marquee.plans.features import (COUNT_FEATURES, build_count_feature_table, build_feature_table,
                                      flagship_feature_columns)
 from marquee.plans.titles import resolved_titles, training_fills
@@ -83,7 +81,8 @@ def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
     return scored(model, rows.where("part = 'holdout'")).select("tconst", "label", "probability", "prediction")
 
 
-def hidden_logistic_rows(t: Tables, extra: DataFrame | None = None) -> DataFrame:
+def hidden_logistic_rows(t: Tables) -> DataFrame:
+    """Hidden titles imputed with training fills, with first credits."""
     fills = training_fills(resolved_titles(t))
     hidden = impute.apply_title_fills(T.with_year(t.hidden_titles), fills)
     first = C.first_credits(edges_of(t)).withColumnRenamed("movie", "tconst")

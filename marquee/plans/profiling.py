@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import NULL_TOKEN, repaired_year
-from marquee.operators import stats as S, titles as T
+from marquee.operators import stats as S
 from marquee.operators.joins import row_count_audit
 from marquee.operators.stats import running_sum_before
 from marquee.plans.sql import RESOLVED_CTE, YEAR_SQL
