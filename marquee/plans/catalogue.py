@@ -10,10 +10,12 @@ from marquee.functions.flags import certificate_flags, genre_flags
 from marquee.functions.text import (count_items, first_int, normalize_key, strip_accents,
                                     strip_punctuation)
 from marquee.operators import catalogue as K, titles as T
+from marquee.operators.joins import row_count_audit
 from marquee.plans.sql import (BOTH_CTE, CAT_COLS, CAT_ORDER, LINK_CTE, PRIORITY_CTE,
                                 RESOLVED_CTE, WINNERS_CTE, certificate_flags_sql, first_int_sql,
                                 genre_flags_sql, normalize_key_sql)
 from marquee.plans.titles import resolved_titles
+from marquee.session import job_dir
 from marquee.sources.tables import Tables
 
 
@@ -151,10 +153,17 @@ SELECT split, "index", tconst, matched, cat_movie_id, cat_source_file FROM linke
 
 
 def ingest_catalogue(spark: SparkSession, base: str) -> DataFrame:
-    """The merged catalogue: best row per id, then per raw name, runtime and year."""
+    """The merged catalogue: best row per id, then per raw name, runtime and
+    year; written as a table, with the rows removed by each pass."""
     t = Tables(spark, base)
-    _, merged = K.dedup_cascade(t.catalogue, t.catalogue_files)
-    return merged
+    folder = job_dir(spark, base, "ingest_catalogue")
+    by_id, merged = K.dedup_cascade(t.catalogue, t.catalogue_files)
+    by_id = by_id.checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(f"{folder}/catalogue")
+    out = spark.read.parquet(f"{folder}/catalogue")
+    counts = [("rows_read", t.catalogue), ("after_id_pass", by_id), ("after_name_pass", out)]
+    row_count_audit(counts).write.mode("overwrite").parquet(f"{folder}/report")
+    return out
 
 
 INGEST_CATALOGUE_SQL = f"""

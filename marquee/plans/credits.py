@@ -10,6 +10,7 @@ from marquee.operators.joins import semi_join
 from marquee.plans.sql import (BOTH_CTE, FILLS_CTE, KNOWN_EDGES_CTE, MEANS_CTE, RESOLVED_CTE,
                                 YEAR_SQL)
 from marquee.plans.titles import cleaned_rows, resolved_titles
+from marquee.session import job_dir
 from marquee.sources.tables import Tables
 
 #: Seed of the draws that replace extreme credit scores.
@@ -265,8 +266,15 @@ FROM d FULL OUTER JOIN w ON d.movie = w.movie"""
 
 
 def ingest_credits(spark: SparkSession, base: str) -> DataFrame:
-    """One edge table with role, NULL for unknown people and credit position."""
-    return C.ingest_credits(edges_of(Tables(spark, base)))
+    """One edge table with role, NULL for unknown people and credit position,
+    written as a table, with the count of unknown-person edges per role."""
+    folder = job_dir(spark, base, "ingest_credits")
+    C.ingest_credits(edges_of(Tables(spark, base))).write.mode("overwrite").parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    edges.groupBy("role").agg(F.count(F.lit(1)).alias("edges"),
+                              F.count_if(F.col("person").isNull()).alias("unknown_person_edges")).write.mode(
+        "overwrite").parquet(f"{folder}/report")
+    return edges
 
 
 INGEST_CREDITS_SQL = f"""

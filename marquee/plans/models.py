@@ -7,8 +7,6 @@ delivered prediction files go under the session's shared folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from marquee.plans.credits import edges_of, scores_with_fallback
 from marquee.plans.features import (COUNT_FEATURES, build_count_feature_table, build_feature_table,
                                      flagship_feature_columns)
 from marquee.plans.titles import resolved_titles, training_fills
-from marquee.session import shared_dir
+from marquee.session import job_dir
 from marquee.sources.files import read_positional_lines, write_positional_lines
 from marquee.sources.tables import Tables
 
@@ -29,8 +27,7 @@ FIT_SETTING = M.Setting(100, 3, 0.1)
 
 def output_dir(spark: SparkSession, base: str, job: str) -> str:
     """Stable folder for one job's outputs on one input folder."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/marquee-out/{tag}/{job}"
+    return job_dir(spark, base, job)
 
 
 def with_vector(df: DataFrame, features: list[str]) -> DataFrame:

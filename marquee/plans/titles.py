@@ -13,7 +13,7 @@ from marquee.functions.text import normalize_key, repaired_year
 from marquee.operators import impute, titles as T
 from marquee.plans.sql import (BOTH_CTE, FILLS_CTE, RESOLVED_CTE, TITLE_ORDER, YEAR_SQL,
                                 normalize_key_sql)
-from marquee.session import shared_dir
+from marquee.session import job_dir, shared_dir
 from marquee.sources.tables import Tables
 
 
@@ -214,9 +214,20 @@ FROM hidden_titles"""
 
 
 def ingest_titles(spark: SparkSession, base: str) -> DataFrame:
-    """One clean row per (split, tconst) from both title sources."""
+    """One clean row per (split, tconst) from both title sources, written as
+    a table, with a report of rows read, repeats collapsed and rows kept per
+    split written beside it."""
     t = Tables(spark, base)
-    return T.ingest_titles(t.titles, t.hidden_titles)
+    folder = job_dir(spark, base, "ingest_titles")
+    T.ingest_titles(t.titles, t.hidden_titles).write.mode("overwrite").parquet(f"{folder}/titles")
+    clean = spark.read.parquet(f"{folder}/titles")
+    read = (t.titles.select(F.lit("train").alias("split"), "tconst")
+            .unionByName(t.hidden_titles.select("split", "tconst")))
+    report = read.groupBy("split").agg(F.count(F.lit(1)).alias("rows_read")).join(
+        clean.groupBy("split").agg(F.count(F.lit(1)).alias("rows_kept")), "split", "full")
+    report.select("split", "rows_read", (F.col("rows_read") - F.col("rows_kept")).alias("repeats_collapsed"),
+                  "rows_kept").write.mode("overwrite").parquet(f"{folder}/report")
+    return clean
 
 
 INGEST_TITLES_SQL = f"""

@@ -32,3 +32,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, base: str, job: str) -> str:
+    """Stable folder under :func:`shared_dir` for one job's outputs on one
+    input folder (models, delivered files, written tables, reports)."""
+    import hashlib
+
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/marquee-out/{tag}/{job}"
