@@ -31,12 +31,19 @@ def flag_name(prefix: str, term: str) -> str:
 
 
 def genre_flags(col: Column | str, genres: list[str] = GENRES,
-                prefix: str = "genre_") -> list[Column]:
-    """One 0/1 column per genre: 1 when the lower-cased list contains the
-    genre as a substring. NULL gives 0 everywhere."""
+                prefix: str = "genre_", mode: str = "substring", sep: str = ",") -> list[Column]:
+    """One 0/1 column per genre. In ``substring`` mode a flag is 1 when the
+    lower-cased list contains the genre anywhere; in ``token`` mode when one
+    of the list's trimmed, lower-cased items equals it. NULL gives 0."""
     c = F.lower(F.col(col) if isinstance(col, str) else col)
-    return [F.coalesce(c.contains(g).cast("int"), F.lit(0)).alias(flag_name(prefix, g))
-            for g in genres]
+    if mode == "token":
+        items = F.transform(F.split(c, sep), lambda x: F.trim(x))
+        hits = [F.array_contains(items, g.lower()) for g in genres]
+    elif mode == "substring":
+        hits = [c.contains(g) for g in genres]
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    return [F.coalesce(h.cast("int"), F.lit(0)).alias(flag_name(prefix, g)) for h, g in zip(hits, genres)]
 
 
 def certificate_flags(col: Column | str, certificates: list[str] = CERTIFICATES,

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import (IndexToString, OneHotEncoder, StringIndexer, VectorAssembler,
+                                VectorIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
@@ -156,13 +157,22 @@ def tune_cross_validated(data: DataFrame, settings: list[Setting], folds: int =
     return list(zip(settings, model.avgMetrics)), model.bestModel
 
 
-def logistic_pipeline(categorical: list[str], numeric: list[str], label: str = "label") -> Pipeline:
+def logistic_pipeline(categorical: list[str], numeric: list[str], label: str = "label",
+                      one_hot: bool = False) -> Pipeline:
     """Frequency-indexed categoricals (unseen and missing share one index)
-    plus numeric inputs into logistic regression."""
+    plus numeric inputs into logistic regression. By default the index
+    itself is the input; ``one_hot`` expands each index into indicators
+    instead, so ranks do not act as magnitudes."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
                               stringOrderType="frequencyDesc") for c in categorical]
-    vec = assembler([f"{c}__idx" for c in categorical] + numeric)
-    return Pipeline(stages=[*indexers, vec, LogisticRegression(labelCol=label, featuresCol="features")])
+    stages = list(indexers)
+    cat_cols = [f"{c}__idx" for c in categorical]
+    if one_hot:
+        stages.append(OneHotEncoder(inputCols=cat_cols, outputCols=[f"{c}__hot" for c in categorical],
+                                    handleInvalid="keep"))
+        cat_cols = [f"{c}__hot" for c in categorical]
+    stages += [assembler(cat_cols + numeric), LogisticRegression(labelCol=label, featuresCol="features")]
+    return Pipeline(stages=stages)
 
 
 def forest_pipeline(features: list[str], label_text: str = "label_text", trees: int = 10,

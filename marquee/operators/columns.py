@@ -1,0 +1,72 @@
+"""Generic column and table operators used across the jobs: renaming,
+casting, sentinel repair, label encoding, group statistics and unions."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marquee.functions.text import NULL_TOKEN
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Renames source columns to canonical names; absent columns are ignored."""
+    present = {k: v for k, v in mapping.items() if k in df.columns}
+    return df.withColumnsRenamed(present)
+
+
+def positional_names(df: DataFrame, names: list[str]) -> DataFrame:
+    """Replaces all column names by position (the header is not matched)."""
+    return df.toDF(*names)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Converts column types; values that do not convert become NULL rather
+    than failing the job, and doubles truncate toward zero into integers."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def coalesce_tokens(*cols: Column | str, token: str = NULL_TOKEN) -> Column:
+    """The first value that is neither NULL nor the missing-value token."""
+    parts = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return F.coalesce(*[F.when(p != token, p) for p in parts])
+
+
+def encode_label(col: Column | str) -> Column:
+    """Boolean label as 1/0; NULL stays NULL."""
+    return (F.col(col) if isinstance(col, str) else col).cast("int")
+
+
+def decode_prediction(col: Column | str) -> Column:
+    """Predicted class as text: 0 is 'False', any other number 'True', NULL stays NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c == 0, "False").when(c.isNotNull(), "True")
+
+
+def presence_flag(col: Column | str) -> Column:
+    """1 when the value is present (not NULL), else 0."""
+    return (F.col(col) if isinstance(col, str) else col).isNotNull().cast("int")
+
+
+def null_rows(df: DataFrame, col: str, missing: bool = True) -> DataFrame:
+    """Rows whose ``col`` is NULL (or, with ``missing=False``, is not)."""
+    return df.where(F.col(col).isNull() if missing else F.col(col).isNotNull())
+
+
+def attach_group_stat(df: DataFrame, key: str | list[str], **aggregates: Column) -> DataFrame:
+    """Joins per-group aggregates back onto every row of the group.
+
+    The aggregate combines map-side and the join is a plain equi-join, so a
+    very large group is reduced before it is shuffled (a window partitioned
+    by the key would put the whole group in one task).
+    """
+    keys = [key] if isinstance(key, str) else key
+    stats = df.groupBy(*keys).agg(*[a.alias(n) for n, a in aggregates.items()])
+    return df.join(stats, keys, "left")
+
+
+def union_by_name(tables: list[DataFrame]) -> DataFrame:
+    """Appends tables by column name; columns absent from a table are NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -179,3 +179,38 @@ def test_profile_and_missing_counts(spark):
     assert prof["b"].non_null == 2 and prof["b"].mean is None
     miss = {r.column_name: (r.rows, r.missing, r.token) for r in S.missing_counts(df, "t", "\\N").collect()}
     assert miss == {"a": (3, 1, 0), "b": (3, 2, 1)}
+
+
+def test_generic_column_operators(spark):
+    from marquee.functions.flags import genre_flags
+    from marquee.operators import columns as O
+
+    df = spark.createDataFrame([("1", "x", "\\N", True), ("oops", None, "2004", None)],
+                               "a string, b string, c string, d boolean")
+    assert O.rename_columns(df, {"a": "alpha", "zzz": "q"}).columns == ["alpha", "b", "c", "d"]
+    assert [r.a for r in O.cast_columns(df, {"a": "int"}).collect()] == [1, None]
+    assert [r[0] for r in df.select(O.coalesce_tokens("c", "b")).collect()] == ["x", "2004"]
+    assert [r[0] for r in df.select(O.encode_label("d")).collect()] == [1, None]
+    preds = spark.createDataFrame([(0.0,), (1.0,), (None,)], "p double")
+    assert [r[0] for r in preds.select(O.decode_prediction("p")).collect()] == ["False", "True", None]
+    assert [r[0] for r in df.select(O.presence_flag("b")).collect()] == [1, 0]
+    assert O.null_rows(df, "b").count() == 1
+    g = spark.createDataFrame([("k", 1.0), ("k", 3.0), ("j", 5.0)], "k string, v double")
+    got = sorted((r.k, r.v, r.m) for r in O.attach_group_stat(g, "k", m=F.avg("v")).collect())
+    assert got == [("j", 5.0, 5.0), ("k", 1.0, 2.0), ("k", 3.0, 2.0)]
+    u = O.union_by_name([df.select("a"), df.select("b")])
+    assert u.columns == ["a", "b"] and u.count() == 4
+    genres = spark.createDataFrame([("Sci-Fi, Sport",), ("scifi, sports",), (None,)], "genre string")
+    tok = genres.select(*genre_flags("genre", ["sci-fi", "sports"], mode="token")).collect()
+    assert [tuple(r) for r in tok] == [(1, 0), (0, 1), (0, 0)]
+    sub = genres.select(*genre_flags("genre", ["scifi", "sports"])).collect()
+    assert [tuple(r) for r in sub] == [(0, 0), (1, 1), (0, 0)]
+
+
+def test_logistic_one_hot_option(spark):
+    from marquee.models.training import logistic_pipeline
+
+    df = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 0), ("a", 3.0, 1), ("c", 0.5, 0)] * 5,
+                               "cat string, x double, label int")
+    model = logistic_pipeline(["cat"], ["x"], one_hot=True).fit(df)
+    assert model.transform(df).count() == 20
