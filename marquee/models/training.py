@@ -83,8 +83,11 @@ def grid(trees: list[int], depths: list[int], steps: list[float]) -> list[Settin
 
 
 def boosted(setting: Setting, label: str = "label", seed: int = SPLIT_SEED) -> GBTClassifier:
+    """Gradient-boosted trees for one setting. Node ids are cached per row,
+    which saves re-walking each tree at every level and leaves the fitted
+    trees unchanged."""
     return GBTClassifier(labelCol=label, featuresCol="features", maxIter=setting.trees,
-                         maxDepth=setting.depth, stepSize=setting.step, seed=seed)
+                         maxDepth=setting.depth, stepSize=setting.step, seed=seed, cacheNodeIds=True)
 
 
 #: Rows per partition of a model's training input. Tree learners run several
@@ -146,7 +149,7 @@ def tune_cross_validated(data: DataFrame, settings: list[Setting], folds: int =
     """k-fold grid search by mean accuracy with label-stratified folds;
     refits the best setting on all rows. Returns (results, best model)."""
     folded = fit_input(stratified_folds(data, label, key, folds))
-    base = GBTClassifier(labelCol=label, featuresCol="features", seed=SPLIT_SEED)
+    base = GBTClassifier(labelCol=label, featuresCol="features", seed=SPLIT_SEED, cacheNodeIds=True)
     maps = [{base.maxIter: s.trees, base.maxDepth: s.depth, base.stepSize: s.step} for s in settings]
     cv = CrossValidator(estimator=base, estimatorParamMaps=maps,
                         evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"),

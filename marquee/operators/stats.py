@@ -28,6 +28,7 @@ def _kth_values(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int,
     v = F.col(col).cast("double")
     lo, hi, offset, size = None, None, 0, n
     wanted = sorted(set(ranks))
+    margin = 2.0 / SKETCH_ACCURACY
     while True:
         cond = v.isNotNull()
         if lo is not None:
@@ -35,8 +36,8 @@ def _kth_values(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int,
         if size <= COLLECT_LIMIT:
             values = [r[0] for r in df.where(cond).select(v.alias("v")).orderBy("v").collect()]
             return {k: values[k - offset] for k in wanted}
-        q_lo = max(0.0, (wanted[0] - offset) / size - 2.0 / SKETCH_ACCURACY)
-        q_hi = min(1.0, (wanted[-1] - offset) / size + 2.0 / SKETCH_ACCURACY)
+        q_lo = max(0.0, (wanted[0] - offset) / size - margin)
+        q_hi = min(1.0, (wanted[-1] - offset) / size + margin)
         new_lo, new_hi = df.where(cond).agg(
             F.percentile_approx(v, [q_lo, q_hi], SKETCH_ACCURACY)).first()[0]
         below, inside = df.where(cond).agg(
@@ -44,9 +45,12 @@ def _kth_values(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int,
             F.sum(((v >= new_lo) & (v <= new_hi)).cast("long"))).first()
         below, inside = below or 0, inside or 0
         if not (offset + below <= wanted[0] and wanted[-1] < offset + below + inside):
-            # The sketch missed (it should not); fall back to the old bracket
-            # narrowed by nothing, which still terminates via the tie check.
-            new_lo, new_hi, below, inside = lo, hi, 0, size
+            # The bracket missed a wanted rank (beyond the sketch's promised
+            # error): retry from the same bracket with a wider margin.
+            if margin >= 1.0:
+                raise RuntimeError(f"median selection on {col} could not bracket the middle ranks")
+            margin = min(1.0, margin * 10)
+            continue
         if new_lo == new_hi:
             return {k: float(new_lo) for k in wanted}
         if inside >= size:
