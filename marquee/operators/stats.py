@@ -54,10 +54,25 @@ def _kth_values(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int,
         if new_lo == new_hi:
             return {k: float(new_lo) for k in wanted}
         if inside >= size:
-            raise RuntimeError(f"median selection on {col} made no progress")
+            # Heavy ties keep the bracket from shrinking: rank the bracket's
+            # distinct values by their counts instead.
+            return _kth_by_counts(df.where(cond), v, wanted, offset, col)
         lo, hi, offset, size = new_lo, new_hi, offset + below, inside
 
 
+def _kth_by_counts(df: DataFrame, v, wanted: list[int], offset: int, col: str) -> dict[int, float]:
+    counts = df.groupBy(v.alias("v")).count().orderBy("v").limit(COLLECT_LIMIT + 1).collect()
+    if len(counts) > COLLECT_LIMIT:
+        raise RuntimeError(f"median selection on {col} made no progress")
+    out, seen, i = {}, offset, 0
+    for value, cnt in counts:
+        while i < len(wanted) and wanted[i] < seen + cnt:
+            out[wanted[i]] = value
+            i += 1
+        seen += cnt
+    return out
+
+
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, tuple[int, float | None]]:
     """Exact median (mean of the two middle values for an even count) of each
     column's non-NULL values, with the count: ``{col: (n, median)}``."""

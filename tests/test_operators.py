@@ -214,3 +214,11 @@ def test_logistic_one_hot_option(spark):
                                "cat string, x double, label int")
     model = logistic_pipeline(["cat"], ["x"], one_hot=True).fit(df)
     assert model.transform(df).count() == 20
+
+
+@pytest.mark.parametrize("values", [[1.0] * 600 + [2.0] * 401 + [7.0] * 3, [1.0] * 500 + [2.0] * 500])
+def test_exact_median_with_heavy_ties(spark, monkeypatch, values):
+    monkeypatch.setattr(S, "COLLECT_LIMIT", 50)
+    monkeypatch.setattr(S, "SKETCH_ACCURACY", 100)
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    assert S.exact_median(df, "x") == statistics.median(values)
