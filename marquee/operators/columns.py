@@ -22,6 +22,14 @@ def positional_names(df: DataFrame, names: list[str]) -> DataFrame:
     return df.toDF(*names)
 
 
+def project_columns(df: DataFrame, keep: list[str] | None = None,
+                    drop: list[str] | None = None) -> DataFrame:
+    """Keeps the listed columns (in that order) or every column but the
+    dropped ones, e.g. every column but the label."""
+    out = df.select(*keep) if keep is not None else df
+    return out.drop(*(drop or []))
+
+
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Converts column types; values that do not convert become NULL rather
     than failing the job, and doubles truncate toward zero into integers."""

@@ -12,8 +12,8 @@ from marquee.functions.text import (count_items, first_int, normalize_key, strip
 from marquee.operators import catalogue as K, titles as T
 from marquee.operators.joins import row_count_audit
 from marquee.plans.sql import (BOTH_CTE, CAT_COLS, CAT_ORDER, LINK_CTE, PRIORITY_CTE,
-                                RESOLVED_CTE, WINNERS_CTE, certificate_flags_sql, first_int_sql,
-                                genre_flags_sql, normalize_key_sql)
+                                RESOLVED_CTE, WINNERS_CTE, YEAR_SQL, certificate_flags_sql,
+                                first_int_sql, genre_flags_sql, normalize_key_sql)
 from marquee.plans.titles import resolved_titles
 from marquee.session import job_dir
 from marquee.sources.tables import Tables
@@ -175,3 +175,45 @@ p2 AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY movie_name, runtime, year ORDER BY priority, {CAT_ORDER}) AS rn
   FROM p1) WHERE rn = 1)
 SELECT {CAT_COLS}, priority FROM p2"""
+
+
+def link_key_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per split: titles, titles linked by the exact key, and titles that
+    would link if the release year may differ by one.
+
+    The tolerant match stays an equi-join: each title offers its three
+    candidate years, and the key winners are unique per key, so the join
+    grows the title side at most threefold and never pairs titles with
+    whole groups of catalogue rows."""
+    t = Tables(spark, base)
+    rows = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles)).select(
+        "split", "index", "tconst", normalize_key("primaryTitle").alias("name_key"),
+        F.col("runtimeMinutes").alias("runtime_min"), "year")
+    winners = K.key_winners(t.catalogue, t.catalogue_files).select(
+        "name_key", "runtime_min", "year_num", F.lit(1).alias("hit"))
+    candidates = rows.select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("shift")).select(
+        "*", (F.col("year") + F.col("shift")).alias("year_num"))
+    hits = candidates.join(winners, ["name_key", "runtime_min", "year_num"], "left")
+    per_title = hits.groupBy("split", "index", "tconst").agg(
+        F.max(F.when(F.col("shift") == 0, F.col("hit"))).alias("exact"),
+        F.max("hit").alias("near"))
+    return per_title.groupBy("split").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count("exact").alias("exact_matches"),
+        F.count("near").alias("matches_within_one_year"))
+
+
+LINK_KEY_COVERAGE_SQL = f"""
+WITH {RESOLVED_CTE}, {BOTH_CTE}, {PRIORITY_CTE}, {WINNERS_CTE},
+keyed AS (SELECT split, "index", tconst, {normalize_key_sql('primaryTitle')} AS name_key,
+                 runtimeMinutes AS runtime_min, {YEAR_SQL} AS year FROM both_rows),
+flags AS (
+  SELECT k.split, k."index", k.tconst,
+         EXISTS (SELECT 1 FROM winners w WHERE w.name_key = k.name_key AND w.runtime_min = k.runtime_min
+                 AND w.year_num = k.year) AS exact,
+         EXISTS (SELECT 1 FROM winners w WHERE w.name_key = k.name_key AND w.runtime_min = k.runtime_min
+                 AND w.year_num BETWEEN k.year - 1 AND k.year + 1) AS near
+  FROM keyed k)
+SELECT split, count(*) AS titles, count(*) FILTER (WHERE exact) AS exact_matches,
+       count(*) FILTER (WHERE near) AS matches_within_one_year
+FROM flags GROUP BY split"""

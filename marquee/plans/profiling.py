@@ -239,3 +239,37 @@ f AS (SELECT label, count(*) AS freq FROM resolved WHERE label IS NOT NULL GROUP
 SELECT label, CASE WHEN label THEN 'True' ELSE 'False' END AS label_text, freq,
        CAST(row_number() OVER (ORDER BY freq DESC, label) - 1 AS INTEGER) AS idx
 FROM f"""
+
+
+def label_rate_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per repaired release year: resolved training titles, how many carry a
+    label, the share of those that are highly rated, and hidden titles per
+    split - a check for drift between the training and scoring years."""
+    t = Tables(spark, base)
+    train = resolved_titles(t).select(repaired_year().alias("year"), "label")
+    hidden = t.hidden_titles.select(repaired_year().alias("year"), "split")
+    per_train = train.groupBy("year").agg(
+        F.count(F.lit(1)).alias("train_titles"), F.count("label").alias("labelled"),
+        F.avg(F.col("label").cast("double")).alias("positive_share"))
+    per_hidden = hidden.groupBy("year").agg(
+        F.count_if(F.col("split") == "validation").alias("validation_titles"),
+        F.count_if(F.col("split") == "test").alias("test_titles"))
+    joined = per_train.join(per_hidden, per_train["year"].eqNullSafe(per_hidden["year"]), "full")
+    return joined.select(
+        F.coalesce(per_train["year"], per_hidden["year"]).alias("year"),
+        F.coalesce("train_titles", F.lit(0)).cast("long").alias("train_titles"),
+        F.coalesce("labelled", F.lit(0)).cast("long").alias("labelled"), "positive_share",
+        F.coalesce("validation_titles", F.lit(0)).cast("long").alias("validation_titles"),
+        F.coalesce("test_titles", F.lit(0)).cast("long").alias("test_titles"))
+
+
+LABEL_RATE_BY_YEAR_SQL = f"""
+WITH {RESOLVED_CTE},
+tr AS (SELECT {YEAR_SQL} AS year, count(*) AS train_titles, count(label) AS labelled,
+              avg(CAST(label AS DOUBLE)) AS positive_share FROM resolved GROUP BY 1),
+hi AS (SELECT {YEAR_SQL} AS year, count(*) FILTER (WHERE split = 'validation') AS validation_titles,
+              count(*) FILTER (WHERE split = 'test') AS test_titles FROM hidden_titles GROUP BY 1)
+SELECT coalesce(tr.year, hi.year) AS year, coalesce(train_titles, 0) AS train_titles,
+       coalesce(labelled, 0) AS labelled, positive_share,
+       coalesce(validation_titles, 0) AS validation_titles, coalesce(test_titles, 0) AS test_titles
+FROM tr FULL OUTER JOIN hi ON tr.year IS NOT DISTINCT FROM hi.year"""

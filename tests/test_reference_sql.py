@@ -44,6 +44,8 @@ CASES = [
     (K.catalogue_key_winners, K.CATALOGUE_KEY_WINNERS_SQL),
     (K.link_catalogue, K.LINK_CATALOGUE_SQL),
     (K.ingest_catalogue, K.INGEST_CATALOGUE_SQL),
+    (K.link_key_coverage, K.LINK_KEY_COVERAGE_SQL),
+    (P.label_rate_by_year, P.LABEL_RATE_BY_YEAR_SQL),
     (P.missing_value_counts, P.MISSING_VALUE_COUNTS_SQL),
     (P.table_profile, P.TABLE_PROFILE_SQL),
     (P.column_stats, P.COLUMN_STATS_SQL),
