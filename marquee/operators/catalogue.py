@@ -39,10 +39,6 @@ def prepare_catalogue(catalogue: DataFrame) -> DataFrame:
         *genre_flags("genre"), *certificate_flags("certificate"))
 
 
-def best_first(priority: str = "priority", movie_id: str = "movie_id"):
-    return [F.col(priority), F.col(movie_id)]
-
-
 def key_winners(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     """One catalogue row per complete link key: the lowest priority, then the
     smallest id, then the smallest row; with the number of candidates."""

@@ -32,9 +32,11 @@ CATALOGUE_KEEP = ["star", "gross", "genre", "certificate"]
 
 
 def _linked_rows(t: Tables) -> tuple[DataFrame, impute.TitleFills]:
+    """Resolved training and hidden titles linked to the catalogue before
+    imputation, and the training fills."""
     resolved = resolved_titles(t)
     fills = training_fills(resolved)
-    rows = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles))
+    rows = T.with_year(T.labelled_and_hidden(resolved, t.hidden_titles))
     winners = K.key_winners(t.catalogue, t.catalogue_files)
     return K.link_titles(rows, winners, CATALOGUE_KEEP), fills
 

@@ -21,6 +21,7 @@ def scratch() -> str:
 def test_typed_csv_quotes_and_bad_fields(spark):
     folder = scratch()
     path = os.path.join(folder, "train-1.csv")
+    # Made-up rows: a quoted field with doubled quotes and an unparsable int.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('index,name,runtime\n1,"x ""y"", z",90\n2,plain,oops\n')
     schema = T.StructType.fromDDL("index long, name string, runtime int")
