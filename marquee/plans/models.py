@@ -7,6 +7,9 @@ delivered prediction files go under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,22 +182,48 @@ def settings_frame(spark: SparkSession, results, metric: str) -> DataFrame:
     return spark.createDataFrame(rows, f"trees int, depth int, step double, {metric} double, chosen boolean")
 
 
-def tune_flagship(spark: SparkSession, base: str, settings=None):
+def search_name(name: str, settings, *extra) -> str:
+    """Folder name of a search: its name plus a digest of its grid."""
+    digest = hashlib.sha1(repr((settings, extra)).encode()).hexdigest()[:10]
+    return f"{name}-{digest}"
+
+
+def saved_search(spark: SparkSession, base: str, name: str, metric: str, run):
+    """A grid search's per-setting results and refit model, saved under the
+    job folder of these inputs. An earlier run's results are reused when the
+    inputs are unchanged (the folder is keyed by their fingerprint); the
+    model is written last and marks the search complete."""
+    folder = output_dir(spark, base, name)
+    try:
+        model = GBTClassificationModel.load(f"{folder}/model")
+        return spark.read.parquet(f"{folder}/tuning"), model
+    except Exception:
+        results, model = run()
+        settings_frame(spark, results, metric).write.mode("overwrite").parquet(f"{folder}/tuning")
+        model.write().overwrite().save(f"{folder}/model")
+        return spark.read.parquet(f"{folder}/tuning"), model
+
+
+def tune_flagship(spark: SparkSession, base: str):
     """Validation-split search of the flagship grid and refit of the best
     setting on all labelled training rows. Returns (results, model, hidden)."""
     train, hidden = flagship_rows(Tables(spark, base))
-    parts = train.withColumn("part", M.holdout_part())
-    results = M.tune_on_split(parts.where("part = 'train'"), parts.where("part = 'holdout'"),
-                              settings or M.grid(*M.FLAGSHIP_GRID))
-    best = M.boosted(M.choose(results)).fit(train)
-    best.write().overwrite().save(output_dir(spark, base, "flagship_model"))
-    return results, best, hidden
+
+    def run():
+        parts = train.withColumn("part", M.holdout_part())
+        results = M.tune_on_split(parts.where("part = 'train'"), parts.where("part = 'holdout'"),
+                                  M.grid(*M.FLAGSHIP_GRID))
+        return results, M.boosted(M.choose(results)).fit(train)
+
+    results, model = saved_search(spark, base, search_name("flagship_search", M.grid(*M.FLAGSHIP_GRID)),
+                                  "val_auc", run)
+    return results, model, hidden
 
 
 def tune_validation_split(spark: SparkSession, base: str) -> DataFrame:
     """The 27 flagship settings by validation AUC; the best is refit and saved."""
     results, _, _ = tune_flagship(spark, base)
-    return settings_frame(spark, results, "val_auc")
+    return results
 
 
 def boosted_rating_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -202,7 +231,7 @@ def boosted_rating_classifier(spark: SparkSession, base: str) -> DataFrame:
     True/False prediction per hidden title."""
     results, model, hidden = tune_flagship(spark, base)
     folder = output_dir(spark, base, "boosted_rating_classifier")
-    settings_frame(spark, results, "val_auc").write.mode("overwrite").parquet(f"{folder}/tuning")
+    results.write.mode("overwrite").parquet(f"{folder}/tuning")
     preds = scored(model, hidden).select("index", "split", "tconst",
                                          (F.col("prediction") == 1).alias("prediction"))
     deliver(spark, preds, folder)
@@ -247,14 +276,20 @@ def score_features(t: Tables) -> tuple[DataFrame, list[str]]:
     return out, ["year", "runtimeMinutes", "numVotes"]
 
 
+def cv_search(spark: SparkSession, base: str, vec: DataFrame, settings, search: str, folds: int = 10):
+    """k-fold search on the labelled training rows of ``vec``, saved as
+    ``search`` (shared by jobs that run the same search)."""
+    train = vec.where((F.col("split") == "train") & F.col("label").isNotNull())
+    return saved_search(spark, base, search_name(search, settings, folds), "mean_accuracy",
+                        lambda: M.tune_cross_validated(train, settings, folds))
+
+
 def cv_classifier(spark: SparkSession, base: str, table: DataFrame, features: list[str], settings,
-                  job: str, folds: int = 10) -> tuple[DataFrame, str]:
+                  job: str, search: str, folds: int = 10) -> tuple[DataFrame, str]:
     vec = with_vector(table, features)
-    train = vec.where((F.col("split") == "train") & F.col("label").isNotNull())
-    results, model = M.tune_cross_validated(train, settings, folds)
+    results, model = cv_search(spark, base, vec, settings, search, folds)
     folder = output_dir(spark, base, job)
-    settings_frame(spark, results, "mean_accuracy").write.mode("overwrite").parquet(f"{folder}/tuning")
-    model.write().overwrite().save(f"{folder}/model")
+    results.write.mode("overwrite").parquet(f"{folder}/tuning")
     preds = scored(model, vec.where(F.col("split") != "train")).select(
         "index", "split", "tconst", (F.col("prediction") == 1).alias("prediction"))
     deliver(spark, preds, folder)
@@ -265,7 +300,7 @@ def credit_score_classifier_cv(spark: SparkSession, base: str) -> DataFrame:
     """Boosted trees on title numbers and credit scores, 10-fold search."""
     table, base_feats = score_features(Tables(spark, base))
     out, _ = cv_classifier(spark, base, table, base_feats + ["director_score", "writer_score"],
-                           M.grid(*M.CREDIT_CV_GRID), "credit_score_classifier_cv")
+                           M.grid(*M.CREDIT_CV_GRID), "credit_score_classifier_cv", "credit_score_search")
     return out
 
 
@@ -273,7 +308,7 @@ def credit_count_classifier_cv(spark: SparkSession, base: str) -> DataFrame:
     """Boosted trees on title numbers and credit counts, 10-fold search."""
     table, base_feats = score_features(Tables(spark, base))
     out, _ = cv_classifier(spark, base, table, base_feats + ["num_directors", "num_writers"],
-                           M.grid(*M.CREDIT_CV_GRID), "credit_count_classifier_cv")
+                           M.grid(*M.CREDIT_CV_GRID), "credit_count_classifier_cv", "credit_count_search")
     return out
 
 
@@ -282,7 +317,8 @@ def catalogue_classifier_cv(spark: SparkSession, base: str) -> DataFrame:
     also records agreement with the flagship delivery."""
     t = Tables(spark, base)
     out, folder = cv_classifier(spark, base, build_count_feature_table(t), COUNT_FEATURES,
-                                M.grid(*M.CATALOGUE_CV_GRID), "catalogue_classifier_cv")
+                                M.grid(*M.CATALOGUE_CV_GRID), "catalogue_classifier_cv",
+                                "count_feature_search")
     flagship = delivered(spark, base, "boosted_rating_classifier")
     compare_deliveries(spark, t.hidden_titles, flagship, folder).write.mode("overwrite").parquet(
         f"{folder}/agreement")
@@ -294,10 +330,8 @@ def tune_cross_validation(spark: SparkSession, base: str) -> DataFrame:
     the best setting is refit on all training rows and saved."""
     t = Tables(spark, base)
     vec = with_vector(build_count_feature_table(t), COUNT_FEATURES)
-    train = vec.where((F.col("split") == "train") & F.col("label").isNotNull())
-    results, model = M.tune_cross_validated(train, M.grid(*M.CATALOGUE_CV_GRID), 10)
-    model.write().overwrite().save(output_dir(spark, base, "cross_validated_model"))
-    return settings_frame(spark, results, "mean_accuracy")
+    results, _ = cv_search(spark, base, vec, M.grid(*M.CATALOGUE_CV_GRID), "count_feature_search")
+    return results
 
 
 # ---------------------------------------------------------------- cross-check

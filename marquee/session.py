@@ -34,10 +34,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, base: str, job: str) -> str:
-    """Stable folder under :func:`shared_dir` for one job's outputs on one
-    input folder (models, delivered files, written tables, reports)."""
+def input_fingerprint(spark: SparkSession, base: str) -> str:
+    """Digest of the files under ``base`` (path, size, modification time),
+    so outputs saved for one state of the inputs are never reused for
+    another."""
     import hashlib
 
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/marquee-out/{tag}/{job}"
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    entries = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    digest = hashlib.sha1(base.rstrip("/").encode())
+    for e in sorted(entries):
+        digest.update(e.encode())
+    return digest.hexdigest()[:16]
+
+
+def job_dir(spark: SparkSession, base: str, job: str) -> str:
+    """Stable folder under :func:`shared_dir` for one job's outputs on one
+    state of one input folder (models, delivered files, tables, reports)."""
+    return f"{shared_dir(spark)}/marquee-out/{input_fingerprint(spark, base)}/{job}"
