@@ -52,6 +52,13 @@ class FlagshipInputs:
         self.winners = K.key_winners(t.catalogue, t.catalogue_files)
         self.scores = scores_with_fallback(t, jitter=True)
 
+    def materialized(self) -> "FlagshipInputs":
+        """Checkpoints the side tables, for callers that join them many
+        times: a stream joins its static side again in every micro-batch."""
+        self.winners = self.winners.checkpoint(eager=True)
+        self.scores = self.scores.checkpoint(eager=True)
+        return self
+
     def features_for(self, rows: DataFrame) -> DataFrame:
         """Rows with split, index, tconst, label and the title columns ->
         key columns plus the 31 features and the match flag."""
