@@ -58,3 +58,24 @@ def job_dir(spark: SparkSession, base: str, job: str) -> str:
     """Stable folder under :func:`shared_dir` for one job's outputs on one
     state of one input folder (models, delivered files, tables, reports)."""
     return f"{shared_dir(spark)}/marquee-out/{input_fingerprint(spark, base)}/{job}"
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Session settings sized to the data: shuffle partitions so that each
+    holds about ``partition_bytes`` (at least two per core), scan splits of
+    the same size, and adaptive execution to coalesce small partitions and
+    split skewed joins at run time."""
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)

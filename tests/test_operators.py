@@ -222,3 +222,12 @@ def test_exact_median_with_heavy_ties(spark, monkeypatch, values):
     monkeypatch.setattr(S, "SKETCH_ACCURACY", 100)
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
     assert S.exact_median(df, "x") == statistics.median(values)
+
+
+def test_scale_settings():
+    from marquee.session import scale_settings
+
+    small = scale_settings(10 * 1024 ** 2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 1024 ** 4, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
