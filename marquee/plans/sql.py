@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries that state, in plain SQL over
+"""SQL fragments shared by the plain-SQL statements of what several jobs return,
 the source tables, what several jobs return. Tests run them on DuckDB and
 compare with the Spark jobs."""
 
