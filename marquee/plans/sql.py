@@ -1,6 +1,6 @@
-"""SQL fragments shared by the plain-SQL statements of what several jobs return,
-the source tables, what several jobs return. Tests run them on DuckDB and
-compare with the Spark jobs."""
+"""SQL fragments shared by the plain-SQL statements, over the source tables,
+of what several jobs return. Tests run them on DuckDB and compare with the
+Spark jobs."""
 
 from __future__ import annotations
 
