@@ -2,7 +2,7 @@
 
 Exact medians use a distributed selection: an approximate quantile sketch
 brackets the wanted ranks, one counting pass places the bracket, and the
-bracket is narrowed again until it is small enough to sort on the driver. No
+bracket is narrowed again until it is small enough for one task to sort. No
 task or driver ever holds the whole column, unlike ``percentile``/``median``
 aggregates, which buffer every value of a group in one task.
 """
@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 
 from marquee.session import shared_dir
 
-# Values per column that may be sorted on the driver once the bracket is
-# this small.
+# Values per column that one task may sort once the bracket is this small.
 COLLECT_LIMIT = 100_000
 SKETCH_ACCURACY = 10_000
 
@@ -34,8 +33,11 @@ def _kth_values(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int,
         if lo is not None:
             cond = cond & (v >= lo) & (v <= hi)
         if size <= COLLECT_LIMIT:
-            values = [r[0] for r in df.where(cond).select(v.alias("v")).orderBy("v").collect()]
-            return {k: values[k - offset] for k in wanted}
+            # The bracket is small: sort it in one task and return only the
+            # wanted order statistics.
+            ordered = F.array_sort(F.collect_list(v))
+            picks = df.where(cond).agg(*[F.element_at(ordered, k - offset + 1) for k in wanted]).first()
+            return dict(zip(wanted, picks))
         q_lo = max(0.0, (wanted[0] - offset) / size - margin)
         q_hi = min(1.0, (wanted[-1] - offset) / size + margin)
         new_lo, new_hi = df.where(cond).agg(
