@@ -80,3 +80,13 @@ def test_positional_lines_round_trip(spark):
     got = [r.tconst for r in back.orderBy("position").collect()]
     assert got == want
     assert [r.position for r in back.orderBy("position").collect()] == list(range(1, len(want) + 1))
+
+
+def test_json_records_with_declared_schema(spark):
+    path = os.path.join(scratch(), "writing.json")
+    # Made-up edges, one JSON record per line; the second has no writer.
+    with open(path, "w") as fh:
+        fh.write('{"movie": "tt0000001", "writer": "nm0000001"}\n{"movie": "tt0000002"}\n')
+    df = Fs.read_json_records(spark, path, T.StructType.fromDDL("movie string, writer string"))
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(
+        [("tt0000001", "nm0000001"), ("tt0000002", None)], key=str)

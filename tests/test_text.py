@@ -84,3 +84,12 @@ def test_stable_uniform_known_value_and_partitioning(spark):
     b = dict(many.repartition(7).collect())
     assert a == b
     assert all(0.0 <= v < 1.0 for v in a.values())
+
+
+def test_certificate_flags_by_equality(spark):
+    from marquee.functions.flags import certificate_flags
+
+    df = spark.createDataFrame([("Approved",), (None,), (" R",), ("pg-13",), ("R",)], "c string")
+    got = [tuple(r) for r in df.select(*certificate_flags("c")).collect()]
+    # Columns: not_rated, r, pg_13, passed, approved.
+    assert got == [(0, 0, 0, 0, 1), (1, 0, 0, 0, 0), (0, 0, 0, 0, 0), (0, 0, 1, 0, 0), (0, 1, 0, 0, 0)]
