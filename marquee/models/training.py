@@ -179,13 +179,24 @@ def logistic_pipeline(categorical: list[str], numeric: list[str], label: str = "
 
 
 def forest_pipeline(features: list[str], label_text: str = "label_text", trees: int = 10,
-                    max_categories: int = 4, seed: int = SPLIT_SEED) -> Pipeline:
+                    max_categories: int = 4, seed: int = SPLIT_SEED,
+                    label_rows: DataFrame | None = None,
+                    slot_rows: DataFrame | None = None) -> Pipeline:
     """Random forest whose class index comes from the label text by falling
-    frequency and whose predictions are decoded with that same index."""
+    frequency and whose predictions are decoded with that same index.
+
+    With ``label_rows`` the class index, and with ``slot_rows`` the
+    categorical feature slots (at most ``max_categories`` distinct values),
+    are learned from those rows - typically all training rows - rather than
+    from the fitting part only."""
     label_index = StringIndexer(inputCol=label_text, outputCol="label_idx",
                                 stringOrderType="frequencyDesc")
     vec = assembler(features, "raw_features")
     slots = VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories)
+    if label_rows is not None:
+        label_index = label_index.fit(label_rows)
+    if slot_rows is not None:
+        slots = slots.fit(vec.transform(slot_rows))
     forest = RandomForestClassifier(labelCol="label_idx", featuresCol="features", numTrees=trees, seed=seed)
     return Pipeline(stages=[label_index, vec, slots, forest])
 

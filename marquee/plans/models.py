@@ -133,15 +133,18 @@ def logistic_rating_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, base: str) -> DataFrame:
-    """Ten-tree forest on the label-free features, 70/30 split, with the
-    class index decoded back to labels."""
+    """Ten-tree forest on the label-free features, 70/30 split. Categorical
+    slots come from all training rows and the class index from all labelled
+    ones; predictions are decoded with that same index."""
     table = build_count_feature_table(Tables(spark, base))
-    train_rows = table.where((F.col("split") == "train") & F.col("label").isNotNull()).select(
+    training = table.where(F.col("split") == "train")
+    labelled = training.where(F.col("label").isNotNull()).select(
         "tconst", *COUNT_FEATURES, F.when(F.col("label") == 1, "True").otherwise("False").alias("label_text"),
         M.holdout_part(holdout=0.3).alias("part"))
-    train_rows = M.fit_input(train_rows)
-    model = M.forest_pipeline(COUNT_FEATURES).fit(train_rows.where("part = 'train'"))
-    out = M.decode_labels(model, model.transform(train_rows.where("part = 'holdout'")))
+    labelled = M.fit_input(labelled)
+    pipeline = M.forest_pipeline(COUNT_FEATURES, label_rows=labelled, slot_rows=training)
+    model = pipeline.fit(labelled.where("part = 'train'"))
+    out = M.decode_labels(model, model.transform(labelled.where("part = 'holdout'")))
     return out.select("tconst", (F.col("label_text") == "True").alias("label"),
                       (F.col("predicted_text") == "True").alias("predicted_label"))
 
