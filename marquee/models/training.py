@@ -2,8 +2,9 @@
 
 * Splits and folds are pure functions of a seed and the row key, so they do
   not change with partitioning (``randomSplit`` does).
-* Grid search fits settings concurrently from a thread pool, as Spark ML's
-  own tuners do with ``parallelism``; every fit is itself a distributed job.
+* Grid search fits settings (and, for k folds, every setting-fold pair)
+  concurrently from one thread pool, as Spark ML's own tuners do with
+  ``parallelism``; every fit is itself a distributed job.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.feature import (IndexToString, OneHotEncoder, StringIndexer, VectorAssembler,
                                 VectorIndexer)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,17 +147,28 @@ def tune_cross_validated(data: DataFrame, settings: list[Setting], folds: int =
                          label: str = "label", key: str = "tconst",
                          parallelism: int | None = None):
     """k-fold grid search by mean accuracy with label-stratified folds;
-    refits the best setting on all rows. Returns (results, best model)."""
+    refits the best setting on all rows. Returns (results, best model).
+
+    Every (setting, fold) fit goes into one pool, largest first, so long fits
+    of one fold overlap with the next fold's instead of leaving cores idle
+    at each fold's end. Each fit is trained on the other folds and scored on
+    its own, as ``CrossValidator`` with a fold column does."""
     folded = fit_input(stratified_folds(data, label, key, folds))
-    base = GBTClassifier(labelCol=label, featuresCol="features", seed=SPLIT_SEED, cacheNodeIds=True)
-    maps = [{base.maxIter: s.trees, base.maxDepth: s.depth, base.stepSize: s.step} for s in settings]
-    cv = CrossValidator(estimator=base, estimatorParamMaps=maps,
-                        evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"),
-                        foldCol="fold", numFolds=folds,
-                        parallelism=parallelism or default_parallelism(data))
-    model = cv.fit(folded)
+    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
+    jobs = sorted(((s, f) for s in settings for f in range(folds)),
+                  key=lambda sf: -(sf[0].trees * 2 ** sf[0].depth))
+
+    def run(job):
+        s, f = job
+        model = boosted(s, label).fit(folded.where(F.col("fold") != f))
+        return job, evaluator.evaluate(model.transform(folded.where(F.col("fold") == f)))
+
+    with ThreadPoolExecutor(parallelism or default_parallelism(data)) as pool:
+        scores = dict(pool.map(run, jobs))
+    results = [(s, sum(scores[(s, f)] for f in range(folds)) / folds) for s in settings]
+    best = boosted(choose(results), label).fit(folded)
     folded.unpersist()
-    return list(zip(settings, model.avgMetrics)), model.bestModel
+    return results, best
 
 
 def logistic_pipeline(categorical: list[str], numeric: list[str], label: str = "label",

@@ -72,3 +72,22 @@ def test_index_to_label_tie_goes_to_false(spark):
     df = spark.createDataFrame([("True",), ("False",)], "label_text string")
     idx = {r.label_text: r.idx for r in P.frequency_index(df, "label_text").collect()}
     assert idx == {"False": 0, "True": 1, None: 2}
+
+
+def test_cross_validation_matches_spark_cross_validator(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
+    table = FT.count_feature_table(spark, SMALL)
+    vec = PM.with_vector(table, FT.COUNT_FEATURES).where("split = 'train' AND label IS NOT NULL")
+    settings = M.grid([2, 3], [2], [0.1])
+    results, model = M.tune_cross_validated(vec, settings, folds=3)
+    folded = M.stratified_folds(vec, "label", "tconst", 3)
+    base = GBTClassifier(labelCol="label", featuresCol="features", seed=M.SPLIT_SEED, cacheNodeIds=True)
+    maps = [{base.maxIter: s.trees, base.maxDepth: s.depth, base.stepSize: s.step} for s in settings]
+    cv = CrossValidator(estimator=base, estimatorParamMaps=maps, numFolds=3, foldCol="fold",
+                        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
+    want = cv.fit(folded).avgMetrics
+    assert [round(m, 12) for _, m in results] == [round(m, 12) for m in want]
+    assert model.getNumTrees == M.choose(results).trees
