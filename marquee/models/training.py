@@ -130,8 +130,11 @@ def tune_on_split(train: DataFrame, valid: DataFrame, settings: list[Setting], l
         model = boosted(s, label).fit(train)
         return s, auc_of(model.transform(valid), label)
 
+    # Longest fits first keeps the pool full to the end; results stay in grid order.
+    by_cost = sorted(settings, key=lambda s: -(s.trees * 2 ** s.depth))
     with ThreadPoolExecutor(parallelism or default_parallelism(train)) as pool:
-        results = list(pool.map(run, settings))
+        done = dict(pool.map(run, by_cost))
+    results = [(s, done[s]) for s in settings]
     train.unpersist()
     valid.unpersist()
     return results
