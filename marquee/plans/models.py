@@ -46,8 +46,9 @@ def scored(model, df: DataFrame) -> DataFrame:
 
 
 def deliver(spark: SparkSession, predictions: DataFrame, folder: str) -> None:
-    """Writes the keyed predictions and, per split, a headerless True/False
-    file in index order (the positional delivery format)."""
+    """Writes the keyed predictions and, per split, headerless True/False
+    lines in index order (the positional delivery format, as part files
+    concatenated in part order)."""
     predictions.write.mode("overwrite").parquet(f"{folder}/keyed")
     for split in ("validation", "test"):
         part = predictions.where(F.col("split") == split).select(

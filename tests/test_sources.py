@@ -74,7 +74,17 @@ def test_columnar_json(spark):
 def test_positional_lines_round_trip(spark):
     hidden = Tables(spark, data_dir("sf0.001")).hidden_titles
     out = os.path.join(scratch(), "lines")
-    Fs.write_positional_lines(hidden.repartition(4), out, "index", "tconst")
+    # Keep adaptive execution from merging the few small ranges into one, so
+    # the delivery really spans several part files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        Fs.write_positional_lines(hidden.repartition(4), out, "index", "tconst")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) > 1
+    concatenated = [line for f in parts for line in open(os.path.join(out, f)).read().splitlines()]
+    assert concatenated == [r.tconst for r in hidden.orderBy("index").collect()]
     back = Fs.read_positional_lines(spark, out, "tconst")
     want = [r.tconst for r in hidden.orderBy("index").collect()]
     got = [r.tconst for r in back.orderBy("position").collect()]
