@@ -100,3 +100,17 @@ def test_json_records_with_declared_schema(spark):
     df = Fs.read_json_records(spark, path, T.StructType.fromDDL("movie string, writer string"))
     assert sorted(map(tuple, df.collect()), key=str) == sorted(
         [("tt0000001", "nm0000001"), ("tt0000002", None)], key=str)
+
+
+def test_input_fingerprint_follows_file_changes(spark):
+    from marquee.session import input_fingerprint, job_dir
+
+    folder = scratch()
+    path = os.path.join(folder, "titles.parquet")
+    spark.range(5).write.parquet(path)
+    first = input_fingerprint(spark, folder)
+    assert input_fingerprint(spark, folder) == first
+    spark.range(6).write.mode("overwrite").parquet(path)
+    second = input_fingerprint(spark, folder)
+    assert second != first
+    assert job_dir(spark, folder, "x").endswith(f"/{second}/x")
