@@ -97,6 +97,11 @@ class Vocabulary:
                        chain.from_iterable(map(self.words.__getitem__, WORDS.findall(part))))
         return out
 
+    def pieces(self) -> list[bytes]:
+        """The strings of all ordinary tokens."""
+        special = set(self.special.values())
+        return [text for i, text in self.strings.items() if i not in special]
+
     def decode(self, ids: list[int]) -> str:
         """Vocabulary strings joined; bytes that form no character become the
         replacement character."""
@@ -119,6 +124,13 @@ class _WordIds(dict):
         return ids
 
 
+def read_vocabulary(path: str | None = None) -> str:
+    """JSON text of a vocabulary file, by default the 50k byte-level one in the
+    folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 @lru_cache(maxsize=2)
 def vocabulary(text: str) -> Vocabulary:
     """Kept per process, so tasks that follow each other share the words."""
@@ -134,9 +146,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        with open(path, encoding="utf-8") as f:
-            spec = spark.sparkContext.broadcast(f.read())
+        spec = spark.sparkContext.broadcast(read_vocabulary(path))
 
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = vocabulary(spec.value)

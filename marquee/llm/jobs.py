@@ -6,17 +6,19 @@ meant for production and return one row per document, conversation or vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import inputs
-from marquee.llm.bpe import BytePairCodec
+from marquee.llm import bpe, inputs, language, near_vectors, quality, search, toxicity
+
+#: Documents that score at least this are toxic.
+TOXIC_FROM = 0.3
 
 
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token count, digest of the token ids and digest of the text decoded from
     them, for every document. A missing text counts as empty."""
-    codec = BytePairCodec(spark)
+    codec = bpe.BytePairCodec(spark)
     ids = inputs.read(spark, base, "documents").select(
         "doc_id", codec.encode(F.coalesce("text", F.lit(""))).alias("token_ids"))
     decoded = ids.withColumn("decoded", codec.decode(F.col("token_ids")))
@@ -24,3 +26,72 @@ def encode_documents(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def score_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, 0 to 1, by a model of the labelled ones.
+    Documents of fold 1 of 3 are held out from learning."""
+    texts = _texts(spark, base)
+    held_out = inputs.fold("id", 3) == 1
+    labels = _labels(spark, base, "quality").where(~held_out)
+    model = quality.quality_model(texts, labels)
+    return _scored(texts, held_out, quality.quality_score(F.col("text"), model), 0.5)
+
+
+def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, 0 to 1, by a model of confirmed toxic
+    documents and unlabelled text. Fold 2 of 4 is held out from learning."""
+    texts = _texts(spark, base)
+    held_out = inputs.fold("id", 4) == 2
+    model = toxicity.toxicity_model(texts.where(~held_out), _labels(spark, base, "toxic").where(~held_out))
+    return _scored(texts, held_out, toxicity.toxicity_score(F.col("text"), model), TOXIC_FROM)
+
+
+def identify_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document. Fold 1 of 3 is held out from learning."""
+    documents = inputs.read(spark, base, "documents").select(F.col("doc_id").alias("id"), "text", "lang")
+    held_out = inputs.fold("id", 3) == 1
+    model = language.LanguageModel.learn(documents.where(~held_out), bpe.vocabulary(bpe.read_vocabulary()).pieces())
+    found = documents.select("id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select(F.col("id").alias("doc_id"), "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def _texts(spark: SparkSession, base: str) -> DataFrame:
+    return inputs.read(spark, base, "documents").select(F.col("doc_id").alias("id"), "text")
+
+
+def _labels(spark: SparkSession, base: str, label: str) -> DataFrame:
+    labels = inputs.read(spark, base, "labels").select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+    return inputs.clear_labels(labels, "id", "label")
+
+
+def _scored(texts: DataFrame, held_out: Column, score: Column, from_score: float) -> DataFrame:
+    scored = texts.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= from_score).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five vectors with the highest inner products for every vector whose
+    id is divisible by 50, on components in steps of 1/256."""
+    rows = inputs.read(spark, base, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: _steps(x.cast("double"))).alias("vector"))
+    found = search.top_k(rows.where("id % 50 = 0"), rows, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def _steps(x: Column) -> Column:
+    """floor(256 * x) as a double; what isn't finite stays so."""
+    scaled = x * 256
+    part = scaled % 1
+    whole = scaled - part
+    return F.when(part < 0, whole - 1).otherwise(whole)
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Vectors of equal label with a cosine of at least 0.98, as groups; the
+    vector with the smallest id of each group is kept."""
+    rows = inputs.read(spark, base, "embeddings").select(
+        F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    found = near_vectors.near_duplicates(rows, least=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
