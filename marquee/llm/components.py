@@ -22,18 +22,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, state = _settle(links)
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _pairs(links, ("a", "b"), ("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
         links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        near = links.join(least, "a")
-        links = (near.select("a", F.col("m").alias("b"))
-                 .unionByName(near.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
+        links = _pairs(links.join(least, "a"), ("a", "m"), ("b", "m")).where("a <> b").distinct()
         before = state
         links, state = _settle(links)
         if state == before:
-            ends = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-            return ends.unionByName(ends.select("component", "component").distinct().toDF("id", "component"))
+            return _pairs(links, ("a", "b"), ("b", "b")).distinct().toDF("id", "component")
+
+
+def _pairs(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Several (a, b) rows from each row, one for each pair of columns."""
+    each = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]
+    return rows.select(F.explode(F.array(*each)).alias("p")).select("p.a", "p.b")
 
 
 def _settle(links: DataFrame) -> tuple[DataFrame, tuple]:

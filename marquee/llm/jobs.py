@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, inputs, language, near_vectors, quality, search, toxicity
+from marquee.llm import bpe, inputs, jaccard, language, mixture, near_vectors, quality, search, toxicity
 
 #: Documents that score at least this are toxic.
 TOXIC_FROM = 0.3
@@ -95,3 +95,24 @@ def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     found = near_vectors.near_duplicates(rows, least=0.98)
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def mix_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Documents mixed by domain, language and source: one row per document and
+    epoch in which it is used, with its estimated tokens."""
+    documents = inputs.read(spark, base, "documents").select(
+        "doc_id", "lang", "source", mixture.token_estimate(F.col("text")).alias("n_tokens"))
+    return mixture.mix(documents, source_tree(), "doc_id", F.col("n_tokens"))
+
+
+def source_tree() -> dict[str, Column]:
+    """Levels of the mixture. Sources are numbered within a family, such as
+    web1 and web12; the name with all but the first digit cut off is the domain."""
+    return {"domain": F.regexp_extract("source", r"^(\D*\d?)", 1), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents whose sets of three-word shingles are at least 90 % alike, as
+    groups named by their smallest id."""
+    found = jaccard.similar_documents(_texts(spark, base), width=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
