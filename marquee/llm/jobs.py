@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, inputs, jaccard, language, mixture, near_vectors, quality, search, toxicity
+from marquee.llm import bpe, inputs, jaccard, language, lines, mixture, near_vectors, quality, search, toxicity
 
 #: Documents that score at least this are toxic.
 TOXIC_FROM = 0.3
@@ -33,7 +33,7 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
     Documents of fold 1 of 3 are held out from learning."""
     texts = _texts(spark, base)
     held_out = inputs.fold("id", 3) == 1
-    labels = _labels(spark, base, "quality").where(~held_out)
+    labels = read_labels(spark, base, "quality").where(~held_out)
     model = quality.quality_model(texts, labels)
     return _scored(texts, held_out, quality.quality_score(F.col("text"), model), 0.5)
 
@@ -43,7 +43,7 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     documents and unlabelled text. Fold 2 of 4 is held out from learning."""
     texts = _texts(spark, base)
     held_out = inputs.fold("id", 4) == 2
-    model = toxicity.toxicity_model(texts.where(~held_out), _labels(spark, base, "toxic").where(~held_out))
+    model = toxicity.toxicity_model(texts.where(~held_out), read_labels(spark, base, "toxic").where(~held_out))
     return _scored(texts, held_out, toxicity.toxicity_score(F.col("text"), model), TOXIC_FROM)
 
 
@@ -60,7 +60,7 @@ def _texts(spark: SparkSession, base: str) -> DataFrame:
     return inputs.read(spark, base, "documents").select(F.col("doc_id").alias("id"), "text")
 
 
-def _labels(spark: SparkSession, base: str, label: str) -> DataFrame:
+def read_labels(spark: SparkSession, base: str, label: str) -> DataFrame:
     labels = inputs.read(spark, base, "labels").select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
     return inputs.clear_labels(labels, "id", "label")
 
@@ -116,3 +116,9 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     groups named by their smallest id."""
     found = jaccard.similar_documents(_texts(spark, base), width=3, percent=90)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def deduplicate_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that occur before it in the corpus."""
+    return lines.drop_repeated_lines(_texts(spark, base)).select(
+        F.col("id").alias("doc_id"), "text", F.col("lines").alias("n_lines"), F.col("removed").alias("n_removed"))

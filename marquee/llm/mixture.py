@@ -59,7 +59,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: float | None, epoc
         level = nodes.groupBy(*levels[:depth]).agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
         level = level.withColumn("weight", weight)
         tree.append(level.drop("tokens"))
-        part = level.withColumn("part", F.col("weight") / F.sum("weight").over(Window.partitionBy(*levels[: depth - 1])))
+        part = level.withColumn("part", F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*levels[: depth - 1]))))
         share = _join(share, part.select(*levels[:depth], "part"), levels[:depth]).withColumn(
             "share", F.col("share") * F.col("part")).drop("part")
     if total is None:
@@ -98,10 +98,9 @@ def mix(documents: DataFrame, levels: dict[str, Column], key: str, tokens: Colum
                              *[c.alias(n) for n, c in zip(names, levels.values())])
     leaves = small.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
     leaves = leaf_budgets(leaves.checkpoint(), names, total, epochs, flatness)
-    leaves = leaves.select(
-        *names, F.ceil(F.col("rows") / PER_SLICE).alias("slices"),
-        F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0).cast("int").alias("whole"),
-        (F.col("budget") - F.col("tokens") * F.floor(F.col("budget") / F.col("tokens") + 1e-9)).alias("rest")).checkpoint()
+    whole = F.coalesce(F.floor(F.try_divide("budget", "tokens") + 1e-9), F.lit(0)).cast("int")
+    leaves = leaves.select(*names, F.ceil(F.col("rows") / PER_SLICE).alias("slices"), whole.alias("whole"),
+                           (F.col("budget") - F.col("tokens") * whole).alias("rest")).checkpoint()
 
     last = F.xxhash64("_key", F.lit(seed), F.col("whole") + 1)
     placed = _join(small.where("tokens > 0"), leaves, names).withColumn("draw", F.pmod(last, F.lit(1 << 40))).withColumn(
