@@ -3,7 +3,7 @@
 Lines are compared in lower case, with digits as zeros and single spaces.
 Equal ones share a code. Of the others, similar ones get similar SimHash
 fingerprints; these are cut into blocks, and lines with an equal block are
-candidates, which their edit distance confirms. One line of each connected
+candidates, which their edit distance in words confirms. One line of each connected
 group stays: the first one, by document id and place.
 """
 
@@ -29,48 +29,65 @@ BLOCKS = 8
 DIGIT = re.compile(r"[0-9]")
 
 
-def normalised(line: str) -> str:
-    return " ".join(DIGIT.sub("0", line.lower()).split())
+def words_of(line: str) -> list[str]:
+    """A line's words as they are compared."""
+    return DIGIT.sub("0", line.lower()).split()
 
 
-def normalised_column(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]", "0"), r"\s+", " "))
+def as_characters(lines: pa.Array) -> pa.Array:
+    """Each word as one character, so that the distance of two such strings
+    counts words. Different words rarely (1 in 50,000) get the same one."""
+    return pa.array(("".join(chr(256 + int(c % 50_000)) for c in word_codes(" ".join(words_of(x.as_py() or "")))) for x in lines), pa.string())
 
 
 #: Odd multipliers that give a word's code new bits for every two blocks.
 SEEDS = mix(np.arange(1, BLOCKS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
-PLACES = np.arange(BLOCKS, dtype=np.uint64) << np.uint64(32)
+#: Words that are counted together; a count must fit into one byte.
+STRETCH = 255
 
 
-def fingerprint(words: np.ndarray) -> np.ndarray:
-    """SimHash of word codes as one code per block: each bit is that of the
-    majority of the words. Eight counts of one byte are added up at a time, for
-    255 words at most before they are carried over."""
+def fingerprints(words: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """SimHashes of lines as rows of 32-bit blocks: each bit is that of the
+    majority of a line's words. ``words`` has the lines' word codes end to end.
+
+    Every bit becomes a byte, and eight bytes are added up at a time, for so
+    many words at most as a byte can count."""
     bits = np.unpackbits((words[:, None] * SEEDS ^ (words[:, None] >> np.uint64(32))).view(np.uint8), axis=1).view(np.uint64)
-    counts = sum(np.add.reduce(bits[k : k + 255]).view(np.uint8).astype(np.int64) for k in range(0, len(bits), 255))
-    blocks = np.packbits(2 * counts > len(words)).view(np.uint32)
-    return mix(blocks + PLACES)
+    ends = np.cumsum(sizes)
+    starts = [k for end, n in zip(ends.tolist(), sizes) for k in range(end - n, end, STRETCH)]
+    counts = np.add.reduceat(bits, starts).view(np.uint8)
+    if len(starts) > len(sizes):
+        counts = np.add.reduceat(counts, np.searchsorted(starts, ends - sizes), dtype=np.int64)
+    return np.packbits(2 * counts.astype(np.int64) > np.array(sizes)[:, None], axis=1).view(np.int32)
 
 
 def line_codes(documents: DataFrame) -> DataFrame:
-    """(id, line, code, blocks) of every line with enough words."""
+    """(id, line, code, length, blocks) of every line with enough words."""
 
-    @F.arrow_udf("array<struct<line: int, code: bigint, blocks: array<bigint>>>")
+    @F.arrow_udf("array<struct<line: int, code: bigint, length: int, blocks: array<int>>>")
     def codes(texts: pa.Array) -> pa.Array:
-        ends, places, found, block_ends, blocks = [0], [], [], [0], [np.empty(0, np.uint64)]
+        ends, places, found, lengths, block_ends, blocks = [0], [], [], [], [0], [np.empty(0, np.int32)]
         for text in texts:
-            for place, line in enumerate((text.as_py() or "").split("\n")):
-                line = normalised(line)
-                if (n := line.count(" ") + 1) >= LEAST_WORDS:
+            long = []
+            for place, line in enumerate(DIGIT.sub("0", (text.as_py() or "").lower()).split("\n")):
+                words = line.split()
+                if len(words) >= LEAST_WORDS:
+                    line = " ".join(words)
                     places.append(place)
+                    lengths.append(len(words))
                     found.append(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")))
-                    if n >= FUZZY_WORDS:
-                        blocks.append(fingerprint(word_codes(line)))
-                    block_ends.append(block_ends[-1] + BLOCKS * (n >= FUZZY_WORDS))
+                    fuzzy = len(words) >= FUZZY_WORDS
+                    block_ends.append(block_ends[-1] + BLOCKS * fuzzy)
+                    if fuzzy:
+                        long.append(line)
+            if long:
+                sizes = [line.count(" ") + 1 for line in long]
+                blocks.append(fingerprints(word_codes(" ".join(long)), sizes).ravel())
             ends.append(len(places))
-        lists = pa.ListArray.from_arrays(pa.array(block_ends, pa.int32()), pa.array(np.concatenate(blocks).view(np.int64)))
-        rows = pa.StructArray.from_arrays([pa.array(places, pa.int32()), pa.array(np.array(found, np.uint64).view(np.int64)), lists],
-                                          ["line", "code", "blocks"])
+        lists = pa.ListArray.from_arrays(pa.array(block_ends, pa.int32()), pa.array(np.concatenate(blocks)))
+        rows = pa.StructArray.from_arrays(
+            [pa.array(places, pa.int32()), pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(lengths, pa.int32()), lists],
+            ["line", "code", "length", "blocks"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return documents.select("id", F.explode(codes("text")).alias("l")).select("id", "l.*")
@@ -82,34 +99,36 @@ def similar_lines(distinct: DataFrame, documents: DataFrame, similarity: float)
     In every block that lines share, each is compared with the ones of the
     smallest and the largest code, so a block with very many lines costs no
     more than two comparisons for each."""
-    blocks = distinct.select("code", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high")
-    pairs = (blocks.join(shared, "block").select("code", F.explode(F.array("low", "high")).alias("other"))
-             .where("code <> other").select(F.least("code", "other").alias("a"), F.greatest("code", "other").alias("b"))
-             .distinct().checkpoint())
+    blocks = distinct.select("code", "length", F.posexplode("blocks").alias("place", "bits"))
+    line = F.struct("code", "length")
+    shared = blocks.groupBy("place", "bits").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.code < high.code")
+    longest = F.greatest("length", "other.length")
+    pairs = (blocks.join(shared, ["place", "bits"]).select("code", "length", F.explode(F.array("low", "high")).alias("other"))
+             .where(F.col("code") != F.col("other.code"))
+             .where(F.abs(F.col("length") - F.col("other.length")) <= (1 - similarity) * longest + 1e-9)
+             .select(F.least("code", "other.code").alias("a"), F.greatest("code", "other.code").alias("b")).distinct().checkpoint())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(distinct.select("code", "first"), "code")
     by_document = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("first.line", "code")).alias("lines"))
     texts = documents.join(by_document, "id").select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l")).select(
-        "l.code", normalised_column(F.get("text", F.col("l.line"))).alias("line"))
+        "l.code", F.get("text", F.col("l.line")).alias("line")).select("code", F.arrow_udf(as_characters, "string")("line").alias("line"))
     both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
     longer = F.greatest(F.char_length("one"), F.char_length("two"))
     most = F.floor((1 - similarity) * longer + 1e-9).cast("int")
-    near = F.abs(F.char_length("one") - F.char_length("two")) <= most
     # The distance function gives up, with -1, once the limit is passed.
     distance = F.call_function("levenshtein", F.col("one"), F.col("two"), most)
-    return both.where(near).where(distance >= 0).select("a", "b")
+    return both.where(distance >= 0).select("a", "b")
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9) -> DataFrame:
     """Documents (id, text, other columns) without their repeated lines.
 
     Adds ``lines``, the number of lines before, and ``removed``. Lines are
-    alike when their edit distance is at most 1 - ``similarity`` of the longer
-    one's length. A missing text stays missing. Ids must be unique."""
+    alike when at most 1 - ``similarity`` of the longer one's words are added,
+    left out or replaced. A missing text stays missing. Ids must be unique."""
     shared_dir(documents.sparkSession)
     lines = line_codes(documents.select("id", "text")).checkpoint()
     distinct = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times"),
-                                         F.first("blocks").alias("blocks")).checkpoint()
+                                         F.first("length").alias("length"), F.first("blocks").alias("blocks")).checkpoint()
     groups = connected_components(similar_lines(distinct.drop("times"), documents.select("id", "text"), similarity))
     named = distinct.select("code", "first", "times").join(groups.withColumnRenamed("id", "code"), "code", "left")
     named = named.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "code"))
