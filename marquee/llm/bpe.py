@@ -28,7 +28,7 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words whose ids a worker remembers, and the longest worth remembering.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 REMEMBERED_LENGTH = 40
 
 

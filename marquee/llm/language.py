@@ -25,7 +25,7 @@ UNKNOWN = "und"
 #: of probabilities leaves the range of floating-point numbers.
 STRETCH = 40
 #: Words whose likelihoods a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def words_of(text: str | None) -> list[bytes]:

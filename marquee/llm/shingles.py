@@ -8,7 +8,7 @@ import xxhash
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
 #: Words whose codes a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class _WordCodes(dict):
