@@ -133,7 +133,7 @@ def year_text(col: Column | str) -> Column:
     """A year stored as text: used only when the trimmed text is 1 to 4 ASCII
     digits, so NULL, the missing-value token, ``''`` and junk give NULL."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.when(c.rlike(r"^[0-9]{1,4}$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]{1,4}\z"), c.try_cast("int"))
 
 
 def repaired_year(start: str = "startYear", end: str = "endYear") -> Column:

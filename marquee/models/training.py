@@ -48,7 +48,7 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int, seed: int = FO
     The deal position is a range-partitioned running count, so the two label
     groups (each about half of the data) are not ranked in a single task.
     """
-    keyed = df.select("*", stable_uniform(seed, key).alias("__u"), F.lit(1).alias("__one"))
+    keyed = df.select("*", F.struct(stable_uniform(seed, key), F.col(key)).alias("__u"), F.lit(1).alias("__one"))
     ranked = running_sum_before(keyed, [label], "__u", "__one", "__pos")
     return ranked.withColumn("fold", (F.col("__pos") % k).cast("int")).drop("__u", "__one", "__pos")
 
@@ -90,16 +90,15 @@ def boosted(setting: Setting, label: str = "label", seed: int = SPLIT_SEED) -> G
                          maxDepth=setting.depth, stepSize=setting.step, seed=seed, cacheNodeIds=True)
 
 
-#: Rows per partition of a model's training input. Tree learners run several
-#: small jobs per iteration, so tiny partitions only add scheduling cost.
-ROWS_PER_FIT_PARTITION = 500_000
+def fit_input(df: DataFrame, rows_per_partition: int = 500_000, key: str = "tconst") -> DataFrame:
+    """Caches a training input in partitions of about ``rows_per_partition``.
 
-
-def fit_input(df: DataFrame) -> DataFrame:
-    """Caches a training input in partitions sized by its row count."""
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_FIT_PARTITION))
-    return df.repartition(parts).cache()
+    Tree learners run several small jobs per iteration, so tiny partitions only
+    add scheduling cost. Rows are computed once, then dealt and ordered by
+    ``key``: learners that sample rows see the same order on every run."""
+    rows = df.cache()
+    parts = max(1, -(-rows.count() // rows_per_partition))
+    return rows.repartition(parts, key).sortWithinPartitions(key).cache()
 
 
 def default_parallelism(df: DataFrame) -> int:

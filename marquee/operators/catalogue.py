@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.flags import certificate_flags, genre_flags
 from marquee.functions.text import count_items, first_int, normalize_key
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.titles import keep_best
 
 #: Priority of rows from files missing in the file list: after all listed ones.
@@ -20,7 +19,7 @@ LINK_KEYS = ["name_key", "runtime_min", "year_num"]
 def with_priority(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     """Adds each row's file priority (``UNLISTED_PRIORITY`` when unlisted)."""
     lookup = files.select(F.col("file_name").alias("source_file"), "priority")
-    return (catalogue.join(broadcast_if_small(lookup), "source_file", "left")
+    return (catalogue.join(lookup, "source_file", "left")
             .select(*catalogue.columns,
                     F.coalesce(F.col("priority"), F.lit(UNLISTED_PRIORITY)).alias("priority")))
 

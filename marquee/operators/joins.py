@@ -1,4 +1,4 @@
-"""Join helpers: checked broadcasts, multi-table chains, semi joins, audits."""
+"""Join helpers: semi joins and row-count audits."""
 
 from __future__ import annotations
 
@@ -7,24 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count a lookup table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hints a broadcast only after checking the table's row count.
-
-    Counting is cheap for lookup tables; larger tables are left to the
-    optimizer (sort-merge or adaptive broadcast).
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def join_chain(df: DataFrame, others: list[DataFrame], on: str | list[str], how: str) -> DataFrame:
-    """Joins two or more tables on one shared key, in order."""
-    return reduce(lambda acc, o: acc.join(o, on, how), others, df)
-
 
 def semi_join(df: DataFrame, other: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``df`` whose key appears in ``other``; never multiplies rows."""

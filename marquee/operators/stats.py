@@ -1,15 +1,15 @@
 """Whole-column statistics, profiles, histograms and rank metrics.
 
-Exact medians use a distributed selection: an approximate quantile sketch
-brackets the wanted ranks, one counting pass places the bracket, and the
-bracket is narrowed again until it is small enough for one task to sort. No
-task or driver ever holds the whole column, unlike ``percentile``/``median``
-aggregates, which buffer every value of a group in one task.
+Exact medians count each distinct value, which combines map-side, and find the
+middle by a running count over those values. No task or driver ever holds the
+whole column, unlike ``percentile``/``median`` aggregates, which buffer every
+value of a group in one task.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,78 +17,20 @@ from pyspark.sql import types as T
 
 from marquee.session import shared_dir
 
-# Values per column that one task may sort once the bracket is this small.
-COLLECT_LIMIT = 100_000
-SKETCH_ACCURACY = 10_000
-
-
-def _kth_values(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int, float]:
-    """The values at 0-based ``ranks`` of the non-NULL ``col`` (``n`` values)."""
-    v = F.col(col).cast("double")
-    lo, hi, offset, size = None, None, 0, n
-    wanted = sorted(set(ranks))
-    margin = 2.0 / SKETCH_ACCURACY
-    while True:
-        cond = v.isNotNull()
-        if lo is not None:
-            cond = cond & (v >= lo) & (v <= hi)
-        if size <= COLLECT_LIMIT:
-            # The bracket is small: sort it in one task and return only the
-            # wanted order statistics.
-            ordered = F.array_sort(F.collect_list(v))
-            picks = df.where(cond).agg(*[F.element_at(ordered, k - offset + 1) for k in wanted]).first()
-            return dict(zip(wanted, picks))
-        q_lo = max(0.0, (wanted[0] - offset) / size - margin)
-        q_hi = min(1.0, (wanted[-1] - offset) / size + margin)
-        new_lo, new_hi = df.where(cond).agg(
-            F.percentile_approx(v, [q_lo, q_hi], SKETCH_ACCURACY)).first()[0]
-        below, inside = df.where(cond).agg(
-            F.sum((v < new_lo).cast("long")),
-            F.sum(((v >= new_lo) & (v <= new_hi)).cast("long"))).first()
-        below, inside = below or 0, inside or 0
-        if not (offset + below <= wanted[0] and wanted[-1] < offset + below + inside):
-            # The bracket missed a wanted rank (beyond the sketch's promised
-            # error): retry from the same bracket with a wider margin.
-            if margin >= 1.0:
-                raise RuntimeError(f"median selection on {col} could not bracket the middle ranks")
-            margin = min(1.0, margin * 10)
-            continue
-        if new_lo == new_hi:
-            return {k: float(new_lo) for k in wanted}
-        if inside >= size:
-            # Heavy ties keep the bracket from shrinking: rank the bracket's
-            # distinct values by their counts instead.
-            return _kth_by_counts(df.where(cond), v, wanted, offset, col)
-        lo, hi, offset, size = new_lo, new_hi, offset + below, inside
-
-
-def _kth_by_counts(df: DataFrame, v, wanted: list[int], offset: int, col: str) -> dict[int, float]:
-    counts = df.groupBy(v.alias("v")).count().orderBy("v").limit(COLLECT_LIMIT + 1).collect()
-    if len(counts) > COLLECT_LIMIT:
-        raise RuntimeError(f"median selection on {col} made no progress")
-    out, seen, i = {}, offset, 0
-    for value, cnt in counts:
-        while i < len(wanted) and wanted[i] < seen + cnt:
-            out[wanted[i]] = value
-            i += 1
-        seen += cnt
-    return out
-
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, tuple[int, float | None]]:
     """Exact median (mean of the two middle values for an even count) of each
     column's non-NULL values, with the count: ``{col: (n, median)}``."""
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
-    out = {}
-    for c in cols:
-        n = counts[c]
-        if n == 0:
-            out[c] = (0, None)
-            continue
-        a, b = (n - 1) // 2, n // 2
-        kth = _kth_values(df, c, n, [a, b])
-        out[c] = (n, (kth[a] + kth[b]) / 2.0)
-    return out
+    each = [F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cols]
+    counts = (df.select(F.explode(F.array(*each)).alias("v")).select("v.*").where(F.col("value").isNotNull())
+              .groupBy("name", "value").agg(F.count(F.lit(1)).alias("times")))
+    ranked = running_sum_before(counts, ["name"], "value", "times", "before")
+    totals = ranked.groupBy("name").agg(F.sum("times").alias("n"))
+    # The one or two values that hold the middle ranks (n - 1) // 2 and n // 2.
+    middle = ranked.join(totals, "name").where(
+        (F.col("before") <= F.floor(F.col("n") / 2)) & (F.col("before") + F.col("times") > F.floor((F.col("n") - 1) / 2)))
+    found = middle.groupBy("name").agg(F.first("n"), (F.min("value") + F.max("value")) / 2).collect()
+    return {c: (0, None) for c in cols} | {name: (n, median) for name, n, median in found}
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
@@ -184,7 +126,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, group: str | Non
     """
     g = [group] if group else []
     vals = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("v"))
-    rng = vals.groupBy(*g).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    rng = vals.groupBy(*g).agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where(F.col("lo").isNotNull())
     width = F.col("hi") - F.col("lo")
     bin_expr = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo")) * bins / width) + 1, F.lit(bins))).cast("int")
@@ -205,9 +147,9 @@ def running_sum_before(df: DataFrame, group: list[str], order: str, value: str,
 
     A global running sum is normally a window without partitioning, which
     runs in one task. Here rows are range-partitioned on (group, order), each
-    range's total is computed (one small row per range), the preceding totals
-    become an offset, and the running sum within a range is a window over
-    that range alone.
+    range's totals are computed, and the running sum within a range is a window
+    over that range alone. Only the first group of a range can have begun in an
+    earlier one, so at most one offset per range has to be added.
     """
     from pyspark.sql import Window
 
@@ -218,13 +160,17 @@ def running_sum_before(df: DataFrame, group: list[str], order: str, value: str,
     shared_dir(spark)
     ranged = ranged.checkpoint(eager=True)
     totals = ranged.groupBy("__pid", *group).agg(F.sum(value).alias("__t"))
-    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__pid", *group, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    ranges = Window.partitionBy(*group).orderBy("__pid")
+    offsets = totals.select(
+        F.col("__pid").alias("__at"), *[F.col(g).alias(f"__{g}") for g in group],
+        F.sum("__t").over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("__off"),
+        F.lag("__pid").over(ranges).alias("__prev")).where(F.col("__prev").isNotNull()).drop("__prev")
     w = Window.partitionBy("__pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = ranged.withColumn("__in", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    return (inner.join(F.broadcast(offsets), ["__pid"] + group, "inner")
-            .withColumn(out, F.col("__off") + F.col("__in"))
-            .drop("__pid", "__in", "__off"))
+    same = reduce(lambda a, g: a & F.col(g).eqNullSafe(F.col(f"__{g}")), group, F.col("__pid") == F.col("__at"))
+    return (inner.join(F.broadcast(offsets), same, "left")
+            .withColumn(out, F.coalesce("__off", F.lit(0)) + F.col("__in"))
+            .drop("__pid", "__in", "__off", "__at", *[f"__{g}" for g in group]))
 
 
 def rank_auc(df: DataFrame, label: str, score: str, group: str | None = None) -> DataFrame:

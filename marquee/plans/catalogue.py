@@ -10,7 +10,6 @@ from marquee.functions.flags import certificate_flags, genre_flags
 from marquee.functions.text import (count_items, first_int, normalize_key, strip_accents,
                                     strip_punctuation)
 from marquee.operators import catalogue as K, titles as T
-from marquee.operators.joins import row_count_audit
 from marquee.plans.sql import (BOTH_CTE, CAT_COLS, CAT_ORDER, LINK_CTE, PRIORITY_CTE,
                                 RESOLVED_CTE, WINNERS_CTE, YEAR_SQL, certificate_flags_sql,
                                 first_int_sql, genre_flags_sql, normalize_key_sql)
@@ -157,12 +156,14 @@ def ingest_catalogue(spark: SparkSession, base: str) -> DataFrame:
     year; written as a table, with the rows removed by each pass."""
     t = Tables(spark, base)
     folder = job_dir(spark, base, "ingest_catalogue")
-    by_id, merged = K.dedup_cascade(t.catalogue, t.catalogue_files)
-    by_id = by_id.checkpoint(eager=True)
+    _, merged = K.dedup_cascade(t.catalogue, t.catalogue_files)
     merged.write.mode("overwrite").parquet(f"{folder}/catalogue")
     out = spark.read.parquet(f"{folder}/catalogue")
-    counts = [("rows_read", t.catalogue), ("after_id_pass", by_id), ("after_name_pass", out)]
-    row_count_audit(counts).write.mode("overwrite").parquet(f"{folder}/report")
+    ids = t.catalogue.agg(F.count(F.lit(1)).alias("read"), F.countDistinct("movie_id").alias("ids"))
+    removed = ids.crossJoin(out.agg(F.count(F.lit(1)).alias("kept"))).select(F.explode(F.array(
+        F.struct(F.lit("same id").alias("pass"), (F.col("read") - F.col("ids")).alias("removed")),
+        F.struct(F.lit("same name, runtime and year").alias("pass"), (F.col("ids") - F.col("kept")).alias("removed")))).alias("r"))
+    removed.select("r.*").write.mode("overwrite").parquet(f"{folder}/report")
     return out
 
 

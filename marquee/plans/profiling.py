@@ -157,7 +157,11 @@ def feature_auc(spark: SparkSession, base: str) -> DataFrame:
                      F.col("runtimeMinutes").cast("double").alias("value")),
             F.struct(F.lit("numVotes").alias("feature"), F.col("numVotes").alias("value")))).alias("f")
     ).select("label", "f.feature", "f.value")
-    return S.rank_auc(long, "label", "value", group="feature").select("feature", "n", "positives", "auc")
+    found = S.rank_auc(long, "label", "value", group="feature")
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, ("year", "runtimeMinutes", "numVotes")))).alias("feature"))
+    none = F.lit(0).cast("long")
+    return names.join(found, "feature", "left").select(
+        "feature", F.coalesce("n", none).alias("n"), F.coalesce("positives", none).alias("positives"), "auc")
 
 
 FEATURE_AUC_SQL = f"""

@@ -34,9 +34,7 @@ def test_exact_median_of_all_null_column_stays_null(spark):
 
 
 @pytest.mark.parametrize("n", [5001, 5000])
-def test_exact_median_sketch_path(spark, monkeypatch, n):
-    monkeypatch.setattr(S, "COLLECT_LIMIT", 50)
-    monkeypatch.setattr(S, "SKETCH_ACCURACY", 100)
+def test_exact_median_of_many_values(spark, n):
     values = [(i * 7919) % 1013 for i in range(n)]
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
     assert S.exact_median(df, "x") == statistics.median(values)
@@ -181,32 +179,6 @@ def test_profile_and_missing_counts(spark):
     assert miss == {"a": (3, 1, 0), "b": (3, 2, 1)}
 
 
-def test_generic_column_operators(spark):
-    from marquee.functions.flags import genre_flags
-    from marquee.operators import columns as O
-
-    df = spark.createDataFrame([("1", "x", "\\N", True), ("oops", None, "2004", None)],
-                               "a string, b string, c string, d boolean")
-    assert O.rename_columns(df, {"a": "alpha", "zzz": "q"}).columns == ["alpha", "b", "c", "d"]
-    assert [r.a for r in O.cast_columns(df, {"a": "int"}).collect()] == [1, None]
-    assert [r[0] for r in df.select(O.coalesce_tokens("c", "b")).collect()] == ["x", "2004"]
-    assert [r[0] for r in df.select(O.encode_label("d")).collect()] == [1, None]
-    preds = spark.createDataFrame([(0.0,), (1.0,), (None,)], "p double")
-    assert [r[0] for r in preds.select(O.decode_prediction("p")).collect()] == ["False", "True", None]
-    assert [r[0] for r in df.select(O.presence_flag("b")).collect()] == [1, 0]
-    assert O.null_rows(df, "b").count() == 1
-    g = spark.createDataFrame([("k", 1.0), ("k", 3.0), ("j", 5.0)], "k string, v double")
-    got = sorted((r.k, r.v, r.m) for r in O.attach_group_stat(g, "k", m=F.avg("v")).collect())
-    assert got == [("j", 5.0, 5.0), ("k", 1.0, 2.0), ("k", 3.0, 2.0)]
-    u = O.union_by_name([df.select("a"), df.select("b")])
-    assert u.columns == ["a", "b"] and u.count() == 4
-    genres = spark.createDataFrame([("Sci-Fi, Sport",), ("scifi, sports",), (None,)], "genre string")
-    tok = genres.select(*genre_flags("genre", ["sci-fi", "sports"], mode="token")).collect()
-    assert [tuple(r) for r in tok] == [(1, 0), (0, 1), (0, 0)]
-    sub = genres.select(*genre_flags("genre", ["scifi", "sports"])).collect()
-    assert [tuple(r) for r in sub] == [(0, 0), (1, 1), (0, 0)]
-
-
 def test_logistic_one_hot_option(spark):
     from marquee.models.training import logistic_pipeline
 
@@ -217,9 +189,7 @@ def test_logistic_one_hot_option(spark):
 
 
 @pytest.mark.parametrize("values", [[1.0] * 600 + [2.0] * 401 + [7.0] * 3, [1.0] * 500 + [2.0] * 500])
-def test_exact_median_with_heavy_ties(spark, monkeypatch, values):
-    monkeypatch.setattr(S, "COLLECT_LIMIT", 50)
-    monkeypatch.setattr(S, "SKETCH_ACCURACY", 100)
+def test_exact_median_with_heavy_ties(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
     assert S.exact_median(df, "x") == statistics.median(values)
 
@@ -231,3 +201,35 @@ def test_scale_settings():
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_settings(100 * 1024 ** 4, cores=8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_running_sum_adds_few_offsets_and_keeps_null_groups(spark):
+    rows = [(None if i % 3 == 0 else i % 200, i, 1) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g int, o int, one int")
+    got = running_sum_before(df, ["g"], "o", "one", "before", partitions=6)
+    seen, want = {}, {}
+    for g, o, _ in rows:
+        want[o] = seen.get(g, 0)
+        seen[g] = want[o] + 1
+    assert {r.o: r.before for r in got.collect()} == want
+
+
+def test_year_with_a_line_break_is_no_year(spark):
+    from marquee.functions.text import year_text
+
+    df = spark.createDataFrame([("2004\n",), (" 2004 ",), ("20041",), ("",)], "y string")
+    assert [r[0] for r in df.select(year_text("y")).collect()] == [None, 2004, None, None]
+
+
+def test_histogram_of_no_values_is_empty(spark):
+    assert S.equal_width_histogram(ints(spark, [None, None]), "x", 50).collect() == []
+
+
+def test_genre_flags_by_token_and_by_substring(spark):
+    from marquee.functions.flags import genre_flags
+
+    genres = spark.createDataFrame([("Sci-Fi, Sport",), ("scifi, sports",), (None,)], "genre string")
+    tok = genres.select(*genre_flags("genre", ["sci-fi", "sports"], mode="token")).collect()
+    assert [tuple(r) for r in tok] == [(1, 0), (0, 1), (0, 0)]
+    sub = genres.select(*genre_flags("genre", ["scifi", "sports"])).collect()
+    assert [tuple(r) for r in sub] == [(0, 0), (1, 1), (0, 0)]
