@@ -24,8 +24,8 @@ UNKNOWN = "und"
 #: Longer words are scored in stretches of so many bytes, so that no product
 #: of probabilities leaves the range of floating-point numbers.
 STRETCH = 40
-#: Words whose likelihoods a worker remembers.
-REMEMBERED = 200_000
+#: Words whose likelihoods a worker remembers, and texts handled together.
+REMEMBERED, TOGETHER = 300_000, 200
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -63,44 +63,52 @@ def learn_pieces(words: dict[bytes, int], pieces: dict[bytes, int], rounds: int
     return p
 
 
-class Likelihoods(dict):
-    """Row numbers, by word, in a table of log-likelihoods per language."""
+class Likelihoods:
+    """Log-likelihoods per language of texts, by words that are remembered."""
 
     def __init__(self, pieces: dict[bytes, int], probabilities: np.ndarray):
-        super().__init__()
-        self.languages = len(probabilities)
-        self.table = dict(zip(pieces, map(tuple, probabilities.T.tolist())))
+        self.pieces, self.probabilities = pieces, probabilities.T
         self.longest = max(map(len, pieces))
-        self.rows = np.zeros((1024, self.languages))
-
-    def __missing__(self, word: bytes) -> int:
-        at = len(self)
-        if at == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[at] = sum(np.log(self.forward(part)) for part in stretches(word))
-        self[word] = at
-        return at
-
-    def forward(self, word: bytes) -> list[float]:
-        """Probability of a word in every language, over all segmentations."""
-        find, sums = self.table.get, [[1.0] * self.languages]
-        for j in range(1, len(word) + 1):
-            total = [0.0] * self.languages
-            for i in range(max(0, j - self.longest), j):
-                if p := find(word[i:j]):
-                    total = [t + a * b for t, a, b in zip(total, sums[i], p)]
-            sums.append(total)
-        return sums[-1]
-
-    def of(self, text: str | None) -> np.ndarray | None:
-        """A text's log-likelihood per language; None without letters."""
-        words = words_of(text)
-        if not words:
-            return None
-        if len(self) > REMEMBERED:
-            self.clear()
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.rows[at].sum(axis=0)
+        self.forget()
+
+    def forget(self) -> None:
+        self.at: dict[bytes, int] = {}
+        self.rows = np.empty((0, self.probabilities.shape[1]))
+
+    def forward(self, words: list[bytes]) -> np.ndarray:
+        """Log-probability of each word in every language, over all
+        segmentations. All words advance together, one byte at a time."""
+        owner, parts = zip(*((k, part) for k, word in enumerate(words) for part in stretches(word)))
+        find, cuts = self.pieces.get, [([], [], []) for _ in range(STRETCH + 1)]
+        for row, part in enumerate(parts):
+            for end in range(1, len(part) + 1):
+                rows, starts, ids = cuts[end]
+                for start in range(max(0, end - self.longest), end):
+                    if (piece := find(part[start:end])) is not None:
+                        rows.append(row)
+                        starts.append(start)
+                        ids.append(piece)
+        sums = np.ones((len(parts), STRETCH + 1, self.rows.shape[1]))
+        for end, (rows, starts, ids) in enumerate(cuts):
+            if rows:
+                first = np.flatnonzero(np.diff(rows, prepend=-1))
+                sums[np.array(rows)[first], end] = np.add.reduceat(sums[rows, starts] * self.probabilities[ids], first)
+        logs = np.zeros((len(words), sums.shape[2]))
+        np.add.at(logs, list(owner), np.log(sums[np.arange(len(parts)), [len(p) for p in parts]]))
+        return logs
+
+    def of(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Each text's log-likelihoods; None without letters."""
+        if len(self.at) > REMEMBERED:
+            self.forget()
+        words = [words_of(t) for t in texts]
+        new = list({w: None for own in words for w in own if w not in self.at})
+        for k in range(0, len(new), 4096):
+            some = new[k : k + 4096]
+            self.at.update(zip(some, range(len(self.at), len(self.at) + len(some))))
+            self.rows = np.concatenate([self.rows, self.forward(some)])
+        rows = [np.fromiter(map(self.at.__getitem__, own), np.int64, len(own)) for own in words]
+        return [self.rows[at].sum(axis=0) if len(at) else None for at in rows]
 
 
 class LanguageModel:
@@ -139,9 +147,10 @@ class LanguageModel:
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = Likelihoods(pieces, probabilities) if languages else None
             for batch in batches:
-                found = []
-                for t in batch:
-                    logs = known.of(t.as_py()) if languages else None
+                found, logs_of = [], [None] * len(batch)
+                for k in range(0, len(batch) if languages else 0, TOGETHER):
+                    logs_of[k : k + TOGETHER] = known.of(batch[k : k + TOGETHER].to_pylist())
+                for logs in logs_of:
                     if logs is None:
                         found.append((UNKNOWN, 0.0))
                     else:
