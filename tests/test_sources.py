@@ -34,7 +34,7 @@ def test_titles_csv_round_trip_with_null_token(spark):
     out = os.path.join(scratch(), "titles")
     (titles.write.option("header", True).option("escape", '"').option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
-    back = Fs.read_csv_typed(spark, f"{out}/*.csv", SCHEMAS["titles"])
+    back = Fs.read_csv_typed(spark, f"{out}/*.csv", SCHEMAS["titles"], multi_line=True)
     # Empty strings and NULL both come back as NULL from CSV; compare on that basis.
     norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
             for c, t in titles.dtypes]
@@ -50,17 +50,16 @@ def test_null_token_reads_as_null(spark):
     assert sorted(map(tuple, df.collect()), key=str) == sorted([(None, 1), ("x", None)], key=str)
 
 
-def test_prioritized_files(spark):
+def test_category_files(spark):
     folder = scratch()
-    paths = []
-    for name, rows in [("action.csv", ["id1,A"]), ("war.csv", ["id1,B", "id2,C"])]:
-        p = os.path.join(folder, name)
-        with open(p, "w") as fh:
+    # Made-up rows: one category as a single file, one as a folder of part files.
+    os.mkdir(os.path.join(folder, "war.csv"))
+    for name, rows in [("action.csv", ["id1,A"]), ("war.csv/part-0.csv", ["id1,B", 'id2,"C\nD"'])]:
+        with open(os.path.join(folder, name), "w") as fh:
             fh.write("movie_id,movie_name\n" + "\n".join(rows) + "\n")
-        paths.append(p)
-    df = Fs.read_prioritized_csv(spark, paths, T.StructType.fromDDL("movie_id string, movie_name string"))
-    got = sorted((r.movie_id, r.movie_name, r.source_file, r.priority) for r in df.collect())
-    assert got == [("id1", "A", "action.csv", 1), ("id1", "B", "war.csv", 2), ("id2", "C", "war.csv", 2)]
+    df = Fs.read_category_csv(spark, f"{folder}/*", T.StructType.fromDDL("movie_id string, movie_name string"))
+    got = sorted((r.movie_id, r.movie_name, r.source_file) for r in df.collect())
+    assert got == [("id1", "A", "action.csv"), ("id1", "B", "war.csv"), ("id2", "C\nD", "war.csv")]
 
 
 def test_columnar_json(spark):
