@@ -2,19 +2,21 @@
 
 * Splits and folds are pure functions of a seed and the row key, so they do
   not change with partitioning (``randomSplit`` does).
-* Grid search fits settings (and, for k folds, every setting-fold pair)
-  concurrently from one thread pool, as Spark ML's own tuners do with
-  ``parallelism``; every fit is itself a distributed job.
+* Grid search fits concurrently from one thread pool, as Spark ML's own tuners
+  do with ``parallelism``; every fit is itself a distributed job. Settings that
+  differ in their number of trees alone share one fit.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import (IndexToString, OneHotEncoder, StringIndexer, VectorAssembler,
                                 VectorIndexer)
@@ -119,24 +121,49 @@ def accuracy_of(scored: DataFrame, label: str = "label") -> float:
                                              metricName="accuracy").evaluate(scored)
 
 
+def first_trees(model: GBTClassificationModel, trees: int) -> GBTClassificationModel:
+    """The model as it was after its first ``trees`` trees. Boosting only ever
+    adds trees, so this is what a shorter fit gives."""
+    if trees >= model.getNumTrees:
+        return model
+    sc = SparkContext.getOrCreate()
+    gateway, ml = sc._gateway, sc._jvm.org.apache.spark.ml
+    kept = gateway.new_array(ml.regression.DecisionTreeRegressionModel, trees)
+    weights = gateway.new_array(sc._jvm.double, trees)
+    every = model._java_obj.trees()
+    for k, weight in enumerate(model.treeWeights[:trees]):
+        kept[k], weights[k] = every[k], weight
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, kept, weights))
+
+
+def shared_fits(settings: list[Setting]) -> list[list[Setting]]:
+    """Settings that one fit serves, which differ in ``trees`` alone; the
+    longest fits first, which keeps a pool full to the end."""
+    groups: dict[tuple[int, float], list[Setting]] = {}
+    for s in settings:
+        groups.setdefault((s.depth, s.step), []).append(s)
+    return sorted(groups.values(), key=lambda g: -max(s.trees * 2 ** s.depth for s in g))
+
+
+def fit_and_score(train: DataFrame, valid: DataFrame, settings: list[Setting], label: str,
+                  metric: Callable[[DataFrame, str], float]) -> dict[Setting, float]:
+    """``metric`` on ``valid`` for settings that one fit serves."""
+    model = boosted(max(settings, key=lambda s: s.trees), label).fit(train)
+    return {s: metric(first_trees(model, s.trees).transform(valid), label) for s in settings}
+
+
 def tune_on_split(train: DataFrame, valid: DataFrame, settings: list[Setting], label: str = "label",
                   parallelism: int | None = None) -> list[tuple[Setting, float]]:
-    """Fits every setting on ``train`` (vector column ``features``) and
-    scores it on ``valid`` by AUC; settings run concurrently."""
+    """Scores every setting, fitted on ``train`` (vector column ``features``),
+    on ``valid`` by AUC."""
     train, valid = fit_input(train), valid.cache()
-
-    def run(s: Setting) -> tuple[Setting, float]:
-        model = boosted(s, label).fit(train)
-        return s, auc_of(model.transform(valid), label)
-
-    # Longest fits first keeps the pool full to the end; results stay in grid order.
-    by_cost = sorted(settings, key=lambda s: -(s.trees * 2 ** s.depth))
+    done: dict[Setting, float] = {}
     with ThreadPoolExecutor(parallelism or default_parallelism(train)) as pool:
-        done = dict(pool.map(run, by_cost))
-    results = [(s, done[s]) for s in settings]
+        for part in pool.map(lambda group: fit_and_score(train, valid, group, label, auc_of), shared_fits(settings)):
+            done |= part
     train.unpersist()
     valid.unpersist()
-    return results
+    return [(s, done[s]) for s in settings]
 
 
 def choose(results: list[tuple[Setting, float]]) -> Setting:
@@ -151,23 +178,22 @@ def tune_cross_validated(data: DataFrame, settings: list[Setting], folds: int =
     """k-fold grid search by mean accuracy with label-stratified folds;
     refits the best setting on all rows. Returns (results, best model).
 
-    Every (setting, fold) fit goes into one pool, largest first, so long fits
-    of one fold overlap with the next fold's instead of leaving cores idle
-    at each fold's end. Each fit is trained on the other folds and scored on
-    its own, as ``CrossValidator`` with a fold column does."""
+    All fits of all folds go into one pool, largest first, so long fits of one
+    fold overlap with the next fold's instead of leaving cores idle at each
+    fold's end. Each fit is trained on the other folds and scored on its own, as
+    ``CrossValidator`` with a fold column does."""
     folded = fit_input(stratified_folds(data, label, key, folds))
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
-    jobs = sorted(((s, f) for s in settings for f in range(folds)),
-                  key=lambda sf: -(sf[0].trees * 2 ** sf[0].depth))
 
-    def run(job):
-        s, f = job
-        model = boosted(s, label).fit(folded.where(F.col("fold") != f))
-        return job, evaluator.evaluate(model.transform(folded.where(F.col("fold") == f)))
+    def run(job: tuple[list[Setting], int]) -> dict[Setting, float]:
+        group, f = job
+        return fit_and_score(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f), group, label, accuracy_of)
 
+    sums = dict.fromkeys(settings, 0.0)
     with ThreadPoolExecutor(parallelism or default_parallelism(data)) as pool:
-        scores = dict(pool.map(run, jobs))
-    results = [(s, sum(scores[(s, f)] for f in range(folds)) / folds) for s in settings]
+        for part in pool.map(run, itertools.product(shared_fits(settings), range(folds))):
+            for s, accuracy in part.items():
+                sums[s] += accuracy
+    results = [(s, sums[s] / folds) for s in settings]
     best = boosted(choose(results), label).fit(folded)
     folded.unpersist()
     return results, best

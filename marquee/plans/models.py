@@ -20,7 +20,7 @@ from marquee.plans.credits import edges_of, scores_with_fallback
 from marquee.plans.features import (COUNT_FEATURES, build_count_feature_table, build_feature_table,
                                      flagship_feature_columns)
 from marquee.plans.titles import resolved_titles, training_fills
-from marquee.session import job_dir
+from marquee.session import job_dir, path_exists
 from marquee.sources.files import read_positional_lines, write_positional_lines
 from marquee.sources.tables import Tables
 
@@ -50,6 +50,7 @@ def deliver(spark: SparkSession, predictions: DataFrame, folder: str) -> None:
     lines in index order (the positional delivery format, as part files
     concatenated in part order)."""
     predictions.write.mode("overwrite").parquet(f"{folder}/keyed")
+    predictions = spark.read.parquet(f"{folder}/keyed")
     for split in ("validation", "test"):
         part = predictions.where(F.col("split") == split).select(
             "index", F.when(F.col("prediction"), "True").otherwise("False").alias("label_text"))
@@ -196,16 +197,13 @@ def saved_search(spark: SparkSession, base: str, name: str, metric: str, run):
     """A grid search's per-setting results and refit model, saved under the
     job folder of these inputs. An earlier run's results are reused when the
     inputs are unchanged (the folder is keyed by their fingerprint); the
-    model is written last and marks the search complete."""
+    results are written last and mark the search complete."""
     folder = output_dir(spark, base, name)
-    try:
-        model = GBTClassificationModel.load(f"{folder}/model")
-        return spark.read.parquet(f"{folder}/tuning"), model
-    except Exception:
+    if not path_exists(spark, f"{folder}/tuning/_SUCCESS"):
         results, model = run()
-        settings_frame(spark, results, metric).write.mode("overwrite").parquet(f"{folder}/tuning")
         model.write().overwrite().save(f"{folder}/model")
-        return spark.read.parquet(f"{folder}/tuning"), model
+        settings_frame(spark, results, metric).write.mode("overwrite").parquet(f"{folder}/tuning")
+    return spark.read.parquet(f"{folder}/tuning"), GBTClassificationModel.load(f"{folder}/model")
 
 
 def tune_flagship(spark: SparkSession, base: str):
@@ -344,13 +342,8 @@ def tune_cross_validation(spark: SparkSession, base: str) -> DataFrame:
 def delivered(spark: SparkSession, base: str, job: str) -> str:
     """Folder of a job's delivered prediction files, producing them first
     when this input folder has none yet."""
-    from py4j.protocol import Py4JJavaError
-
     folder = output_dir(spark, base, job)
-    try:
-        spark.read.text(f"{folder}/validation").limit(1).collect()
-        spark.read.text(f"{folder}/test").limit(1).collect()
-    except (Py4JJavaError, Exception):
+    if not all(path_exists(spark, f"{folder}/{split}/_SUCCESS") for split in ("validation", "test")):
         {"boosted_rating_classifier": boosted_rating_classifier,
          "catalogue_classifier_cv": catalogue_classifier_cv}[job](spark, base)
     return folder

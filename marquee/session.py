@@ -34,6 +34,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()).exists(target)
+
+
 def input_fingerprint(spark: SparkSession, base: str) -> str:
     """Digest of the files under ``base`` (path, size, modification time),
     so outputs saved for one state of the inputs are never reused for

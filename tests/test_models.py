@@ -91,3 +91,15 @@ def test_cross_validation_matches_spark_cross_validator(spark):
     want = cv.fit(folded).avgMetrics
     assert [round(m, 12) for _, m in results] == [round(m, 12) for m in want]
     assert model.getNumTrees == M.choose(results).trees
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    rows = PM.with_vector(spark.range(600).select(
+        F.col("id").cast("string").alias("tconst"), (F.col("id") % 7).alias("a"), (F.col("id") * 37 % 101).alias("b"),
+        ((F.col("id") % 7 + F.col("id") * 37 % 101) % 3 == 0).cast("int").alias("label")), ["a", "b"])
+    train, valid = M.fit_input(rows.where("tconst % 4 <> 0")), rows.where("tconst % 4 = 0")
+    settings = M.grid([2, 5, 8], [3], [0.1, 0.3])
+    for setting, auc in M.tune_on_split(train, valid, settings):
+        model = M.boosted(setting).fit(train)
+        assert auc == M.auc_of(model.transform(valid))
+    assert [len(g) for g in M.shared_fits(settings)] == [3, 3]
