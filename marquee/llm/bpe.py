@@ -30,6 +30,8 @@ WORDS = regex.compile(
 #: Words whose ids a worker remembers, and the longest worth remembering.
 REMEMBERED = 200_000
 REMEMBERED_LENGTH = 40
+#: Texts whose ids a worker holds before it hands them on.
+TOGETHER = 256
 
 
 def byte_symbols() -> dict[str, int]:
@@ -150,7 +152,7 @@ class BytePairCodec:
 
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = vocabulary(spec.value)
-            for batch in texts:
+            for batch in (b.slice(k, TOGETHER) for b in texts for k in range(0, max(len(b), 1), TOGETHER)):
                 lists = [None if t is None else np.array(known.encode(t), dtype=np.int32)
                          for t in (x.as_py() for x in batch)]
                 ends = np.cumsum([0, *(0 if x is None else len(x) for x in lists)])
@@ -160,7 +162,7 @@ class BytePairCodec:
 
         def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = vocabulary(spec.value)
-            for batch in lists:
+            for batch in (b.slice(k, TOGETHER) for b in lists for k in range(0, max(len(b), 1), TOGETHER)):
                 yield pa.array((None if not x.is_valid else known.decode(x.values.to_pylist()) for x in batch),
                                pa.string())
 
