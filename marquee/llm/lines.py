@@ -21,9 +21,11 @@ from marquee.llm.components import connected_components
 from marquee.llm.shingles import mix, word_codes
 from marquee.session import shared_dir
 
-#: Shorter lines recur by chance and are never removed; only lines of at least
-#: FUZZY_WORDS are looked up by fingerprint.
-LEAST_WORDS, FUZZY_WORDS = 4, 8
+#: Characters of a line as it is compared. Shorter ones recur by chance and are
+#: never removed.
+LEAST = 11
+#: Only lines of so many words are looked up by fingerprint.
+FUZZY_WORDS = 8
 #: 32-bit blocks of a fingerprint. Lines that differ in fewer bits share one.
 BLOCKS = 8
 DIGIT = re.compile(r"[0-9]")
@@ -62,7 +64,7 @@ def fingerprints(words: np.ndarray, sizes: list[int]) -> np.ndarray:
 
 
 def line_codes(documents: DataFrame) -> DataFrame:
-    """(id, line, code, length, blocks) of every line with enough words."""
+    """(id, line, code, length, blocks) of every line that is long enough."""
 
     @F.arrow_udf("array<struct<line: int, code: bigint, length: int, blocks: array<int>>>")
     def codes(texts: pa.Array) -> pa.Array:
@@ -71,8 +73,8 @@ def line_codes(documents: DataFrame) -> DataFrame:
             long = []
             for place, line in enumerate(DIGIT.sub("0", (text.as_py() or "").lower()).split("\n")):
                 words = line.split()
-                if len(words) >= LEAST_WORDS:
-                    line = " ".join(words)
+                line = " ".join(words)
+                if len(line) >= LEAST:
                     places.append(place)
                     lengths.append(len(words))
                     found.append(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")))

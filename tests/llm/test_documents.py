@@ -80,6 +80,13 @@ def test_repeated_lines(spark):
                    6: ("", 1, 1), 7: (rows[6][1], 3, 0)}
 
 
+def test_repeated_lines_without_spaces(spark):
+    line, short = "本站内容未经许可不得转载或用于商业用途", "保留所有权利"
+    rows = [(1, f"{line}\n{short}"), (2, f"{short}\n{line}"), (3, "All rights reserved"), (4, "all rights  reserved\nx")]
+    got = {r.id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: short, 3: rows[2][1], 4: "x"}
+
+
 def test_distinct_lines_stay(spark):
     rng = random.Random(6)
     rows = [(i, "\n".join(sentence(rng, rng.randrange(1, 40)) for _ in range(5))) for i in range(200)]
