@@ -3,7 +3,7 @@
 Lines are compared in lower case, with digits as zeros and single spaces.
 Equal ones share a code. Of the others, similar ones get similar SimHash
 fingerprints; these are cut into blocks, and lines with an equal block are
-candidates, which their edit distance in words confirms. One line of each connected
+candidates, which their edit distance confirms. One line of each connected
 group stays: the first one, by document id and place.
 """
 
@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -31,15 +31,9 @@ BLOCKS = 8
 DIGIT = re.compile(r"[0-9]")
 
 
-def words_of(line: str) -> list[str]:
-    """A line's words as they are compared."""
-    return DIGIT.sub("0", line.lower()).split()
-
-
-def as_characters(lines: pa.Array) -> pa.Array:
-    """Each word as one character, so that the distance of two such strings
-    counts words. Different words rarely (1 in 50,000) get the same one."""
-    return pa.array(("".join(chr(256 + int(c % 50_000)) for c in word_codes(" ".join(words_of(x.as_py() or "")))) for x in lines), pa.string())
+def compared(text: str | None) -> list[str]:
+    """The lines of a text as they are compared."""
+    return [" ".join(line.split()) for line in DIGIT.sub("0", (text or "").lower()).split("\n")]
 
 
 #: Odd multipliers that give a word's code new bits for every two blocks.
@@ -71,14 +65,12 @@ def line_codes(documents: DataFrame) -> DataFrame:
         ends, places, found, lengths, block_ends, blocks = [0], [], [], [], [0], [np.empty(0, np.int32)]
         for text in texts:
             long = []
-            for place, line in enumerate(DIGIT.sub("0", (text.as_py() or "").lower()).split("\n")):
-                words = line.split()
-                line = " ".join(words)
+            for place, line in enumerate(compared(text.as_py())):
                 if len(line) >= LEAST:
                     places.append(place)
-                    lengths.append(len(words))
+                    lengths.append(len(line))
                     found.append(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")))
-                    fuzzy = len(words) >= FUZZY_WORDS
+                    fuzzy = line.count(" ") + 1 >= FUZZY_WORDS
                     block_ends.append(block_ends[-1] + BLOCKS * fuzzy)
                     if fuzzy:
                         long.append(line)
@@ -95,6 +87,15 @@ def line_codes(documents: DataFrame) -> DataFrame:
     return documents.select("id", F.explode(codes("text")).alias("l")).select("id", "l.*")
 
 
+def chosen_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
+    """Of each text the lines that (line, code) rows ask for, as they are compared."""
+    out = []
+    for text, wanted in zip(texts, lines):
+        text = compared(text.as_py())
+        out.append([{"code": w["code"], "line": text[w["line"]]} for w in wanted.as_py()])
+    return pa.array(out, pa.list_(pa.struct([("code", pa.int64()), ("line", pa.string())])))
+
+
 def similar_lines(distinct: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between codes of different lines that are alike.
 
@@ -111,8 +112,8 @@ def similar_lines(distinct: DataFrame, documents: DataFrame, similarity: float)
              .select(F.least("code", "other.code").alias("a"), F.greatest("code", "other.code").alias("b")).distinct().checkpoint())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(distinct.select("code", "first"), "code")
     by_document = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("first.line", "code")).alias("lines"))
-    texts = documents.join(by_document, "id").select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l")).select(
-        "l.code", F.get("text", F.col("l.line")).alias("line")).select("code", F.arrow_udf(as_characters, "string")("line").alias("line"))
+    texts = documents.join(by_document, "id").select(F.explode(
+        F.arrow_udf(chosen_lines, "array<struct<code: bigint, line: string>>")("text", "lines")).alias("l")).select("l.*")
     both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
     longer = F.greatest(F.char_length("one"), F.char_length("two"))
     most = F.floor((1 - similarity) * longer + 1e-9).cast("int")
@@ -125,8 +126,8 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9) -> DataFr
     """Documents (id, text, other columns) without their repeated lines.
 
     Adds ``lines``, the number of lines before, and ``removed``. Lines are
-    alike when at most 1 - ``similarity`` of the longer one's words are added,
-    left out or replaced. A missing text stays missing. Ids must be unique."""
+    alike when their edit distance is at most 1 - ``similarity`` of the longer
+    one's length in characters. A missing text stays missing. Ids must be unique."""
     shared_dir(documents.sparkSession)
     lines = line_codes(documents.select("id", "text")).checkpoint()
     distinct = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times"),

@@ -87,6 +87,13 @@ def test_repeated_lines_without_spaces(spark):
     assert got == {1: rows[0][1], 2: short, 3: rows[2][1], 4: "x"}
 
 
+def test_lines_with_wrong_letters(spark):
+    line, wrong = "museum opens every morning at nine except on mondays", "museum opens every morning at nine except no mondays"
+    rows = [(1, line), (2, wrong), (3, line.replace("every morning", "never again"))]
+    got = {r.id: r.removed for r in drop_repeated_lines(spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0}
+
+
 def test_distinct_lines_stay(spark):
     rng = random.Random(6)
     rows = [(i, "\n".join(sentence(rng, rng.randrange(1, 40)) for _ in range(5))) for i in range(200)]
