@@ -1,9 +1,10 @@
 """Removal of lines that occur more than once in a corpus, also with small edits.
 
 Lines are compared in lower case, with digits as zeros and single spaces.
-Equal ones share a code. Of the others, similar ones get similar SimHash
-fingerprints; these are cut into blocks, and lines with an equal block are
-candidates, which their edit distance confirms. One line of each connected
+Equal ones share a code. Of the others, similar ones have short sequences of
+characters in common. Each line is marked with the smallest of its sequences by
+several orders; lines with an equal mark are candidates, which their edit
+distance confirms. One line of each connected
 group stays: the first one, by document id and place.
 """
 
@@ -18,16 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.shingles import mix, word_codes
+from marquee.llm.shingles import STEP, mix
 from marquee.session import shared_dir
 
 #: Characters of a line as it is compared. Shorter ones recur by chance and are
 #: never removed.
 LEAST = 11
-#: Only lines of so many words are looked up by fingerprint.
-FUZZY_WORDS = 8
-#: 32-bit blocks of a fingerprint. Lines that differ in fewer bits share one.
-BLOCKS = 8
+#: Characters in a sequence, and the lengths of lines that it is for. Ranges
+#: overlap so far that two lines of 90 % similarity have one in common.
+WIDTHS = ((5, LEAST, 27), (8, 24, 67), (12, 60, 1 << 40))
+#: Orders by which a line's smallest sequences are taken.
+ORDERS = mix(np.arange(1, 21, dtype=np.uint64)) | np.uint64(1)
+#: The last bits of a mark say where in the line its sequence begins.
+PLACE = 16
+#: Characters that are marked at a time.
+STRETCH = 1 << 16
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -36,52 +42,53 @@ def compared(text: str | None) -> list[str]:
     return [" ".join(line.split()) for line in DIGIT.sub("0", (text or "").lower()).split("\n")]
 
 
-#: Odd multipliers that give a word's code new bits for every two blocks.
-SEEDS = mix(np.arange(1, BLOCKS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
-#: Words that are counted together; a count must fit into one byte.
-STRETCH = 255
-
-
-def fingerprints(words: np.ndarray, sizes: list[int]) -> np.ndarray:
-    """SimHashes of lines as rows of 32-bit blocks: each bit is that of the
-    majority of a line's words. ``words`` has the lines' word codes end to end.
-
-    Every bit becomes a byte, and eight bytes are added up at a time, for so
-    many words at most as a byte can count."""
-    bits = np.unpackbits((words[:, None] * SEEDS ^ (words[:, None] >> np.uint64(32))).view(np.uint8), axis=1).view(np.uint64)
-    ends = np.cumsum(sizes)
-    starts = [k for end, n in zip(ends.tolist(), sizes) for k in range(end - n, end, STRETCH)]
-    counts = np.add.reduceat(bits, starts).view(np.uint8)
-    if len(starts) > len(sizes):
-        counts = np.add.reduceat(counts, np.searchsorted(starts, ends - sizes), dtype=np.int64)
-    return np.packbits(2 * counts.astype(np.int64) > np.array(sizes)[:, None], axis=1).view(np.int32)
+def marks(lines: list[str]) -> np.ndarray:
+    """One row for each line: its marks for every width and order, or zeros
+    where the width isn't for lines of this length."""
+    sizes = np.array([len(line) for line in lines], np.int64)
+    out = np.zeros((len(lines), len(WIDTHS), len(ORDERS)), np.uint64)
+    for k, (width, least, end) in enumerate(WIDTHS):
+        rows = np.flatnonzero((sizes >= least) & (sizes < end))
+        for part in np.split(rows, np.flatnonzero(np.diff(np.cumsum(sizes[rows]) // STRETCH)) + 1):
+            if len(part):
+                out[part, k] = _smallest("".join(lines[i] for i in part), sizes[part], width)
+    return out.reshape(len(lines), len(WIDTHS) * len(ORDERS))
+
+
+def _smallest(text: str, sizes: np.ndarray, width: int) -> np.ndarray:
+    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    count = len(letters) - width + 1
+    codes = np.zeros(count, np.uint64)
+    for k in range(width):
+        codes = codes * STEP + letters[k : count + k]
+    codes = mix(codes)
+    starts = np.cumsum(sizes) - sizes
+    places = ((np.arange(len(letters)) - np.repeat(starts, sizes)) * np.repeat((1 << PLACE) / sizes, sizes)).astype(np.uint64)[:count]
+    # Every other range has the sequences that reach into the next line.
+    ranges = np.stack([starts, starts + sizes - width + 1], axis=1).ravel()[:-1]
+    high = np.uint64((1 << 64) - (1 << PLACE))
+    return np.stack([np.minimum.reduceat(codes * order & high | places, ranges)[::2] for order in ORDERS], axis=1)
 
 
 def line_codes(documents: DataFrame) -> DataFrame:
-    """(id, line, code, length, blocks) of every line that is long enough."""
+    """(id, line, code, length, marks) of every line that is long enough."""
 
-    @F.arrow_udf("array<struct<line: int, code: bigint, length: int, blocks: array<int>>>")
+    @F.arrow_udf("array<struct<line: int, code: bigint, length: int, marks: array<bigint>>>")
     def codes(texts: pa.Array) -> pa.Array:
-        ends, places, found, lengths, block_ends, blocks = [0], [], [], [], [0], [np.empty(0, np.int32)]
+        ends, places, lines = [0], [], []
         for text in texts:
-            long = []
             for place, line in enumerate(compared(text.as_py())):
                 if len(line) >= LEAST:
                     places.append(place)
-                    lengths.append(len(line))
-                    found.append(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")))
-                    fuzzy = line.count(" ") + 1 >= FUZZY_WORDS
-                    block_ends.append(block_ends[-1] + BLOCKS * fuzzy)
-                    if fuzzy:
-                        long.append(line)
-            if long:
-                sizes = [line.count(" ") + 1 for line in long]
-                blocks.append(fingerprints(word_codes(" ".join(long)), sizes).ravel())
+                    lines.append(line)
             ends.append(len(places))
-        lists = pa.ListArray.from_arrays(pa.array(block_ends, pa.int32()), pa.array(np.concatenate(blocks)))
+        marked = marks(lines)
+        held = marked != 0
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *held.sum(1)]), pa.int32()), pa.array(marked[held].view(np.int64)))
+        found = np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines], np.uint64)
         rows = pa.StructArray.from_arrays(
-            [pa.array(places, pa.int32()), pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(lengths, pa.int32()), lists],
-            ["line", "code", "length", "blocks"])
+            [pa.array(places, pa.int32()), pa.array(found.view(np.int64)), pa.array(map(len, lines), pa.int32()), lists],
+            ["line", "code", "length", "marks"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return documents.select("id", F.explode(codes("text")).alias("l")).select("id", "l.*")
@@ -102,11 +109,11 @@ def similar_lines(distinct: DataFrame, documents: DataFrame, similarity: float)
     In every block that lines share, each is compared with the ones of the
     smallest and the largest code, so a block with very many lines costs no
     more than two comparisons for each."""
-    blocks = distinct.select("code", "length", F.posexplode("blocks").alias("place", "bits"))
+    blocks = distinct.select("code", "length", F.explode("marks").alias("mark")).withColumn("block", F.shiftrightunsigned("mark", PLACE))
     line = F.struct("code", "length")
-    shared = blocks.groupBy("place", "bits").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.code < high.code")
+    shared = blocks.groupBy("block").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.code < high.code")
     longest = F.greatest("length", "other.length")
-    pairs = (blocks.join(shared, ["place", "bits"]).select("code", "length", F.explode(F.array("low", "high")).alias("other"))
+    pairs = (blocks.join(shared, "block").select("code", "length", F.explode(F.array("low", "high")).alias("other"))
              .where(F.col("code") != F.col("other.code"))
              .where(F.abs(F.col("length") - F.col("other.length")) <= (1 - similarity) * longest + 1e-9)
              .select(F.least("code", "other.code").alias("a"), F.greatest("code", "other.code").alias("b")).distinct().checkpoint())
@@ -131,7 +138,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9) -> DataFr
     shared_dir(documents.sparkSession)
     lines = line_codes(documents.select("id", "text")).checkpoint()
     distinct = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times"),
-                                         F.first("length").alias("length"), F.first("blocks").alias("blocks")).checkpoint()
+                                         F.first("length").alias("length"), F.first("marks").alias("marks")).checkpoint()
     groups = connected_components(similar_lines(distinct.drop("times"), documents.select("id", "text"), similarity))
     named = distinct.select("code", "first", "times").join(groups.withColumnRenamed("id", "code"), "code", "left")
     named = named.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "code"))

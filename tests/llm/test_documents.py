@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.jaccard import similar_documents
-from marquee.llm.lines import drop_repeated_lines
+from marquee.llm.lines import PLACE, drop_repeated_lines, marks
 from marquee.llm.mixture import mix, token_estimate
 
 
@@ -94,6 +94,19 @@ def test_lines_with_wrong_letters(spark):
     assert got == {1: 0, 2: 1, 3: 0}
 
 
+@pytest.mark.parametrize("length", [11, 16, 20, 23, 24, 30, 40, 60, 63, 80, 150, 600])
+def test_lines_at_the_least_similarity_share_a_mark(length):
+    rng, found = random.Random(length), 0
+    for _ in range(200):
+        line = [rng.choice("abcdefghijklmnopqrst    ") for _ in range(length)]
+        wrong = list(line)
+        for place in rng.sample(range(length), length // 10):
+            wrong[place] = "z"
+        one, two = marks(["".join(line), "".join(wrong)]) >> PLACE
+        found += ((one == two) & (one > 0)).any()
+    assert found >= 180
+
+
 def test_distinct_lines_stay(spark):
     rng = random.Random(6)
     rows = [(i, "\n".join(sentence(rng, rng.randrange(1, 40)) for _ in range(5))) for i in range(200)]
