@@ -10,9 +10,12 @@ group stays: the first one, by document id and place.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -34,6 +37,9 @@ ORDERS = mix(np.arange(1, 21, dtype=np.uint64)) | np.uint64(1)
 PLACE = 16
 #: Characters that are marked at a time.
 STRETCH = 1 << 16
+#: Up to FEW lines with an equal mark are paired one by one. More are dealt into
+#: parts of so many lines and characters; two parts meet in a task.
+FEW, PART_LINES, PART_LETTERS = 32, 1000, 1_000_000
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -103,30 +109,112 @@ def chosen_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("code", pa.int64()), ("line", pa.string())])))
 
 
+def within(one: np.ndarray, others: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Which columns of ``others``, of the given sizes, are alike to ``one``.
+
+    All edit distances grow together, a letter of ``one`` at a time, as far from
+    the diagonal as edits are allowed; columns above their limit are left."""
+    most = np.floor((1 - similarity) * np.maximum(len(one), sizes) + 1e-9).astype(np.int32)
+    reach = int(most.max())
+    letters = np.zeros((len(one) + 2 * reach, len(sizes)), np.uint32)
+    rows = min(len(others), len(one) + reach)
+    letters[reach : reach + rows] = others[:rows]
+    steps = np.arange(2 * reach + 1, dtype=np.int32)[:, None]
+    costs = np.repeat(np.where(steps >= reach, steps - reach, 1 << 30), len(sizes), axis=1).astype(np.int32)
+    left, alike = np.arange(len(sizes)), np.zeros(len(sizes), bool)
+    for k, letter in enumerate(one):
+        best = costs + (letters[k : k + len(steps)] != letter)
+        np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
+        costs = np.minimum.accumulate(best - steps, axis=0) + steps
+        if k % 16 == 15:
+            open_ = costs.min(axis=0) <= most[left]
+            if not open_.all():
+                left, costs, letters = left[open_], costs[:, open_], letters[:, open_]
+                if not len(left):
+                    return alike
+    alike[left] = costs[sizes[left] - len(one) + reach, np.arange(len(left))] <= most[left]
+    return alike
+
+
+def link_lines(lines: list[str], levels: np.ndarray, parts: np.ndarray, block: int, level: int, similarity: float) -> np.ndarray:
+    """For each line the position of one that stands for all lines reachable from
+    it through similar ones.
+
+    Lines meet in every block and level that they share; only in the first one
+    are they compared, and only if nothing connects them yet. Lines that have
+    most in common with the others come first, as they connect the most."""
+    own = marks(lines) >> np.uint64(PLACE)
+    _, at, times = np.unique(own, return_inverse=True, return_counts=True)
+    order = np.argsort(-(times[at].reshape(own.shape) * (own > 0)).sum(axis=1), kind="stable")
+    sizes = np.array([len(line) for line in lines])
+    letters = np.zeros((sizes.max(), len(lines)), np.uint32)
+    for k, line in enumerate(lines):
+        letters[: sizes[k], k] = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32) + 1
+    root, later, whole = np.arange(len(lines)), np.ones(len(lines), bool), (parts == parts[0]).all()
+    for i in order:
+        later[i] = False
+        ask = later & (root != root[i]) & (np.minimum(levels, levels[i]) == level)
+        ask &= np.abs(sizes - sizes[i]) <= (1 - similarity) * np.maximum(sizes, sizes[i]) + 1e-9
+        ask = np.flatnonzero(ask if whole else ask & (parts != parts[i]))
+        ask = ask[own[i][((own[ask] == own[i]) & (own[i] > 0)).argmax(axis=1)] == block]
+        if len(ask):
+            found = ask[within(letters[: sizes[i], i], letters[:, ask], sizes[ask], similarity)]
+            root[np.isin(root, root[found])] = root[i]
+    return root
+
+
 def similar_lines(distinct: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between codes of different lines that are alike.
-
-    In every block that lines share, each is compared with the ones of the
-    smallest and the largest code, so a block with very many lines costs no
-    more than two comparisons for each."""
-    blocks = distinct.select("code", "length", F.explode("marks").alias("mark")).withColumn("block", F.shiftrightunsigned("mark", PLACE))
-    line = F.struct("code", "length")
-    shared = blocks.groupBy("block").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.code < high.code")
-    longest = F.greatest("length", "other.length")
-    pairs = (blocks.join(shared, "block").select("code", "length", F.explode(F.array("low", "high")).alias("other"))
-             .where(F.col("code") != F.col("other.code"))
-             .where(F.abs(F.col("length") - F.col("other.length")) <= (1 - similarity) * longest + 1e-9)
-             .select(F.least("code", "other.code").alias("a"), F.greatest("code", "other.code").alias("b")).distinct().checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(distinct.select("code", "first"), "code")
+    """Links (a, b) between codes of different lines, which connect all that are
+    alike and share a mark."""
+    marked = distinct.select("code", "length", F.explode("marks").alias("mark")).withColumn("block", F.shiftrightunsigned("mark", PLACE))
+    sizes = marked.groupBy("block").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("lines")
+            held = lists.value_lengths().to_numpy()
+            block = np.repeat(np.arange(len(held)), held)
+            code, length, place = (lists.flatten().field(k).to_numpy() for k in range(3))
+            for step in range(1, held.max(initial=1)):
+                a, b = slice(None, -step), slice(step, None)
+                # Edits shift a sequence by no more than their share of the line.
+                near = (block[a] == block[b]) & (np.abs(place[a] - place[b]) <= (1 - similarity) * (1 << PLACE) + 2)
+                near &= np.abs(length[a] - length[b]) <= (1 - similarity) * np.maximum(length[a], length[b]) + 1e-9
+                one, two = code[a][near], code[b][near]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
+
+    place = F.col("mark").bitwiseAND((1 << PLACE) - 1).cast("int").alias("place")
+    few = marked.join(sizes.where(F.col("size") <= FEW), "block").groupBy("block").agg(F.collect_list(F.struct("code", "length", place)).alias("lines"))
+    pairs = few.select("lines").mapInArrow(pair, "a bigint, b bigint").distinct().checkpoint()
+
+    # Similar lines are of the same level of length or of neighbouring ones.
+    level = F.floor(F.log("length") / -math.log(similarity - 0.001)).cast("int")
+    many = marked.join(sizes.where(F.col("size") > FEW), "block").select("block", "code", "length", level.alias("own")).withColumn(
+        "level", F.explode(F.array("own", F.col("own") - 1))).checkpoint()
+    parts = many.groupBy("block", "level").agg(F.count("*").alias("size"), F.greatest(
+        F.ceil(F.count("*") / PART_LINES), F.ceil(F.sum("length") / PART_LETTERS)).alias("parts")).where("size > 1")
+    part = F.pmod(F.xxhash64("code", F.lit("part")), F.col("parts"))
+    met = many.join(parts, ["block", "level"]).withColumn("part", part).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).select(
+        "block", "level", "code", "own", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).union(many.select("code")).distinct().join(distinct.select("code", "first"), "code")
     by_document = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("first.line", "code")).alias("lines"))
     texts = documents.join(by_document, "id").select(F.explode(
-        F.arrow_udf(chosen_lines, "array<struct<code: bigint, line: string>>")("text", "lines")).alias("l")).select("l.*")
+        F.arrow_udf(chosen_lines, "array<struct<code: bigint, line: string>>")("text", "lines")).alias("l")).select("l.*").checkpoint()
+
+    def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        codes = group["code"].to_numpy()
+        root = link_lines(group["line"].tolist(), group["own"].to_numpy(), group["part"].to_numpy(), key[0], key[1], similarity)
+        return pd.DataFrame({"a": codes, "b": codes[root]})[root != np.arange(len(codes))]
+
+    linked = met.join(texts, "code").groupBy("block", "level", "low", "high").applyInPandas(link, "a bigint, b bigint")
     both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
     longer = F.greatest(F.char_length("one"), F.char_length("two"))
     most = F.floor((1 - similarity) * longer + 1e-9).cast("int")
     # The distance function gives up, with -1, once the limit is passed.
     distance = F.call_function("levenshtein", F.col("one"), F.col("two"), most)
-    return both.where(distance >= 0).select("a", "b")
+    return both.where(distance >= 0).select("a", "b").union(linked)
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9) -> DataFrame:

@@ -4,11 +4,12 @@ against brute force. All texts are made up for the tests."""
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.jaccard import similar_documents
-from marquee.llm.lines import PLACE, drop_repeated_lines, marks
+from marquee.llm.lines import PLACE, drop_repeated_lines, marks, within
 from marquee.llm.mixture import mix, token_estimate
 
 
@@ -107,6 +108,45 @@ def test_lines_at_the_least_similarity_share_a_mark(length):
     assert found >= 180
 
 
+@pytest.mark.parametrize("part", [1000, 30])
+def test_variants_that_only_the_original_links(spark, monkeypatch, part):
+    monkeypatch.setattr("marquee.llm.lines.PART_LINES", part)
+    rng = random.Random(8)
+    words = sentence(rng, 12).split()
+    variants = [" ".join([*words[:k], sentence(rng, 1), *words[k + 1 :]]) for k in range(12) for _ in range(8)]
+    rows = list(enumerate([*variants[:50], " ".join(words), *variants[50:], sentence(rng, 12)]))
+    got = drop_repeated_lines(spark.createDataFrame(rows, "id long, text string")).where("removed = 0").collect()
+    assert {r.id for r in got} == {0, len(rows) - 1}
+
+
+def test_distances_within_the_limit():
+    rng = random.Random(9)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    one = [rng.randrange(1, 5) for _ in range(50)]
+    others = []
+    for _ in range(200):
+        other = list(one)
+        for _ in range(rng.randrange(9)):
+            k = rng.randrange(len(other))
+            other[k : k + rng.randrange(2)] = [rng.randrange(1, 5)] * rng.randrange(2)
+        others.append(other)
+    others = [x for x in others if abs(len(x) - 50) <= 5]
+    letters = np.zeros((60, len(others)), np.uint32)
+    for k, x in enumerate(others):
+        letters[: len(x), k] = x
+    got = within(np.array(one), letters, np.array([len(x) for x in others]), 0.9)
+    assert got.tolist() == [distance(one, x) <= max(50, len(x)) // 10 for x in others]
+    assert 0 < got.sum() < len(got)
+
+
 def test_distinct_lines_stay(spark):
     rng = random.Random(6)
     rows = [(i, "\n".join(sentence(rng, rng.randrange(1, 40)) for _ in range(5))) for i in range(200)]
