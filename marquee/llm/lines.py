@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -76,10 +77,14 @@ def _smallest(text: str, sizes: np.ndarray, width: int) -> np.ndarray:
     return np.stack([np.minimum.reduceat(codes * order & high | places, ranges)[::2] for order in ORDERS], axis=1)
 
 
+def codes_of(lines: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines], np.uint64).view(np.int64)
+
+
 def line_codes(documents: DataFrame) -> DataFrame:
-    """(id, line, code, length, marks) of every line that is long enough."""
+    """(id, line, code) of every line that is long enough."""
 
-    @F.arrow_udf("array<struct<line: int, code: bigint, length: int, marks: array<bigint>>>")
+    @F.arrow_udf("array<struct<line: int, code: bigint>>")
     def codes(texts: pa.Array) -> pa.Array:
         ends, places, lines = [0], [], []
         for text in texts:
@@ -88,18 +93,57 @@ def line_codes(documents: DataFrame) -> DataFrame:
                     places.append(place)
                     lines.append(line)
             ends.append(len(places))
-        marked = marks(lines)
-        held = marked != 0
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *held.sum(1)]), pa.int32()), pa.array(marked[held].view(np.int64)))
-        found = np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines], np.uint64)
-        rows = pa.StructArray.from_arrays(
-            [pa.array(places, pa.int32()), pa.array(found.view(np.int64)), pa.array(map(len, lines), pa.int32()), lists],
-            ["line", "code", "length", "marks"])
+        rows = pa.StructArray.from_arrays([pa.array(places, pa.int32()), pa.array(codes_of(lines))], ["line", "code"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return documents.select("id", F.explode(codes("text")).alias("l")).select("id", "l.*")
 
 
+def line_marks(documents: DataFrame) -> DataFrame:
+    """(mark, code, length) for every mark of every line. Equal lines can come
+    several times."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = list({line for text in batch.column("text") for line in compared(text.as_py()) if len(line) >= LEAST})
+            marked = marks(lines)
+            rows = np.nonzero(marked)
+            sizes = np.array([len(line) for line in lines], np.int64)
+            columns = marked[rows].view(np.int64), codes_of(lines)[rows[0]], sizes[rows[0]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "code", "length"])
+
+    return documents.select("text").mapInArrow(mark, "mark bigint, code bigint, length bigint")
+
+
+def meetings(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """From (mark, code, length) rows in order, (null, a, b) for lines of small
+    blocks that may be alike, and (block, code, length) for lines of large ones."""
+    rest, large = np.empty((3, 0), np.int64), -1
+    for batch in chain(batches, [None]):
+        rows = rest if batch is None else np.concatenate([rest, [c.to_numpy() for c in batch.columns]], axis=1)
+        rows = rows[:, (np.diff(rows[:2], prepend=-1) != 0).any(axis=0)]
+        block = (rows[0].view(np.uint64) >> np.uint64(PLACE)).view(np.int64)
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        sizes = np.diff(starts, append=len(block))
+        many = np.repeat((sizes > FEW) | (block[starts] == large), sizes)
+        if batch is not None and len(block):
+            # The last block may go on in the next batch.
+            large, end = (block[-1], len(block)) if many[-1] else (-1, starts[-1])
+            rest, rows, block, many = rows[:, end:], rows[:, :end], block[:end], many[:end]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (block[many], *rows[1:, many])], ["block", "a", "b"])
+        block, (mark, code, length) = block[~many], rows[:, ~many]
+        place = mark & ((1 << PLACE) - 1)
+        for step in range(1, min(FEW, len(block))):
+            a, b = slice(None, -step), slice(step, None)
+            # Edits shift a sequence by no more than their share of the line.
+            near = (block[a] == block[b]) & (np.abs(place[a] - place[b]) <= (1 - similarity) * (1 << PLACE) + 2)
+            near &= np.abs(length[a] - length[b]) <= (1 - similarity) * np.maximum(length[a], length[b]) + 1e-9
+            if near.any():
+                one, two = code[a][near], code[b][near]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(one), pa.int64()), pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["block", "a", "b"])
+
+
 def chosen_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
     """Of each text the lines that (line, code) rows ask for, as they are compared."""
     out = []
@@ -166,31 +210,14 @@ def link_lines(lines: list[str], levels: np.ndarray, parts: np.ndarray, block: i
 def similar_lines(distinct: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between codes of different lines, which connect all that are
     alike and share a mark."""
-    marked = distinct.select("code", "length", F.explode("marks").alias("mark")).withColumn("block", F.shiftrightunsigned("mark", PLACE))
-    sizes = marked.groupBy("block").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("lines")
-            held = lists.value_lengths().to_numpy()
-            block = np.repeat(np.arange(len(held)), held)
-            code, length, place = (lists.flatten().field(k).to_numpy() for k in range(3))
-            for step in range(1, held.max(initial=1)):
-                a, b = slice(None, -step), slice(step, None)
-                # Edits shift a sequence by no more than their share of the line.
-                near = (block[a] == block[b]) & (np.abs(place[a] - place[b]) <= (1 - similarity) * (1 << PLACE) + 2)
-                near &= np.abs(length[a] - length[b]) <= (1 - similarity) * np.maximum(length[a], length[b]) + 1e-9
-                one, two = code[a][near], code[b][near]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
-
-    place = F.col("mark").bitwiseAND((1 << PLACE) - 1).cast("int").alias("place")
-    few = marked.join(sizes.where(F.col("size") <= FEW), "block").groupBy("block").agg(F.collect_list(F.struct("code", "length", place)).alias("lines"))
-    pairs = few.select("lines").mapInArrow(pair, "a bigint, b bigint").distinct().checkpoint()
+    met = line_marks(documents).repartition(F.shiftright("mark", PLACE)).sortWithinPartitions("mark", "code").mapInArrow(
+        lambda batches: meetings(batches, similarity), "block bigint, a bigint, b bigint").checkpoint()
+    pairs = met.where("block is null").select("a", "b").distinct().checkpoint()
 
     # Similar lines are of the same level of length or of neighbouring ones.
     level = F.floor(F.log("length") / -math.log(similarity - 0.001)).cast("int")
-    many = marked.join(sizes.where(F.col("size") > FEW), "block").select("block", "code", "length", level.alias("own")).withColumn(
-        "level", F.explode(F.array("own", F.col("own") - 1))).checkpoint()
+    many = met.where("block is not null").select("block", F.col("a").alias("code"), F.col("b").alias("length")).withColumn(
+        "own", level).withColumn("level", F.explode(F.array("own", F.col("own") - 1)))
     parts = many.groupBy("block", "level").agg(F.count("*").alias("size"), F.greatest(
         F.ceil(F.count("*") / PART_LINES), F.ceil(F.sum("length") / PART_LETTERS)).alias("parts")).where("size > 1")
     part = F.pmod(F.xxhash64("code", F.lit("part")), F.col("parts"))
@@ -225,8 +252,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9) -> DataFr
     one's length in characters. A missing text stays missing. Ids must be unique."""
     shared_dir(documents.sparkSession)
     lines = line_codes(documents.select("id", "text")).checkpoint()
-    distinct = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times"),
-                                         F.first("length").alias("length"), F.first("marks").alias("marks")).checkpoint()
+    distinct = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times")).checkpoint()
     groups = connected_components(similar_lines(distinct.drop("times"), documents.select("id", "text"), similarity))
     named = distinct.select("code", "first", "times").join(groups.withColumnRenamed("id", "code"), "code", "left")
     named = named.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "code"))
