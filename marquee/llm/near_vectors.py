@@ -30,16 +30,25 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def audited_beam(index: GraphIndex, queries: np.ndarray, within: float) -> int | None:
+def audited_beam(index: GraphIndex, queries: np.ndarray, own: np.ndarray, within: float) -> int | None:
     """The first beam of 16, 32, ... that finds enough; None if none does that
-    is narrower than the shard, so that the shard must be compared whole."""
-    sample = queries[np.random.default_rng(7).permutation(len(queries))[:AUDITED]]
-    near = sample @ index.data.T
-    truth = [{*np.flatnonzero(row >= within), int(row.argmax())} for row in near]
+    is narrower than the shard, so that the shard must be compared whole.
+
+    ``own`` has each query's own place in the shard, or -1. Recall is a mean over
+    queries, so that one large group doesn't hide what small ones miss. That a
+    query finds itself counts only if there is nothing else to find."""
+    picked = np.random.default_rng(7).permutation(len(queries))[:AUDITED]
+    truth, alone = [], []
+    for query, place in zip(queries[picked], own[picked].tolist()):
+        row = index.data @ query
+        nearest = {int(row.argmax())}
+        others = {*np.flatnonzero(row >= within).tolist()} - {place} or nearest - {place}
+        (truth if others else alone).append((query, others or nearest))
+    truth = truth or alone
     beam = 16
     while beam < len(index.data):
-        hits = sum(len(t.intersection(index.search(q, beam, within).tolist())) for q, t in zip(sample, truth))
-        if hits >= RECALL * sum(map(len, truth)):
+        found = sum(len(t.intersection(index.search(q, beam, within).tolist())) / len(t) for q, t in truth)
+        if found >= RECALL * len(truth):
             return beam
         beam *= 2
     return None
@@ -49,7 +58,9 @@ def link_tile(index: GraphIndex, ids: np.ndarray, query_ids: np.ndarray, queries
               copies: dict[int, int], least: float) -> pd.DataFrame:
     """Per vector of the tile: how many others its query found, and an id that
     it is linked to, directly or through others of the tile."""
-    beam, root = audited_beam(index, queries, least - SLACK), {}
+    places = {x: k for k, x in enumerate(ids.tolist())}
+    own = np.array([places.get(x, -1) for x in query_ids.tolist()])
+    beam, root = audited_beam(index, queries, own, least - SLACK), {}
 
     def top(x: int) -> int:
         while root.setdefault(x, x) != x:

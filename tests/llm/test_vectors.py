@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from marquee.llm.components import connected_components
-from marquee.llm.near_vectors import near_duplicates
+from marquee.llm.near_vectors import audited_beam, near_duplicates
 from marquee.llm.search import top_k
 
 ODD = [None, [], [None, 1.0], [float("nan"), 1.0], [float("inf"), 0.0], [0.0, 0.0]]
@@ -64,6 +64,20 @@ def test_near_duplicates_equal_brute_force(spark, shard):
     assert np.mean([got[i][1] == component[i] for i in range(len(used))]) > 0.99
 
 
+def test_a_large_group_does_not_hide_missed_pairs():
+    class Narrow:
+        """Finds large groups with any beam, pairs only from a beam of 64 on."""
+
+        data = np.eye(11)[[0] * 100 + [k // 2 + 1 for k in range(20)]]
+
+        def search(self, query, beam, within):
+            near = np.flatnonzero(self.data @ query >= within)
+            return near if beam >= 64 else near[: max(1, len(near) - 1)] if len(near) == 2 else near
+
+    index = Narrow()
+    assert audited_beam(index, index.data, np.arange(120), 0.98) == 64
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "id long, label int, vector array<double>")).collect() == []
 
