@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, inputs, jaccard, language, lines, mixture, near_vectors, quality, search, toxicity
+from marquee.llm import bpe, inputs, jaccard, language, lines, manifest, mixture, near_vectors, quality, search, toxicity
 
 #: Documents that score at least this are toxic.
 TOXIC_FROM = 0.3
@@ -122,3 +122,15 @@ def deduplicate_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the lines that occur before it in the corpus."""
     return lines.drop_repeated_lines(_texts(spark, base)).select(
         F.col("id").alias("doc_id"), "text", F.col("lines").alias("n_lines"), F.col("removed").alias("n_removed"))
+
+
+def verify_documents(documents: DataFrame, found_text: str = "found_text") -> DataFrame:
+    """Checks documents against a manifest of them, with one part per language.
+
+    The column ``found_text`` has each text as it is now. ``verified`` tells
+    whether it is still the one that the manifest, made from ``text``, records."""
+    row = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    rows = documents.select(F.col("lang").alias("part"), F.col("doc_id").alias("id"), row("text").alias("leaf"),
+                            row(found_text).alias("found"))
+    return manifest.prove(rows).select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                                       (F.col("folded_root") == F.col("root")).alias("verified"))
