@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, inputs, jaccard, language, lines, manifest, mixture, near_vectors, quality, search, toxicity
+from marquee.llm import bpe, inputs, jaccard, language, lines, manifest, mixture, near_vectors, quality, search, token_counts, toxicity
 
 #: Documents that score at least this are toxic.
 TOXIC_FROM = 0.3
+#: Tokens of a training context.
+CONTEXT = 1024
 
 
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -134,3 +136,9 @@ def verify_documents(documents: DataFrame, found_text: str = "found_text") -> Da
                             row(found_text).alias("found"))
     return manifest.prove(rows).select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
                                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def count_document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context."""
+    return token_counts.count_tokens(_texts(spark, base)).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
