@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -111,59 +112,57 @@ class MerkleLog:
         self.tiers: list[DataFrame] = []
         spark = leaves.sparkSession
         most = leaves.agg(F.max("slot")).first()[0]
+        top = F.element_at("log", -1)
         while most is not None:
             path = f"{folder}/tier={len(self.tiers)}"
             _spans(leaves).write.parquet(path)
             self.tiers.append(spark.read.parquet(path))
-            top = F.element_at("log", -1).alias("leaf")
-            leaves = self.tiers[-1].where("not whole").select("tree", F.col("span").alias("slot"), top)
-            most = most // SPAN if most >= SPAN else None
-        whole = [t.where("whole").select("tree", F.element_at("log", -1).alias("root")) for t in self.tiers]
-        self.roots = whole[0] if whole else spark.createDataFrame([], "tree bigint, root string")
-        for more in whole[1:]:
-            self.roots = self.roots.unionByName(more)
+            leaves = self.tiers[-1].where("not whole").select("tree", F.col("span").alias("slot"), top.alias("leaf"))
+            most = most // SPAN if most >= SPAN - 1 else None
+        whole = [t.where("whole").select("tree", top.alias("root")) for t in self.tiers]
+        self.roots = reduce(DataFrame.unionByName, whole) if whole else spark.createDataFrame([], "tree string, root string")
 
     def spans_with_paths(self, above: DataFrame) -> DataFrame:
-        """The lowest tier with ``above``, the siblings over each span. The given
-        (tree, path) rows continue the paths beyond the trees' own roots."""
+        """The lowest tier with ``above``, the siblings over each span, and ``root``,
+        its tree's. The given (tree, root, above) rows continue the paths beyond the
+        trees' own roots."""
         upper = None
         for tier in reversed(self.tiers):
-            found = tier.where("whole").join(above.withColumnRenamed("path", "above"), "tree", "left")
+            spans = tier.where("whole").join(above, "tree")
             if upper is not None:
-                found = found.unionByName(tier.where("not whole").join(upper, ["tree", "span"]), allowMissingColumns=True)
-            upper = paths(found).select("tree", F.col("slot").alias("span"), F.col("path").alias("above"))
-            spans = found
+                spans = spans.unionByName(tier.where("not whole").join(upper, ["tree", "span"]))
+            upper = paths(spans).withColumnsRenamed({"slot": "span", "path": "above"})
         return spans
 
 
 def _spans(leaves: DataFrame) -> DataFrame:
-    counts = leaves.groupBy("tree").agg(F.count("*").alias("total"))
-    placed = leaves.join(counts, "tree").withColumn("span", F.floor(F.col("slot") / SPAN))
+    """One row for each span. A tree that doesn't fill its first one is ``whole``; a
+    full first span goes on to the next tier, though it may turn out to be alone."""
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("slot")
-        whole = int(group["total"].iloc[0]) <= SPAN
+        whole = len(group) < SPAN and group["span"].iloc[0] == 0
         height = levels_over(len(group)) if whole else HEIGHT
         return pd.DataFrame({"tree": group["tree"].iloc[:1], "span": group["span"].iloc[:1], "whole": whole, "leaves": len(group),
                              "height": height, "log": [in_completion_order(group["leaf"].tolist(), height)]})
 
-    return placed.groupBy("tree", "span").applyInPandas(
-        build, "tree bigint, span bigint, whole boolean, leaves int, height int, log array<string>")
+    return leaves.withColumn("span", F.floor(F.col("slot") / SPAN)).groupBy("tree", "span").applyInPandas(
+        build, "tree string, span bigint, whole boolean, leaves int, height int, log array<string>")
 
 
 def paths(spans: DataFrame) -> DataFrame:
-    """(tree, slot, path) of every leaf of spans with their paths ``above``."""
+    """(tree, slot, root, path) of every leaf of spans with their paths ``above``."""
 
     def each(group: pd.DataFrame) -> pd.DataFrame:
         span = group.iloc[0]
         found = [_rows(p, span["above"]) for p in sibling_paths(list(span["log"]), int(span["leaves"]), int(span["height"]))]
-        return pd.DataFrame({"tree": span["tree"], "slot": span["span"] * SPAN + range(len(found)), "path": found})
+        return pd.DataFrame({"tree": span["tree"], "slot": span["span"] * SPAN + range(len(found)), "root": span["root"], "path": found})
 
-    return spans.groupBy("tree", "span").applyInPandas(each, f"tree bigint, slot bigint, path {PATH}")
+    return spans.groupBy("tree", "span").applyInPandas(each, f"tree string, slot bigint, root string, path {PATH}")
 
 
-def _rows(path: list[tuple[str, str]], above: Iterable[dict] | None) -> list[dict]:
-    return [{"before": b, "after": a} for b, a in path] + [dict(x) for x in (above if above is not None else ())]
+def _rows(path: list[tuple[str, str]], above: Iterable[dict]) -> list[dict]:
+    return [{"before": b, "after": a} for b, a in path] + [dict(x) for x in above]
 
 
 def prove(rows: DataFrame) -> DataFrame:
@@ -180,22 +179,19 @@ def prove(rows: DataFrame) -> DataFrame:
     no rows. The log stays in the session's shared folder."""
     folder = scratch_path(rows.sparkSession, "manifest")
     one = F.lit(1).alias("one")
-    ranked = running_sum_before(rows.select("part", F.struct("id", "leaf", "found").alias("row"), one), ["part"], "row", "one", "slot")
-    parts = running_sum_before(ranked.select("part").distinct().select("part", one), [], "part", "one", "tree").select(
-        F.col("part").alias("named"), F.col("tree").cast("bigint").alias("tree"))
-    placed = ranked.join(parts, F.col("part").eqNullSafe(F.col("named"))).select(
-        "tree", F.col("slot").cast("bigint").alias("slot"), "row.*").checkpoint()
-
+    tree = F.coalesce(F.concat(F.lit("="), "part"), F.lit("")).alias("tree")  # a missing part sorts first
+    placed = running_sum_before(rows.select(tree, F.struct("id", "leaf", "found").alias("row"), one), ["tree"], "row", "one", "slot")
+    placed = placed.select("tree", F.col("slot").cast("bigint").alias("slot"), "row.*").checkpoint()
     log = MerkleLog(placed.select("tree", "slot", "leaf"), f"{folder}/rows")
-    subroots = log.roots
-    top = MerkleLog(subroots.select(F.lit(0).cast("bigint").alias("tree"), F.col("tree").alias("slot"), F.col("root").alias("leaf")),
-                    f"{folder}/parts")
-    if not top.tiers:
+    if not log.tiers:
         return placed.select("id", "leaf", *[F.lit(None).cast("string").alias(c) for c in ("subroot", "root", "proof_sha256", "folded_root")])
-    no_path = top.roots.select("tree", F.array().cast(PATH).alias("path"))
-    over_parts = paths(top.spans_with_paths(no_path)).select(F.col("slot").alias("tree"), "path")
-    spans = log.spans_with_paths(over_parts).join(subroots.withColumnRenamed("root", "subroot"), "tree")
+
+    parts = running_sum_before(log.roots.select("tree", F.col("root").alias("leaf"), one), [], "tree", "one", "slot").select(
+        F.col("tree").alias("part"), F.lit("").alias("tree"), F.col("slot").cast("bigint").alias("slot"), "leaf").checkpoint()
+    top = MerkleLog(parts.drop("part"), f"{folder}/parts")
     root = top.roots.first()["root"]
+    over_parts = paths(top.spans_with_paths(top.roots.select("*", F.array().cast(PATH).alias("above")))).select("slot", F.col("path").alias("above"))
+    spans = log.spans_with_paths(parts.join(over_parts, "slot").select(F.col("part").alias("tree"), F.col("leaf").alias("root"), "above"))
 
     def check(members: pd.DataFrame, span: pd.DataFrame) -> pd.DataFrame:
         span = span.iloc[0]
@@ -203,7 +199,7 @@ def prove(rows: DataFrame) -> DataFrame:
         above = [(x["before"], x["after"]) for x in span["above"]]
         found = [p + above for p in sibling_paths(list(span["log"]), int(span["leaves"]), int(span["height"]))]
         return pd.DataFrame({
-            "id": members["id"], "leaf": members["leaf"], "subroot": span["subroot"], "root": root,
+            "id": members["id"], "leaf": members["leaf"], "subroot": span["root"], "root": root,
             "proof_sha256": [digest(x for pair in p for x in pair) for p in found],
             "folded_root": [folded(leaf, p) for leaf, p in zip(members["found"], found)]})
 

@@ -51,7 +51,7 @@ def join_runs(siblings, leaf, count):
 def test_proofs_equal_a_plain_tree(spark, monkeypatch):
     monkeypatch.setattr(manifest, "HEIGHT", 1)  # small builders, so that there are several tiers
     monkeypatch.setattr(manifest, "SPAN", 8)
-    rows = [(part, i * 3, H([str(part), str(i)])) for part, n in ((None, 1), ("a", 9), ("b", 200), ("é", 64), ("z", 8)) for i in range(n)]
+    rows = [(part, i * 3, H([str(part), str(i)])) for part, n in ((None, 1), ("a", 9), ("b", 200), ("é", 64), ("z", 8), ("zz", 64), ("zzz", 65)) for i in range(n)]
     rows += [("a", 6, H("once more")), ("a", 6, H("once more")), ("b", None, H("no id"))]
     changed = {r[2] for r in rows[::7]}
     table = spark.createDataFrame([(p, i, x, H(x) if x in changed else x) for p, i, x in rows],
