@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, inputs, jaccard, language, lines, manifest, mixture, near_vectors, quality, search, token_counts, toxicity
+from marquee.llm import (bpe, hard_negatives, inputs, jaccard, language, lines, manifest, mixture, near_vectors, quality, search,
+                         token_counts, toxicity)
 
 #: Documents that score at least this are toxic.
 TOXIC_FROM = 0.3
@@ -75,12 +76,23 @@ def _scored(texts: DataFrame, held_out: Column, score: Column, from_score: float
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five vectors with the highest inner products for every vector whose
     id is divisible by 50, on components in steps of 1/256."""
-    rows = inputs.read(spark, base, "embeddings").select(
-        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: _steps(x.cast("double"))).alias("vector"))
+    rows = inputs.read(spark, base, "embeddings").select(F.col("vec_id").alias("id"), _in_steps("embedding").alias("vector"))
     found = search.top_k(rows.where("id % 50 = 0"), rows, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def mine_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50: for each of its
+    five nearest vectors of the same label, three of other labels that score 50 to 95
+    per cent as high, on components in steps of 1/256."""
+    rows = embeddings.select(F.col("vec_id").alias("id"), "label", _in_steps("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, rows.where("id % 50 = 0"))
+
+
+def _in_steps(vector: str) -> Column:
+    return F.transform(vector, lambda x: _steps(x.cast("double")))
+
+
 def _steps(x: Column) -> Column:
     """floor(256 * x) as a double; what isn't finite stays so."""
     scaled = x * 256
