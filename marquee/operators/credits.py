@@ -107,6 +107,48 @@ def credit_target_scores(edges: DataFrame, labels: DataFrame) -> DataFrame:
             .groupBy("role", "movie").agg(F.avg("label_mean").alias("score")))
 
 
+
+def track_records_without_own_title(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per (role, person, movie) with a label: the person's label mean over all
+    labelled edges, and without the edges to this movie (NULL when none is left).
+
+    A title's own edges are one small group, whose sum and count are taken off
+    those of the person, so no other title is read again for it."""
+    own = (known_edges(edges).select("role", "movie", "person")
+           .join(labels.where(F.col("label").isNotNull()).select("movie", "label"), "movie")
+           .groupBy("role", "person", "movie").agg(F.first("label").alias("label"), F.count(F.lit(1)).alias("own")))
+    whole = own.groupBy("role", "person").agg(F.sum("own").alias("edges"), F.sum(F.col("own") * F.col("label")).alias("positive"))
+    return own.join(whole, ["role", "person"]).select(
+        "role", "person", "movie", "label", (F.col("positive") / F.col("edges")).alias("label_mean"),
+        F.try_divide(F.col("positive") - F.col("own") * F.col("label"), F.col("edges") - F.col("own")).alias("label_mean_without"))
+
+
+def out_of_fold_scores(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per movie, ``director_score`` and ``writer_score`` that are safe to learn from.
+
+    ``labels`` has one row per movie with ``label`` and a small number of ``fold``
+    values. A person's record for a movie is the label mean over their edges to
+    labelled movies of other folds; a movie without a label or a fold gets the
+    record over all. Scores are plain means of these records over the movie's edges,
+    and NULL where nobody has one.
+
+    Each person has one row with a sum and a count per fold, so edges are joined to
+    people once."""
+    known = known_edges(edges).select("role", "movie", "person").join(
+        labels.where(F.col("label").isNotNull()).select("movie", "label", "fold"), "movie", "left")
+    per_fold = known.where(F.col("label").isNotNull()).groupBy("role", "person", "fold").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("positive"))
+    people = per_fold.groupBy("role", "person").agg(
+        F.sum("n").alias("n"), F.sum("positive").alias("positive"),
+        F.map_from_entries(F.collect_list(F.when(F.col("fold").isNotNull(), F.struct("fold", F.struct("n", "positive"))))).alias("folds"))
+    own = F.try_element_at("folds", F.col("fold"))
+    left = lambda name: F.col(name) - F.coalesce(own[name], F.lit(0))
+    scored = known.join(people, ["role", "person"], "left").select(
+        "role", "movie", F.try_divide(left("positive"), left("n")).alias("record"))
+    return scored.groupBy("movie").agg(*[
+        F.avg(F.when(F.col("role") == role, F.col("record"))).alias(f"{role}_score") for role in ("director", "writer")])
+
+
 def jitter_extremes(score: Column, seed: int, *keys: Column | str,
                     low: float = 0.3, high: float = 0.7) -> Column:
     """Scores of exactly 0 or 1 become a repeatable draw in [low, high)

@@ -196,3 +196,30 @@ def rank_auc(df: DataFrame, label: str, score: str, group: str | None = None) ->
         *g, F.col("n").cast("long").alias("n"), F.col("positives").cast("long").alias("positives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("pairs") / (F.col("positives") * F.col("negatives"))).alias("auc"))
+
+
+def distribution_distance(reference: DataFrame, others: DataFrame, group: str) -> DataFrame:
+    """How far the values of each group lie from a reference, per feature.
+
+    ``reference`` has (feature, value) rows and ``others`` (group, feature, value)
+    rows. ``distance`` is the largest difference between the shares of values up to
+    any point: 0 for equal distributions, at most 1, NULL when either side has no
+    values. Missing values are ignored.
+
+    Values are counted first; the shares come from one running sum over distinct
+    values, in whole numbers, so equal distributions give exactly 0."""
+    groups = others.select(group, "feature").distinct()
+    empty = F.lit(0).cast("long")
+    held = reference.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("a"))
+    both = groups.join(held, "feature").withColumn("b", empty).unionByName(
+        others.where(F.col("value").isNotNull()).groupBy(group, "feature", "value").agg(F.count(F.lit(1)).alias("b")).withColumn("a", empty))
+    counts = both.groupBy(group, "feature", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    totals = counts.groupBy(group, "feature").agg(F.sum("a").alias("n_reference"), F.sum("b").alias("n_group"))
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    steps = counts.join(totals, [group, "feature"]).withColumn(
+        "step", (whole("a") * whole("n_group") - whole("b") * whole("n_reference")).cast("decimal(38,0)"))
+    summed = running_sum_before(steps.select(group, "feature", "value", "step"), [group, "feature"], "value", "step", "before")
+    widest = summed.groupBy(group, "feature").agg(F.max(F.abs(F.col("before") + F.col("step"))).cast("double").alias("gap"))
+    return groups.join(totals, [group, "feature"], "left").join(widest, [group, "feature"], "left").select(
+        group, "feature", F.coalesce("n_reference", empty).alias("n_reference"), F.coalesce("n_group", empty).alias("n_group"),
+        F.try_divide("gap", F.col("n_reference").cast("double") * F.col("n_group")).alias("distance"))

@@ -218,3 +218,67 @@ flags AS (
 SELECT split, count(*) AS titles, count(*) FILTER (WHERE exact) AS exact_matches,
        count(*) FILTER (WHERE near) AS matches_within_one_year
 FROM flags GROUP BY split"""
+
+
+#: Minutes by which runtimes may differ at most.
+RUNTIME_TOLERANCE = 5
+
+
+def runtime_key_tolerance(spark: SparkSession, base: str) -> DataFrame:
+    """Titles per split that link to the catalogue when runtimes may differ by 0 to 5
+    minutes.
+
+    Every distinct title key finds its smallest difference once; it offers each
+    runtime within reach to the distinct catalogue keys, which is an equi-join with at
+    most one match per offer."""
+    t = Tables(spark, base)
+    name, key = ["split", "name_key", "runtime", "year"], ["name_key", "runtime_min", "year_num"]
+    titles = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles)).groupBy(
+        "split", normalize_key("primaryTitle").alias("name_key"), F.col("runtimeMinutes").cast("long").alias("runtime"),
+        "year").agg(F.count(F.lit(1)).alias("titles"))
+    held = t.catalogue.select(*K.link_key_columns()).dropna().distinct().withColumn("hit", F.lit(1))
+    reach = F.sequence(F.lit(-RUNTIME_TOLERANCE), F.lit(RUNTIME_TOLERANCE))
+    offers = titles.withColumn("off", F.explode(reach)).withColumns({"runtime_min": F.col("runtime") + F.col("off"), "year_num": F.col("year")})
+    least = offers.join(held, key, "left").groupBy(*name).agg(
+        F.first("titles").alias("titles"), F.min(F.when(F.col("hit") == 1, F.abs("off"))).alias("least"))
+    steps = range(RUNTIME_TOLERANCE + 1)
+    counts = least.groupBy("split").agg(F.sum("titles").alias("titles"), *[
+        F.sum(F.when(F.col("least") <= k, F.col("titles")).otherwise(0)).alias(f"within_{k}") for k in steps])
+    return counts.select("split", "titles", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("tolerance"), F.col(f"within_{k}").alias("linked")) for k in steps])).alias("s")).select(
+        "split", "s.tolerance", "titles", "s.linked")
+
+
+RUNTIME_KEY_TOLERANCE_SQL = f"""
+WITH {RESOLVED_CTE}, {BOTH_CTE},
+keyed AS (SELECT split, {normalize_key_sql('primaryTitle')} AS name_key, runtimeMinutes AS runtime, {YEAR_SQL} AS year FROM both_rows),
+cat AS (SELECT DISTINCT {normalize_key_sql('movie_name')} AS name_key, {first_int_sql('runtime')} AS runtime, {first_int_sql('year')} AS year
+        FROM catalogue)
+SELECT k.split, CAST(s.tolerance AS INTEGER) AS tolerance, count(*) AS titles,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM cat c WHERE c.name_key = k.name_key AND c.year = k.year
+                                      AND abs(CAST(c.runtime AS BIGINT) - k.runtime) <= s.tolerance)) AS linked
+FROM keyed k, range(0, {RUNTIME_TOLERANCE + 1}) s(tolerance) GROUP BY k.split, s.tolerance"""
+
+
+def link_accuracy_by_id(spark: SparkSession, base: str) -> DataFrame:
+    """The linkage by name, runtime and year, checked per split on titles whose id the
+    catalogue also has: how many of its links are right, and how many titles it finds."""
+    t = Tables(spark, base)
+    known = t.catalogue.select(F.col("movie_id").alias("tconst")).distinct().withColumn("known", F.lit(1))
+    rows = linked_titles(t, ["movie_id"]).join(known, "tconst", "left")
+    is_known, is_linked = F.col("known").isNotNull(), F.col("matched") == 1
+    counts = rows.groupBy("split").agg(
+        F.count(F.lit(1)).alias("titles"), F.count_if(is_known).alias("known"), F.count_if(is_linked).alias("linked"),
+        F.count_if(is_known & is_linked).alias("linked_known"),
+        F.count_if(is_linked & (F.col("movie_id") == F.col("tconst"))).alias("same_id"))
+    return counts.withColumns({"precision": F.try_divide("same_id", "linked_known"), "recall": F.try_divide("same_id", "known")})
+
+
+LINK_ACCURACY_BY_ID_SQL = f"""
+WITH {RESOLVED_CTE}, {BOTH_CTE}, {PRIORITY_CTE}, {WINNERS_CTE}, {LINK_CTE},
+judged AS (SELECT split, matched = 1 AS is_linked, tconst IN (SELECT movie_id FROM catalogue) AS is_known,
+                  coalesce(cat_movie_id = tconst, false) AS same FROM linked),
+counts AS (SELECT split, count(*) AS titles, count(*) FILTER (WHERE is_known) AS known, count(*) FILTER (WHERE is_linked) AS linked,
+                  count(*) FILTER (WHERE is_known AND is_linked) AS linked_known, count(*) FILTER (WHERE same) AS same_id
+           FROM judged GROUP BY split)
+SELECT *, same_id / nullif(linked_known, 0) AS precision, same_id / nullif(known, 0) AS recall FROM counts"""

@@ -282,3 +282,51 @@ WITH {KNOWN_EDGES_CTE}
 SELECT role, movie, CASE WHEN person = '\\N' THEN NULL ELSE person END AS person,
        CAST(row_number() OVER (PARTITION BY role, movie ORDER BY rec) AS INTEGER) AS position, rec
 FROM edges"""
+
+
+def person_track_record_stability(spark: SparkSession, base: str) -> DataFrame:
+    """Every person's label mean with and without each of their labelled titles: how
+    much a title's own label leaks into the scores it gets."""
+    t = Tables(spark, base)
+    return C.track_records_without_own_title(edges_of(t), title_labels(t))
+
+
+PERSON_TRACK_RECORD_STABILITY_SQL = f"""
+WITH {RESOLVED_CTE}, {KNOWN_EDGES_CTE},
+own AS (SELECT k.role, k.person, k.movie, CAST(any_value(r.label) AS INTEGER) AS label, count(*) AS n
+        FROM known k JOIN resolved r ON k.movie = r.tconst WHERE r.label IS NOT NULL GROUP BY ALL)
+SELECT o.role, o.person, o.movie, o.label, sum(a.n * a.label) / sum(a.n) AS label_mean,
+       sum(a.n * a.label) FILTER (WHERE a.movie <> o.movie) / sum(a.n) FILTER (WHERE a.movie <> o.movie) AS label_mean_without
+FROM own o JOIN own a ON a.role = o.role AND a.person = o.person GROUP BY o.role, o.person, o.movie, o.label"""
+
+
+#: Folds whose labels a title's own scores leave out.
+SCORE_FOLDS = 10
+
+
+def out_of_fold_credit_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Director and writer scores of every title from the labels of other folds. The
+    fold follows from the title's index."""
+    t = Tables(spark, base)
+    fold = F.when(F.col("label").isNotNull(), F.pmod("index", F.lit(SCORE_FOLDS))).cast("int").alias("fold")
+    labels = resolved_titles(t).select(F.col("tconst").alias("movie"), F.col("label").cast("int").alias("label"), fold)
+    scores = C.out_of_fold_scores(edges_of(t), labels)
+    return title_keys(t).join(labels.withColumnRenamed("movie", "tconst").drop("label"), "tconst", "left").join(
+        scores.withColumnRenamed("movie", "tconst"), "tconst", "left").select("tconst", "fold", "director_score", "writer_score")
+
+
+OUT_OF_FOLD_CREDIT_SCORES_SQL = f"""
+WITH {RESOLVED_CTE}, {KNOWN_EDGES_CTE},
+keys AS (SELECT tconst FROM titles UNION SELECT tconst FROM hidden_titles),
+folded AS (SELECT tconst, CAST("index" % {SCORE_FOLDS} AS INTEGER) AS fold, CAST(label AS INTEGER) AS label
+           FROM resolved WHERE label IS NOT NULL),
+per_fold AS (SELECT k.role, k.person, f.fold, count(*) AS n, sum(f.label) AS s
+             FROM known k JOIN folded f ON k.movie = f.tconst GROUP BY ALL),
+records AS (SELECT k.role, k.movie, k.rec, sum(p.s) / sum(p.n) AS record
+            FROM known k LEFT JOIN folded f ON k.movie = f.tconst
+            JOIN per_fold p ON p.role = k.role AND p.person = k.person AND p.fold IS DISTINCT FROM f.fold
+            GROUP BY k.role, k.movie, k.person, k.rec)
+SELECT keys.tconst, f.fold, avg(r.record) FILTER (WHERE r.role = 'director') AS director_score,
+       avg(r.record) FILTER (WHERE r.role = 'writer') AS writer_score
+FROM keys LEFT JOIN folded f ON f.tconst = keys.tconst LEFT JOIN records r ON r.movie = keys.tconst
+GROUP BY keys.tconst, f.fold"""

@@ -277,3 +277,33 @@ SELECT coalesce(tr.year, hi.year) AS year, coalesce(train_titles, 0) AS train_ti
        coalesce(labelled, 0) AS labelled, positive_share,
        coalesce(validation_titles, 0) AS validation_titles, coalesce(test_titles, 0) AS test_titles
 FROM tr FULL OUTER JOIN hi ON tr.year IS NOT DISTINCT FROM hi.year"""
+
+
+def training_scoring_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each hidden split's years, runtimes and votes lie from those of the
+    training titles that a model learns from, before gaps are filled."""
+    t = Tables(spark, base)
+
+    def values(df: DataFrame, *keep: str) -> DataFrame:
+        each = {"year": repaired_year(), "runtimeMinutes": F.col("runtimeMinutes"), "numVotes": F.col("numVotes")}
+        return df.select(*keep, F.explode(F.array(*[
+            F.struct(F.lit(n).alias("feature"), c.cast("double").alias("value")) for n, c in each.items()])).alias("v")).select(*keep, "v.*")
+
+    found = S.distribution_distance(values(resolved_titles(t)), values(t.hidden_titles, "split"), "split")
+    return found.withColumnsRenamed({"n_reference": "n_train", "n_group": "n_scoring"})
+
+
+TRAINING_SCORING_DRIFT_SQL = f"""
+WITH {RESOLVED_CTE},
+tr AS (SELECT unnest([{{'f': 'year', 'v': CAST({YEAR_SQL} AS DOUBLE)}}, {{'f': 'runtimeMinutes', 'v': CAST(runtimeMinutes AS DOUBLE)}},
+                      {{'f': 'numVotes', 'v': numVotes}}], recursive := true) FROM resolved),
+sc AS (SELECT split, unnest([{{'f': 'year', 'v': CAST({YEAR_SQL} AS DOUBLE)}}, {{'f': 'runtimeMinutes', 'v': CAST(runtimeMinutes AS DOUBLE)}},
+                             {{'f': 'numVotes', 'v': numVotes}}], recursive := true) FROM hidden_titles),
+points AS (SELECT DISTINCT g.split, g.f, p.v FROM (SELECT DISTINCT split, f FROM sc) g
+           JOIN (SELECT f, v FROM tr UNION SELECT f, v FROM sc) p ON p.f = g.f),
+shares AS (SELECT split, f, (SELECT count(*) FROM tr WHERE tr.f = p.f AND tr.v <= p.v) AS a, (SELECT count(v) FROM tr WHERE tr.f = p.f) AS n,
+                  (SELECT count(*) FROM sc WHERE sc.split = p.split AND sc.f = p.f AND sc.v <= p.v) AS b,
+                  (SELECT count(v) FROM sc WHERE sc.split = p.split AND sc.f = p.f) AS m FROM points p)
+SELECT split, f AS feature, any_value(n) AS n_train, any_value(m) AS n_scoring,
+       CASE WHEN any_value(n) > 0 AND any_value(m) > 0 THEN max(abs(a / n - b / m)) END AS distance
+FROM shares GROUP BY split, f"""

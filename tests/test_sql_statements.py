@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck_rows, spark_rows
-from marquee.plans import catalogue as K, credits as C, features as FT, profiling as P, titles as T
+from marquee.plans import catalogue as K, credits as C, features as FT, integrity as N, profiling as P, titles as T
 
 CASES = [
     (T.repair_release_year, T.REPAIR_RELEASE_YEAR_SQL),
@@ -59,6 +59,12 @@ CASES = [
     (FT.count_feature_table, FT.COUNT_FEATURE_TABLE_SQL),
     (FT.categorical_slots, FT.CATEGORICAL_SLOTS_SQL),
     (FT.assemble_features, FT.ASSEMBLE_FEATURES_SQL),
+    (C.person_track_record_stability, C.PERSON_TRACK_RECORD_STABILITY_SQL),
+    (C.out_of_fold_credit_scores, C.OUT_OF_FOLD_CREDIT_SCORES_SQL),
+    (P.training_scoring_drift, P.TRAINING_SCORING_DRIFT_SQL),
+    (K.runtime_key_tolerance, K.RUNTIME_KEY_TOLERANCE_SQL),
+    (K.link_accuracy_by_id, K.LINK_ACCURACY_BY_ID_SQL),
+    (N.source_integrity_findings, N.SOURCE_INTEGRITY_FINDINGS_SQL),
 ]
 
 
