@@ -13,6 +13,7 @@ import itertools
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.random import stable_uniform
-from marquee.operators.stats import running_sum_before
+from marquee.operators.stats import rank_auc, running_sum_before
 
 # Boosted-tree grids of the rating classifiers: trees, depth, step.
 FLAGSHIP_GRID = ([100, 200, 300], [3, 5, 7], [0.1, 0.15, 0.2])
@@ -100,7 +101,10 @@ def fit_input(df: DataFrame, rows_per_partition: int = 500_000, key: str = "tcon
     ``key``: learners that sample rows see the same order on every run."""
     rows = df.cache()
     parts = max(1, -(-rows.count() // rows_per_partition))
-    return rows.repartition(parts, key).sortWithinPartitions(key).cache()
+    dealt = rows.repartition(parts, key).sortWithinPartitions(key).cache()
+    dealt.count()
+    rows.unpersist()
+    return dealt
 
 
 def default_parallelism(df: DataFrame) -> int:
@@ -109,6 +113,47 @@ def default_parallelism(df: DataFrame) -> int:
     return max(2, min(32, 2 * df.sparkSession.sparkContext.defaultParallelism))
 
 
+@dataclass(frozen=True)
+class Trial:
+    """One way to train a model: rows with ``tconst``, ``label`` and ``features``, and
+    optionally a column of row weights. It is judged on ``holdout``."""
+
+    train: DataFrame
+    holdout: DataFrame
+    features: list[str]
+    weight: str | None = None
+
+
+def compare_trials(trials: dict[str, Trial], setting: Setting, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fits boosted trees of one setting for each trial, all at once, and scores its
+    holdout rows: trial, tconst, label, probability, prediction and ``keep`` columns."""
+
+    def run(item: tuple[str, Trial]) -> DataFrame:
+        name, trial = item
+        check_numeric(trial.train, trial.features)
+        vector = assembler(trial.features)
+        rows = fit_input(vector.transform(trial.train).select("tconst", "label", "features", *([trial.weight] if trial.weight else [])))
+        learner = boosted(setting)
+        model = (learner.setWeightCol(trial.weight) if trial.weight else learner).fit(rows)
+        rows.unpersist()
+        scored = model.transform(vector.transform(trial.holdout)).withColumn("probability", positive_probability())
+        return scored.select(F.lit(name).alias("trial"), "tconst", "label", "probability",
+                             (F.col("probability") > 0.5).cast("int").alias("prediction"), *keep)
+
+    with ThreadPoolExecutor(len(trials)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, trials.items()))
+
+
+def trial_metrics(scored: DataFrame) -> DataFrame:
+    """Per trial: n, positives, auc (ties averaged; NULL with one label only),
+    accuracy, and the share found of each label."""
+    right = (F.col("label") == F.col("prediction")).cast("double")
+    shares = scored.groupBy("trial").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("positives"), F.avg(right).alias("accuracy"),
+        F.avg(F.when(F.col("label") == 1, right)).alias("recall_true"), F.avg(F.when(F.col("label") == 0, right)).alias("recall_false"))
+    return shares.join(rank_auc(scored, "label", "probability", group="trial").select("trial", "auc"), "trial", "left")
+
+
 def auc_of(scored: DataFrame, label: str = "label") -> float:
     """ROC AUC of the raw score (ties averaged: no binning)."""
     ev = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.random import stable_uniform
 from marquee.operators import credits as C, impute
 from marquee.operators.joins import semi_join
 from marquee.plans.sql import (BOTH_CTE, FILLS_CTE, KNOWN_EDGES_CTE, MEANS_CTE, RESOLVED_CTE,
@@ -330,3 +331,26 @@ SELECT keys.tconst, f.fold, avg(r.record) FILTER (WHERE r.role = 'director') AS
        avg(r.record) FILTER (WHERE r.role = 'writer') AS writer_score
 FROM keys LEFT JOIN folded f ON f.tconst = keys.tconst LEFT JOIN records r ON r.movie = keys.tconst
 GROUP BY keys.tconst, f.fold"""
+
+
+def fair_scores(t: Tables, labels: DataFrame) -> DataFrame:
+    """Credit scores and counts of every title for a model fitted on the (movie,
+    label) rows of ``labels``: no title's scores depend on its own label.
+
+    Those rows are dealt to folds by a seeded draw, and a title's scores leave out its
+    fold. Where nobody has a record, the score is the share of highly rated titles
+    in the other folds."""
+    fold = F.floor(stable_uniform(JITTER_SEED, "movie") * SCORE_FOLDS).cast("int").alias("fold")
+    labels = labels.select("movie", "label", fold)
+    counts = labels.groupBy("fold").agg(F.count(F.lit(1)), F.sum("label")).collect()
+    rows, positive = sum(n for _, n, _ in counts), sum(p for _, _, p in counts)
+    shares = {f: (positive - p) / (rows - n) for f, n, p in counts if n < rows}
+    share = F.lit(positive / rows if rows else 0.5)
+    for f, value in shares.items():
+        share = F.when(F.col("fold") == f, value).otherwise(share)
+    edges = edges_of(t)
+    scores = C.out_of_fold_scores(edges, labels).join(C.credit_counts(edges), "movie", "left")
+    return title_keys(t).join(labels.select(F.col("movie").alias("tconst"), "fold"), "tconst", "left").join(
+        scores.withColumnRenamed("movie", "tconst"), "tconst", "left").select(
+        "tconst", *[F.coalesce(c, share).alias(c) for c in ("director_score", "writer_score")],
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("num_directors", "num_writers")])

@@ -56,6 +56,7 @@ CASES = [
     (P.preview_hidden_titles, P.PREVIEW_HIDDEN_TITLES_SQL),
     (P.string_index, P.STRING_INDEX_SQL),
     (P.index_to_label, P.INDEX_TO_LABEL_SQL),
+    (FT.feature_table, FT.FEATURE_TABLE_SQL),
     (FT.count_feature_table, FT.COUNT_FEATURE_TABLE_SQL),
     (FT.categorical_slots, FT.CATEGORICAL_SLOTS_SQL),
     (FT.assemble_features, FT.ASSEMBLE_FEATURES_SQL),
