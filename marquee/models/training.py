@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.random import stable_uniform
+from marquee.operators.categories import CategoryIndex
 from marquee.operators.stats import rank_auc, running_sum_before
 
 # Boosted-tree grids of the rating classifiers: trees, depth, step.
@@ -244,22 +245,35 @@ def tune_cross_validated(data: DataFrame, settings: list[Setting], folds: int =
     return results, best
 
 
-def logistic_pipeline(categorical: list[str], numeric: list[str], label: str = "label",
-                      one_hot: bool = False) -> Pipeline:
-    """Frequency-indexed categoricals (unseen and missing share one index)
-    plus numeric inputs into logistic regression. By default the index
-    itself is the input; ``one_hot`` expands each index into indicators
-    instead, so ranks do not act as magnitudes."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in categorical]
-    stages = list(indexers)
-    cat_cols = [f"{c}__idx" for c in categorical]
-    if one_hot:
-        stages.append(OneHotEncoder(inputCols=cat_cols, outputCols=[f"{c}__hot" for c in categorical],
-                                    handleInvalid="keep"))
-        cat_cols = [f"{c}__hot" for c in categorical]
-    stages += [assembler(cat_cols + numeric), LogisticRegression(labelCol=label, featuresCol="features")]
-    return Pipeline(stages=stages)
+class LogisticLearner:
+    """Logistic regression on categories, indexed by falling frequency, and numbers.
+
+    By default a category's index itself is the input; ``one_hot`` expands each index
+    into indicators instead, so ranks do not act as magnitudes."""
+
+    def __init__(self, categorical: list[str], numeric: list[str], label: str = "label", one_hot: bool = False):
+        self.categorical, self.numeric, self.label, self.one_hot = categorical, numeric, label, one_hot
+
+    def fit(self, df: DataFrame) -> LogisticScorer:
+        index = CategoryIndex(df, self.categorical)
+        inputs, stages = [f"{c}__idx" for c in self.categorical], []
+        if self.one_hot:
+            hot = [f"{c}__hot" for c in self.categorical]
+            stages, inputs = [OneHotEncoder(inputCols=inputs, outputCols=hot, handleInvalid="keep")], hot
+        stages += [assembler(inputs + self.numeric), LogisticRegression(labelCol=self.label, featuresCol="features")]
+        rows = index.transform(df).cache()
+        model = Pipeline(stages=stages).fit(rows)
+        rows.unpersist()
+        return LogisticScorer(index, model)
+
+
+@dataclass(frozen=True)
+class LogisticScorer:
+    index: CategoryIndex
+    model: PipelineModel
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(self.index.transform(df))
 
 
 def forest_pipeline(features: list[str], label_text: str = "label_text", trees: int = 10,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.flags import certificate_flags, genre_flags
 from marquee.functions.text import count_items, first_int, normalize_key
+from marquee.operators.integrity import row_code
 from marquee.operators.titles import keep_best
 
 #: Priority of rows from files missing in the file list: after all listed ones.
@@ -38,18 +39,27 @@ def prepare_catalogue(catalogue: DataFrame) -> DataFrame:
         *genre_flags("genre"), *certificate_flags("certificate"))
 
 
-def key_winners(catalogue: DataFrame, files: DataFrame) -> DataFrame:
+def key_winners(catalogue: DataFrame, files: DataFrame, keep: tuple[str, ...] | list[str] = ("movie_id", "source_file")) -> DataFrame:
     """One catalogue row per complete link key: the lowest priority, then the
-    smallest id, then the smallest row; with the number of candidates."""
-    keyed = with_priority(catalogue, files).select("*", *link_key_columns())
-    keyed = keyed.where(F.col("name_key").isNotNull() & F.col("runtime_min").isNotNull()
-                        & F.col("year_num").isNotNull())
-    rank = F.struct(F.col("priority").alias("p"), F.col("movie_id").alias("m"),
-                    F.struct(*[F.col(c) for c in catalogue.columns]).alias("row"))
-    return keyed.groupBy(*LINK_KEYS).agg(
-        F.min(rank).alias("best"), F.count(F.lit(1)).alias("candidates")).select(
-        *LINK_KEYS, *[F.col(f"best.row.{c}").alias(c) for c in catalogue.columns],
-        F.col("best.p").alias("priority"), "candidates")
+    smallest id, then the smallest row. Returns the key, the row's ``keep`` columns
+    and priority, and the number of candidates.
+
+    Rows compete by priority, id and a code of all their columns, so long texts stay
+    where they are. Nearly all ties are between equal rows. Only for keys where the
+    codes of tied rows differ are whole rows compared."""
+    keyed = with_priority(catalogue, files).select("*", *link_key_columns()).dropna(subset=LINK_KEYS)
+    code = row_code(catalogue.columns)
+    rank = lambda a, b, *rest: F.min(F.struct(F.col("priority").alias("p"), F.col("movie_id").alias("m"), a.alias("a"), b.alias("b"), *rest))
+    # The largest code among the best rows is the smallest of the inverted ones.
+    best = keyed.groupBy(*LINK_KEYS).agg(
+        rank(code["a"], code["b"], F.struct(*keep, "priority").alias("row")).alias("best"),
+        rank(F.bitwise_not(code["a"]), F.bitwise_not(code["b"])).alias("last"), F.count(F.lit(1)).alias("candidates"))
+    tied = (F.col("best.a") != F.bitwise_not("last.a")) | (F.col("best.b") != F.bitwise_not("last.b"))
+    contested = best.where(tied).select(*LINK_KEYS, F.col("best.p").alias("priority"), F.col("best.m").alias("movie_id"))
+    settled = keyed.join(contested, [*LINK_KEYS, "priority", "movie_id"], "left_semi").groupBy(*LINK_KEYS).agg(
+        F.min(F.struct(F.struct(*catalogue.columns).alias("whole"), F.struct(*keep, "priority").alias("row"))).alias("least"))
+    return best.join(settled, LINK_KEYS, "left").withColumn("row", F.coalesce("least.row", "best.row")).select(
+        *LINK_KEYS, "row.*", "candidates")
 
 
 def link_titles(titles: DataFrame, winners: DataFrame, keep: list[str]) -> DataFrame:

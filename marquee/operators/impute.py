@@ -77,11 +77,10 @@ def abs_deviation(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def outlier_filter(df: DataFrame, col: str, k: float) -> DataFrame:
-    """Drops NULL rows, then rows whose absolute deviation from the median
-    exceeds ``k`` sample standard deviations of those deviations."""
+    """Drops NULL rows, then keeps rows whose absolute deviation from the median is
+    at most ``k`` sample standard deviations of those deviations. A single row has no
+    such deviation and is dropped."""
     kept = df.where(F.col(col).isNotNull())
     dev = abs_deviation(kept, col, "__dev")
     sd = dev.agg(F.stddev_samp("__dev")).first()[0]
-    if sd is None:
-        return kept
-    return dev.where(F.col("__dev") <= F.lit(k * sd)).drop("__dev")
+    return dev.where(F.col("__dev") <= F.lit(sd).cast("double") * k).drop("__dev")

@@ -135,7 +135,7 @@ def linked_titles(t: Tables, keep: list[str]) -> DataFrame:
     """Resolved training titles and hidden titles, before imputation, each
     with its matched catalogue row's ``keep`` columns (or NULLs)."""
     rows = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles))
-    return K.link_titles(rows, K.key_winners(t.catalogue, t.catalogue_files), keep)
+    return K.link_titles(rows, K.key_winners(t.catalogue, t.catalogue_files, keep), keep)
 
 
 def link_catalogue(spark: SparkSession, base: str) -> DataFrame:

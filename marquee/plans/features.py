@@ -33,7 +33,7 @@ def _linked_rows(t: Tables) -> tuple[DataFrame, impute.TitleFills]:
     resolved = resolved_titles(t)
     fills = training_fills(resolved)
     rows = T.with_year(T.labelled_and_hidden(resolved, t.hidden_titles))
-    winners = K.key_winners(t.catalogue, t.catalogue_files)
+    winners = K.key_winners(t.catalogue, t.catalogue_files, CATALOGUE_KEEP)
     return K.link_titles(rows, winners, CATALOGUE_KEEP), fills
 
 
@@ -46,7 +46,7 @@ class FlagshipInputs:
 
     def __init__(self, t: Tables, fills: impute.TitleFills | None = None, scores: DataFrame | None = None):
         self.fills = fills or training_fills(resolved_titles(t))
-        self.winners = K.key_winners(t.catalogue, t.catalogue_files)
+        self.winners = K.key_winners(t.catalogue, t.catalogue_files, CATALOGUE_KEEP)
         self.scores = scores_with_fallback(t, jitter=True) if scores is None else scores
 
     def materialized(self) -> "FlagshipInputs":

@@ -79,7 +79,7 @@ LOGISTIC_NUMERIC = ["runtimeMinutes", "numVotes"]
 def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
     """Logistic regression fitted on the 80% part, scoring the 20% holdout."""
     rows = M.fit_input(logistic_rows(Tables(spark, base)).withColumn("part", M.holdout_part()))
-    model = M.logistic_pipeline(LOGISTIC_CATEGORICAL, LOGISTIC_NUMERIC).fit(rows.where("part = 'train'"))
+    model = M.LogisticLearner(LOGISTIC_CATEGORICAL, LOGISTIC_NUMERIC).fit(rows.where("part = 'train'"))
     return scored(model, rows.where("part = 'holdout'")).select("tconst", "label", "probability", "prediction")
 
 
@@ -98,7 +98,7 @@ def fit_logistic_full(spark: SparkSession, base: str) -> DataFrame:
     """Logistic regression with catalogue certificate and genre, fitted on
     all complete training titles, scoring every hidden title."""
     t = Tables(spark, base)
-    winners = K.key_winners(t.catalogue, t.catalogue_files)
+    winners = K.key_winners(t.catalogue, t.catalogue_files, ["certificate", "genre"])
     rows = T.with_year(T.labelled_and_hidden(resolved_titles(t), t.hidden_titles))
     cat = K.link_titles(rows, winners, ["certificate", "genre"]).select(
         "split", "tconst", "index", F.col("certificate").alias("cat_certificate"),
@@ -106,7 +106,7 @@ def fit_logistic_full(spark: SparkSession, base: str) -> DataFrame:
     train = logistic_rows(t).join(cat.where("split = 'train'").drop("split", "index"), "tconst", "left")
     hidden = hidden_logistic_rows(t).join(cat.where("split <> 'train'").drop("split", "tconst"),
                                           "index", "left")
-    pipe = M.logistic_pipeline(LOGISTIC_CATEGORICAL + ["cat_certificate", "cat_genre"], LOGISTIC_NUMERIC)
+    pipe = M.LogisticLearner(LOGISTIC_CATEGORICAL + ["cat_certificate", "cat_genre"], LOGISTIC_NUMERIC)
     model = pipe.fit(M.fit_input(train))
     out = scored(model, hidden)
     return out.select("index", "split", "tconst", "probability", (F.col("prediction") == 1).alias("prediction"))
@@ -117,7 +117,7 @@ def logistic_rating_classifier(spark: SparkSession, base: str) -> DataFrame:
     every hidden title, delivered per split."""
     t = Tables(spark, base)
     rows = M.fit_input(logistic_rows(t).withColumn("part", M.holdout_part()))
-    model = M.logistic_pipeline(LOGISTIC_CATEGORICAL, LOGISTIC_NUMERIC).fit(rows.where("part = 'train'"))
+    model = M.LogisticLearner(LOGISTIC_CATEGORICAL, LOGISTIC_NUMERIC).fit(rows.where("part = 'train'"))
     holdout = scored(model, rows.where("part = 'holdout'"))
     report = rank_auc(holdout, "label", "probability").select(
         F.lit("auc").alias("metric"), F.col("auc").alias("value"), "n").unionByName(

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import NULL_TOKEN, repaired_year
 from marquee.operators import stats as S
+from marquee.operators.categories import category_ranks
 from marquee.operators.joins import row_count_audit
 from marquee.operators.stats import running_sum_before
 from marquee.plans.sql import RESOLVED_CTE, YEAR_SQL
@@ -204,17 +204,12 @@ PREVIEW_HIDDEN_TITLES_SQL = 'SELECT * FROM hidden_titles ORDER BY "index" LIMIT
 
 
 def frequency_index(df: DataFrame, col: str) -> DataFrame:
-    """(value, freq, idx): values indexed by falling frequency, ties by value,
-    as Spark's ``StringIndexer`` orders them; NULL gets the extra index."""
-    model = StringIndexer(inputCol=col, outputCol="__idx", handleInvalid="keep",
-                          stringOrderType="frequencyDesc").fit(df.select(col))
-    labels = model.labels
-    spark = df.sparkSession
-    index = spark.createDataFrame([(v, i) for i, v in enumerate(labels)] + [(None, len(labels))],
-                                  f"{col} string, idx int")
-    freq = df.groupBy(col).agg(F.count(F.lit(1)).alias("freq"))
-    return index.join(freq, index[col].eqNullSafe(freq[col]), "left").select(
-        index[col], F.coalesce(freq["freq"], F.lit(0)).alias("freq"), "idx")
+    """(value, freq, idx): values indexed by falling frequency, ties by value; NULL
+    gets the extra index that unseen values share."""
+    known = category_ranks(df, [col]).select(F.col("value").alias(col), "freq", "idx").checkpoint()
+    missing = df.agg(F.count_if(F.col(col).isNull()).alias("freq")).select(
+        F.lit(None).cast("string").alias(col), "freq", F.lit(known.count()).cast("int").alias("idx"))
+    return known.unionByName(missing)
 
 
 def string_index(spark: SparkSession, base: str) -> DataFrame:

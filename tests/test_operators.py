@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalogue as K, credits as C, impute, stats as S, titles as T
 from marquee.operators.stats import running_sum_before
+from marquee.sources.tables import SCHEMAS
 
 
 def ints(spark, values, name="x"):
@@ -180,11 +182,11 @@ def test_profile_and_missing_counts(spark):
 
 
 def test_logistic_one_hot_option(spark):
-    from marquee.models.training import logistic_pipeline
+    from marquee.models.training import LogisticLearner
 
     df = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 0), ("a", 3.0, 1), ("c", 0.5, 0)] * 5,
                                "cat string, x double, label int")
-    model = logistic_pipeline(["cat"], ["x"], one_hot=True).fit(df)
+    model = LogisticLearner(["cat"], ["x"], one_hot=True).fit(df)
     assert model.transform(df).count() == 20
 
 
@@ -233,3 +235,37 @@ def test_genre_flags_by_token_and_by_substring(spark):
     assert [tuple(r) for r in tok] == [(1, 0), (0, 1), (0, 0)]
     sub = genres.select(*genre_flags("genre", ["scifi", "sports"])).collect()
     assert [tuple(r) for r in sub] == [(0, 0), (1, 1), (0, 0)]
+
+
+def test_category_index_equals_string_indexer(spark):
+    from pyspark.ml.feature import StringIndexer
+
+    from marquee.operators.categories import CategoryIndex
+
+    rng = random.Random(6)
+    values = [None, "", "é", "z", "Z", "a b", *(f"nm{k}" for k in range(40))]
+    df = spark.createDataFrame([(rng.choice(values), rng.choice(values[:8]), "kept") for _ in range(500)], "person string, other string, value string")
+    new = spark.createDataFrame([("unseen", "é", "kept")], df.schema)
+    got = CategoryIndex(df, ["person", "other"]).transform(df.union(new))
+    for c in ("person", "other"):
+        model = StringIndexer(inputCol=c, outputCol="want", handleInvalid="keep").fit(df)
+        assert all(r[0] == r[1] for r in model.transform(got).select(f"{c}__idx", "want").collect())
+
+
+def test_contested_catalogue_keys_go_to_the_smallest_row(spark):
+    row = {c: None for c in SCHEMAS["catalogue"].names} | {
+        "movie_id": "tt1", "movie_name": "Same", "year": "2000", "runtime": "90 min", "source_file": "a.csv"}
+    rows = [row | {"description": d, "genre": g} for d, g in (("b", "War"), ("a", "Action"), ("a", "Action"), (None, "War"))]
+    rows += [row | {"movie_id": "tt2", "movie_name": "Other", "genre": "Crime"}] * 2
+    files = spark.createDataFrame([("a.csv", "a", 3)], SCHEMAS["catalogue_files"])
+    winners = K.key_winners(spark.createDataFrame(rows, SCHEMAS["catalogue"]), files, ["genre", "description"])
+    assert {(r.name_key, r.genre, r.description, r.priority, r.candidates) for r in winners.collect()} == {
+        ("same", "Action", "a", 3, 4), ("other", "Crime", None, 3, 2)}
+
+
+def test_outlier_filter_of_a_single_row(spark):
+    from marquee.operators.impute import outlier_filter
+
+    assert outlier_filter(spark.createDataFrame([(5.0,), (None,)], "x double"), "x", 2).collect() == []
+    few = spark.createDataFrame([(x,) for x in (98.0, 99.0, 100.0, 101.0, 900.0)], "x double")
+    assert sorted(r.x for r in outlier_filter(few, "x", 2).collect()) == [98.0, 99.0, 100.0, 101.0]
