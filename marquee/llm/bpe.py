@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,6 +28,11 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: The same for texts of Latin letters, ASCII digits and common marks alone, which the
+#: standard library splits several times faster.
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-\u02af"
+LATIN_WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+")
+NOT_LATIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u02af\u2010-\u2027]")
 #: Words whose ids a worker remembers, and the longest worth remembering.
 REMEMBERED = 200_000
 REMEMBERED_LENGTH = 40
@@ -63,6 +69,10 @@ class Vocabulary:
         ) if self.special else None
         self.strings = {i: bytes(symbols[c] for c in token) for token, i in ids.items() if token not in self.special}
         self.strings |= {i: token.encode() for token, i in self.special.items()}
+        every = [self.strings.get(i, b"") for i in range(max(self.strings) + 1)]
+        self.letters = np.frombuffer(b"".join(every), np.uint8)
+        self.sizes = np.array([len(x) for x in every])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.words = _WordIds(self.merge_word)
 
     def merge_word(self, word: str) -> tuple[int, ...]:
@@ -92,11 +102,12 @@ class Vocabulary:
         return tuple([x for x in ids if x >= 0])
 
     def encode(self, text: str) -> list[int]:
+        words = WORDS if NOT_LATIN.search(text) else LATIN_WORDS
         parts = self.special_pattern.split(text) if self.special_pattern else [text]
         out: list[int] = []
         for k, part in enumerate(parts):
             out.extend([self.special[part]] if k % 2 else
-                       chain.from_iterable(map(self.words.__getitem__, WORDS.findall(part))))
+                       chain.from_iterable(map(self.words.__getitem__, words.findall(part))))
         return out
 
     def pieces(self) -> list[bytes]:
@@ -104,23 +115,28 @@ class Vocabulary:
         special = set(self.special.values())
         return [text for i, text in self.strings.items() if i not in special]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Vocabulary strings joined; bytes that form no character become the
         replacement character."""
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.letters[at].tobytes().decode("utf-8", "replace")
 
 
 class _WordIds(dict):
-    """Ids by word, computed when first asked for."""
+    """Ids by word, computed when first asked for. When half of the room is full, its
+    words become the older half; those asked for again move back, the others go."""
 
     def __init__(self, merge: Callable[[str], tuple[int, ...]]):
         super().__init__()
-        self.merge = merge
+        self.merge, self.older = merge, {}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.merge(word)
+        ids = self.older.get(word) or self.merge(word)
         if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -163,7 +179,7 @@ class BytePairCodec:
         def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = vocabulary(spec.value)
             for batch in (b.slice(k, TOGETHER) for b in lists for k in range(0, max(len(b), 1), TOGETHER)):
-                yield pa.array((None if not x.is_valid else known.decode(x.values.to_pylist()) for x in batch),
+                yield pa.array((None if not x.is_valid else known.decode(x.values.to_numpy()) for x in batch),
                                pa.string())
 
         encode.__annotations__ = decode.__annotations__ = {

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.bpe import BytePairCodec
+from marquee.llm.bpe import LATIN_WORDS, NOT_LATIN, WORDS, BytePairCodec
 
 TEXTS = [
     "", " ", "Plain words, and more words.", "  two  spaces\n\n\nlines\t", "it's I'LL we'll 'S",
@@ -47,3 +47,11 @@ def test_cut_characters_decode_like_the_library(spark):
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "text string")
     assert rows.select(BytePairCodec(spark).encode(F.col("text"))).collect() == []
+
+
+def test_latin_texts_split_alike():
+    every = [chr(c) for c in range(0x3000) if not NOT_LATIN.search(chr(c))]
+    assert len(every) > 600
+    for c in every:
+        for text in (c, f"a{c}b", f" {c}{c} 1{c}", f"{c}'s {c}", f"\n{c} \n{c}", f".{c}_"):
+            assert LATIN_WORDS.findall(text) == WORDS.findall(text), ascii(text)
