@@ -111,6 +111,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     id reachable. Missing texts and texts without words have no shingles and
     link with nothing. Ids must be unique."""
     shared_dir(documents.sparkSession)
+    documents = documents.select("id", "text")
 
     @F.arrow_udf("n bigint, code bigint, levels array<struct<least: int, blocks: array<bigint>>>")
     def sketch(texts: pa.Array) -> pa.Array:

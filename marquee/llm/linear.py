@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.ngrams import ngram_ids
 
+#: Rows whose features are counted at a time.
+TOGETHER = 256
+
 
 @dataclass(frozen=True)
 class NgramSpec:
@@ -46,11 +49,6 @@ class Rows:
         """In how many of the marked rows each feature occurs."""
         return np.bincount(self.flat[rows[self.row]], minlength=self.width)
 
-    def keep(self, features: np.ndarray) -> None:
-        """Forgets all features but the marked ones; the scale stays."""
-        kept = features[self.flat]
-        self.flat, self.row = self.flat[kept], self.row[kept]
-
     def margins(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.flat], len(self.n)) * self.scale
 
@@ -70,10 +68,20 @@ def feature_rows(texts: DataFrame, spec: NgramSpec, parts: int) -> DataFrame:
                         F.pmod(F.xxhash64("id", F.lit("part")), F.lit(parts)).alias("part"))
 
 
-def fit_parts(rows: DataFrame, spec: NgramSpec, fit: Callable[[Rows, np.ndarray], tuple[np.ndarray, float]]) -> np.ndarray:
+def holders(ids: list[np.ndarray], width: int) -> np.ndarray:
+    """In how many rows each feature occurs, counted a few rows at a time."""
+    counts = np.zeros(width, np.int64)
+    for k in range(0, len(ids), TOGETHER):
+        counts += np.bincount(np.concatenate(ids[k : k + TOGETHER]), minlength=width)
+    return counts
+
+
+def fit_parts(rows: DataFrame, spec: NgramSpec, fit: Callable[[Rows, np.ndarray], tuple[np.ndarray, float]],
+              choose: Callable[[list[np.ndarray], np.ndarray], np.ndarray] | None = None) -> np.ndarray:
     """Fits one classifier per part, each in its own task, and averages them.
     Returns the weights with the intercept at the end. ``fit`` gets the rows
-    and their labels; a part it can't learn from (one class only) is skipped."""
+    and their labels; a part it can't learn from (one class only) is skipped.
+    ``choose`` marks the features to learn from, so that only they are held."""
 
     def one(part: pd.DataFrame) -> pd.DataFrame:
         order = np.lexsort((part["ids"].map(lambda x: hash(x.tobytes())), part["label"]))
@@ -81,7 +89,11 @@ def fit_parts(rows: DataFrame, spec: NgramSpec, fit: Callable[[Rows, np.ndarray]
         label = part["label"].to_numpy()
         if len(set(label)) < 2:
             return pd.DataFrame({"model": []})
-        weights, intercept = fit(Rows(list(part["ids"]), spec), label)
+        ids = list(part["ids"])
+        if choose:
+            chosen = choose(ids, label)
+            ids = [x[chosen[x]] for x in ids]
+        weights, intercept = fit(Rows(ids, spec), label)
         return pd.DataFrame({"model": [np.append(weights, intercept).astype(np.float32).tobytes()]})
 
     models = [np.frombuffer(r.model, np.float32) for r in rows.groupBy("part").applyInPandas(one, "model binary").collect()]

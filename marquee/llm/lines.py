@@ -26,9 +26,9 @@ from marquee.llm.components import connected_components
 from marquee.llm.shingles import STEP, mix
 from marquee.session import shared_dir
 
-#: Characters of a line as it is compared. Shorter ones recur by chance and are
-#: never removed.
-LEAST = 11
+#: Characters from which on lines are also compared by similarity: no shorter ones are
+#: 90 % alike without being equal.
+LEAST = 10
 #: Characters in a sequence, and the lengths of lines that it is for. Ranges
 #: overlap so far that two lines of 90 % similarity have one in common.
 WIDTHS = ((5, LEAST, 27), (8, 24, 67), (12, 60, 1 << 40))
@@ -41,6 +41,8 @@ STRETCH = 1 << 16
 #: Up to FEW lines with an equal mark are paired one by one. More are dealt into
 #: parts of so many lines and characters; two parts meet in a task.
 FEW, PART_LINES, PART_LETTERS = 32, 1000, 1_000_000
+#: Kinds that letters are counted by.
+BAG = 64
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -81,15 +83,15 @@ def codes_of(lines: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines], np.uint64).view(np.int64)
 
 
-def line_codes(documents: DataFrame) -> DataFrame:
-    """(id, line, code) of every line that is long enough."""
+def line_codes(documents: DataFrame, least: int) -> DataFrame:
+    """(id, line, code) of every line of at least so many characters."""
 
     @F.arrow_udf("array<struct<line: int, code: bigint>>")
     def codes(texts: pa.Array) -> pa.Array:
         ends, places, lines = [0], [], []
         for text in texts:
             for place, line in enumerate(compared(text.as_py())):
-                if len(line) >= LEAST:
+                if len(line) >= least:
                     places.append(place)
                     lines.append(line)
             ends.append(len(places))
@@ -194,12 +196,16 @@ def link_lines(lines: list[str], levels: np.ndarray, parts: np.ndarray, block: i
     letters = np.zeros((sizes.max(), len(lines)), np.uint32)
     for k, line in enumerate(lines):
         letters[: sizes[k], k] = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32) + 1
+    bags = np.stack([np.bincount(letters[: sizes[k], k] % BAG, minlength=BAG) for k in range(len(lines))]).astype(np.int32)
     root, later, whole = np.arange(len(lines)), np.ones(len(lines), bool), (parts == parts[0]).all()
     for i in order:
         later[i] = False
         ask = later & (root != root[i]) & (np.minimum(levels, levels[i]) == level)
         ask &= np.abs(sizes - sizes[i]) <= (1 - similarity) * np.maximum(sizes, sizes[i]) + 1e-9
         ask = np.flatnonzero(ask if whole else ask & (parts != parts[i]))
+        # An edit changes the numbers of two letters at most.
+        apart = np.abs(bags[ask] - bags[i]).sum(axis=1)
+        ask = ask[apart <= 2 * ((1 - similarity) * np.maximum(sizes[ask], sizes[i]) + 1e-9)]
         ask = ask[own[i][((own[ask] == own[i]) & (own[i] > 0)).argmax(axis=1)] == block]
         if len(ask):
             found = ask[within(letters[: sizes[i], i], letters[:, ask], sizes[ask], similarity)]
@@ -244,14 +250,16 @@ def similar_lines(distinct: DataFrame, documents: DataFrame, similarity: float)
     return both.where(distance >= 0).select("a", "b").union(linked)
 
 
-def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9, least: int = 1) -> DataFrame:
     """Documents (id, text, other columns) without their repeated lines.
 
-    Adds ``lines``, the number of lines before, and ``removed``. Lines are
+    Adds ``lines``, the number of lines before, and ``removed``; columns of these
+    names are replaced. Lines are
     alike when their edit distance is at most 1 - ``similarity`` of the longer
-    one's length in characters. A missing text stays missing. Ids must be unique."""
+    one's length in characters. Lines shorter than ``least`` always stay, as do blank
+    ones. A missing text stays missing. Ids must be unique."""
     shared_dir(documents.sparkSession)
-    lines = line_codes(documents.select("id", "text")).checkpoint()
+    lines = line_codes(documents.select("id", "text"), max(least, 1)).checkpoint()
     distinct = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times")).checkpoint()
     groups = connected_components(similar_lines(distinct.drop("times"), documents.select("id", "text"), similarity))
     named = distinct.select("code", "first", "times").join(groups.withColumnRenamed("id", "code"), "code", "left")
@@ -272,5 +280,5 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.9) -> DataFr
 
     joined = documents.join(gone, "id", "left")
     breaks = F.char_length("text") - F.char_length(F.replace(F.col("text"), F.lit("\n"), F.lit("")))
-    return joined.select(*[without("text", "_gone").alias("text") if c == "text" else F.col(c) for c in documents.columns],
+    return joined.select(*[without("text", "_gone").alias("text") if c == "text" else F.col(c) for c in documents.columns if c not in ("lines", "removed")],
                          F.coalesce(breaks + 1, F.lit(0)).alias("lines"), F.coalesce(F.size("_gone"), F.lit(0)).alias("removed"))

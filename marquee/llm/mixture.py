@@ -10,11 +10,15 @@ its documents in an order drawn anew for each epoch, up to its budget.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import shared_dir
 
+#: Shares by the values on the way from the top of the tree to a node.
+Targets = dict[tuple[str | None, ...], float]
 #: Documents of one leaf that are ordered together, on average.
 PER_SLICE = 1000
 
@@ -38,17 +42,37 @@ def share_out(nodes: DataFrame, parent: list[str], total: Column) -> DataFrame:
     level = F.when(rest > 0, left / rest)  # if this node and all after it stay below capacity
     filled = nodes.withColumn("fills_at", F.when(F.col("weight") > 0, F.col("capacity") / F.col("weight")).otherwise(F.lit(float("inf"))))
     filled = filled.withColumn("level", level).withColumn(
-        "final", F.min(F.when(F.col("level") < F.col("fills_at"), F.struct("fills_at", "level"))).over(Window.partitionBy(*parent)))
+        # The first such node decides. Of those that fill at once, it has the highest level.
+        "final", F.min(F.when(F.col("level") < F.col("fills_at"), F.struct("fills_at", (-F.col("level")).alias("below")))).over(
+            Window.partitionBy(*parent)))
     full = F.col("final").isNull() | (F.col("fills_at") < F.col("final.fills_at"))
     return filled.withColumn("budget", F.when(F.col("weight") <= 0, 0.0).when(full, F.col("capacity"))
-                             .otherwise(F.col("final.level") * F.col("weight"))).drop("fills_at", "level", "final")
-
-
-def leaf_budgets(leaves: DataFrame, levels: list[str], total: float | None, epochs: int, flatness: float) -> DataFrame:
+                             .otherwise(-F.col("final.below") * F.col("weight"))).drop("fills_at", "level", "final")
+
+
+def with_targets(nodes: DataFrame, levels: list[str], targets: Targets) -> DataFrame:
+    """Nodes of one level with the weights that ``targets`` asks for. What these leave
+    of the parent's tokens goes to the siblings without a target, by their own weights."""
+    own = {path: share for path, share in targets.items() if len(path) == len(levels)}
+    if not own:
+        return nodes
+    target = F.lit(None).cast("double")
+    for path, share in own.items():
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(levels, path)])
+        target = F.when(same, float(share)).otherwise(target)
+    siblings = Window.partitionBy(*levels[:-1])
+    left = F.greatest(1 - F.coalesce(F.sum("target").over(siblings), F.lit(0.0)), F.lit(0.0))
+    free = F.sum(F.when(F.col("target").isNull(), F.col("weight"))).over(siblings)
+    return nodes.withColumn("target", target).withColumn("weight", F.coalesce(
+        "target", F.col("weight") * F.try_divide(left, free), F.lit(0.0))).drop("target")
+
+
+def leaf_budgets(leaves: DataFrame, levels: list[str], total: float | None, epochs: int, flatness: float,
+                 targets: Targets | None = None) -> DataFrame:
     """Adds ``budget`` to leaves with their ``tokens``.
 
-    A node weighs its tokens to the power 1 - ``flatness`` (0 keeps the natural
-    shares, 1 gives siblings equal shares), and can hold ``epochs`` times its
+    A node without a target weighs its tokens to the power 1 - ``flatness`` (0 keeps
+    the natural shares, 1 gives siblings equal shares), and can hold ``epochs`` times its
     tokens. Without a ``total``, the total is the smallest at which the targets
     can be met without leaving out any document."""
     nodes = leaves.withColumn("capacity", F.col("tokens") * float(epochs))
@@ -57,13 +81,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: float | None, epoc
     tree = []
     for depth in range(1, len(levels) + 1):
         level = nodes.groupBy(*levels[:depth]).agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
-        level = level.withColumn("weight", weight)
+        level = with_targets(level.withColumn("weight", weight), levels[:depth], targets or {})
         tree.append(level.drop("tokens"))
         part = level.withColumn("part", F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*levels[: depth - 1]))))
         share = _join(share, part.select(*levels[:depth], "part"), levels[:depth]).withColumn(
             "share", F.col("share") * F.col("part")).drop("part")
     if total is None:
-        total = share.where("tokens > 0").agg(F.max(F.col("tokens") / F.col("share"))).first()[0] or 0.0
+        total = share.where("tokens > 0 and share > 0").agg(F.max(F.col("tokens") / F.col("share"))).first()[0] or 0.0
     budgets = share_out(tree[0], [], F.lit(float(total)))
     for depth in range(1, len(levels)):
         above = budgets.select(*levels[:depth], F.col("budget").alias("above"))
@@ -78,10 +102,15 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def mix(documents: DataFrame, levels: dict[str, Column], key: str, tokens: Column, total: float | None = None,
-        epochs: int = 4, flatness: float = 0.2, seed: int = 7) -> DataFrame:
+        epochs: int = 4, flatness: float = 0.2, seed: int = 7, targets: Targets | None = None, epoch: str = "epoch") -> DataFrame:
     """Documents in the proportions of a tree of sources, as rows of
     ``documents`` with ``epoch`` (from 1): one row for each time that a document
-    is used.
+    is used. The parameter ``epoch`` names this column, which replaces one of that name.
+
+    ``targets`` asks for shares of a node's parent, by the values on the way to the
+    node: ``{("web",): 0.3, ("web", "en"): 0.5}`` gives 30 % of all tokens to the
+    domain ``web``, half of these to its English part. Nodes without a target share
+    the rest; where targets add up to 1 or more, they get nothing.
 
     ``levels`` names the tree's levels from the top with the expression of
     each. All documents of a leaf are used equally often, but for those after
@@ -97,10 +126,10 @@ def mix(documents: DataFrame, levels: dict[str, Column], key: str, tokens: Colum
     small = documents.select(F.col(key).alias("_key"), tokens.cast("long").alias("tokens"),
                              *[c.alias(n) for n, c in zip(names, levels.values())])
     leaves = small.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
-    leaves = leaf_budgets(leaves.checkpoint(), names, total, epochs, flatness)
+    leaves = leaf_budgets(leaves.checkpoint(), names, total, epochs, flatness, targets)
     whole = F.coalesce(F.floor(F.try_divide("budget", "tokens") + 1e-9), F.lit(0)).cast("int")
     leaves = leaves.select(*names, F.ceil(F.col("rows") / PER_SLICE).alias("slices"), whole.alias("whole"),
-                           (F.col("budget") - F.col("tokens") * whole).alias("rest")).checkpoint()
+                           F.round(F.col("budget") - F.col("tokens") * whole, 6).alias("rest")).checkpoint()
 
     last = F.xxhash64("_key", F.lit(seed), F.col("whole") + 1)
     placed = _join(small.where("tokens > 0"), leaves, names).withColumn("draw", F.pmod(last, F.lit(1 << 40))).withColumn(
@@ -113,7 +142,11 @@ def mix(documents: DataFrame, levels: dict[str, Column], key: str, tokens: Colum
     cut = inside.where("held > left").withColumn("ahead", F.coalesce(F.sum("tokens").over(order), F.lit(0))).where("ahead < left")
     extra = inside.where("held <= left").select("_key").unionByName(cut.select("_key")).distinct().withColumn("_more", F.lit(1))
 
-    used = documents.withColumns(dict(zip(names, levels.values()))).withColumns({"_key": F.col(key), "_tokens": tokens})
-    used = _join(used, leaves.select(*names, "whole"), names).join(extra, "_key", "left")
-    times = F.when(F.col("_tokens") > 0, F.col("whole") + F.coalesce("_more", F.lit(0))).otherwise(1)
-    return used.where(times > 0).select(*documents.columns, F.explode(F.sequence(F.lit(1), times)).alias("epoch"))
+    # Columns of the documents keep out of the way until the end, whatever their names.
+    own = [f"_own{i}" for i in range(len(documents.columns))]
+    used = documents.select("*", *[c.alias(n) for n, c in zip(names, levels.values())], F.col(key).alias("_key"), tokens.alias("_tokens"))
+    used = _join(used.toDF(*own, *names, "_key", "_tokens"), leaves.select(*names, F.col("whole").alias("_whole")), names)
+    times = F.when(F.col("_tokens") > 0, F.col("_whole") + F.coalesce("_more", F.lit(0))).otherwise(1)
+    rows = used.join(extra, "_key", "left").where(times > 0).withColumn("_epoch", F.explode(F.sequence(F.lit(1), times)))
+    kept = {o: c for o, c in zip(own, documents.columns) if c != epoch}
+    return rows.select(*kept, "_epoch").toDF(*kept.values(), epoch)

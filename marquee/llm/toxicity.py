@@ -20,16 +20,25 @@ SPEC = linear.NgramSpec(orders=(5,), bits=18, lower=True)
 LEAST_EXAMPLES, LEAST_RATIO = 10, 1.3
 
 
+def log_ratio(held: np.ndarray, free: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How much more frequent features are in examples, from the rows that hold them."""
+    return np.log((held + 1) / (toxic.sum() + 2)) - np.log((free + 1) / ((~toxic).sum() + 2))
+
+
+def telling_features(ids: list[np.ndarray], confirmed: np.ndarray) -> np.ndarray:
+    toxic = confirmed == 1
+    held, free = (linear.holders([x for x, t in zip(ids, toxic) if t == side], 1 << SPEC.bits) for side in (True, False))
+    return (held >= LEAST_EXAMPLES) & (log_ratio(held, free, toxic) >= LEAST_RATIO)
+
+
 def fit_part(rows: linear.Rows, confirmed: np.ndarray, prior: float,
              rounds: int = 30, batch: int = 256, rate: float = 0.1, seed: int = 7) -> tuple[np.ndarray, float]:
     """Minimises the non-negative risk with logistic loss by adaptive steps.
-    ``prior`` is the share of toxic texts among the unlabelled."""
+    ``prior`` is the share of toxic texts among the unlabelled. The rows hold telling
+    features alone."""
     toxic = confirmed == 1
-    held, free = rows.counts(toxic), rows.counts(~toxic)
-    ratio = np.log((held + 1) / (toxic.sum() + 2)) - np.log((free + 1) / ((~toxic).sum() + 2))
-    features = (held >= LEAST_EXAMPLES) & (ratio >= LEAST_RATIO)
-    rows.keep(features)
-    kept = np.flatnonzero(features)  # the fit works on these alone
+    ratio = log_ratio(rows.counts(toxic), rows.counts(~toxic), toxic)
+    kept = np.unique(rows.flat)  # the fit works on these alone
     rows.flat, ratio = np.searchsorted(kept, rows.flat), ratio[kept]
     starts = np.searchsorted(rows.row, np.arange(len(toxic) + 1))
     w, b = np.zeros(len(kept)), np.log(prior / (1 - prior))
@@ -73,7 +82,7 @@ def toxicity_model(texts: DataFrame, labels: DataFrame, confirmed: int = 6000, u
     rows = linear.feature_rows(texts.join(F.broadcast(examples.unionByName(others)), "id"), SPEC, parts)
     rows = rows.withColumn("part", F.explode(F.when(F.col("label") == 1, F.sequence(F.lit(0), F.lit(parts - 1)))
                                              .otherwise(F.array(F.col("part").cast("int")))))
-    return linear.fit_parts(rows, SPEC, lambda r, y: fit_part(r, y, min(max(prior, 1e-3), 0.999)))
+    return linear.fit_parts(rows, SPEC, lambda r, y: fit_part(r, y, min(max(prior, 1e-3), 0.999)), telling_features)
 
 
 def toxicity_score(text: Column, model: np.ndarray) -> Column:

@@ -76,16 +76,17 @@ def test_repeated_lines(spark):
     rows = [(1, f"{own[0]}\n{notice}\nShort line\n{long}"), (2, f"{own[1]}\n copyright  2024 by nobody at all"),
             (3, f"{edited(rng, long, 1)}\nShort line\n{own[2]}\n{own[2]}"), (4, None), (5, ""), (6, long), (7, "\n\n" + own[3])]
     table = spark.createDataFrame([(*r, "x") for r in rows], "id long, text string, line string")
-    got = {r.id: (r.text, r.lines, r.removed) for r in drop_repeated_lines(table).collect()}
-    assert got == {1: (rows[0][1], 4, 0), 2: (own[1], 2, 1), 3: (f"Short line\n{own[2]}", 4, 2), 4: (None, 0, 0), 5: ("", 1, 0),
-                   6: ("", 1, 1), 7: (rows[6][1], 3, 0)}
+    for least, left in ((1, (own[2], 4, 3)), (11, (f"Short line\n{own[2]}", 4, 2))):
+        got = {r.id: (r.text, r.lines, r.removed) for r in drop_repeated_lines(table, least=least).collect()}
+        assert got == {1: (rows[0][1], 4, 0), 2: (own[1], 2, 1), 3: left, 4: (None, 0, 0), 5: ("", 1, 0),
+                       6: ("", 1, 1), 7: (rows[6][1], 3, 0)}
 
 
 def test_repeated_lines_without_spaces(spark):
     line, short = "本站内容未经许可不得转载或用于商业用途", "保留所有权利"
     rows = [(1, f"{line}\n{short}"), (2, f"{short}\n{line}"), (3, "All rights reserved"), (4, "all rights  reserved\nx")]
     got = {r.id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "id long, text string")).collect()}
-    assert got == {1: rows[0][1], 2: short, 3: rows[2][1], 4: "x"}
+    assert got == {1: rows[0][1], 2: "", 3: rows[2][1], 4: "x"}
 
 
 def test_lines_with_wrong_letters(spark):
@@ -95,7 +96,7 @@ def test_lines_with_wrong_letters(spark):
     assert got == {1: 0, 2: 1, 3: 0}
 
 
-@pytest.mark.parametrize("length", [11, 16, 20, 23, 24, 30, 40, 60, 63, 80, 150, 600])
+@pytest.mark.parametrize("length", [10, 11, 16, 20, 23, 24, 30, 40, 60, 63, 80, 150, 600])
 def test_lines_at_the_least_similarity_share_a_mark(length):
     rng, found = random.Random(length), 0
     for _ in range(200):
@@ -198,3 +199,47 @@ def test_mixture_meets_the_budgets_of_the_tree(spark, total, epochs):
         for leaf, budget in budgets.items():
             assert budget - 1 <= used[leaf] < budget + 40  # the document at the cut is used whole
             assert max(times[leaf].values()) - min(times[leaf].values()) <= 1 or len(times[leaf]) < sum(r[1:3] == leaf for r in rows)
+
+
+def test_equal_siblings_share_alike(spark):
+    table = spark.range(240).select("id", (F.col("id") % 4).alias("domain"), (F.col("id") % 3).alias("lang"), F.lit(10).alias("n"))
+    levels = {"domain": F.col("domain"), "lang": F.col("lang")}
+    assert mix(table, levels, "id", F.col("n")).select("id").distinct().count() == 240
+    used = Counter(r.domain for r in mix(table, levels, "id", F.col("n"), total=1200.0).collect())
+    assert used == dict.fromkeys(range(4), 30)
+
+
+def test_mixture_meets_targets(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice("wwwwwwbn"), rng.choice("ef"), rng.choice([5, 20])) for i in range(4000)]
+    table = spark.createDataFrame(rows, "id long, domain string, lang string, n long")
+    levels = {"domain": F.col("domain"), "lang": F.col("lang")}
+
+    def tokens(targets, total=20_000.0):
+        used = Counter()
+        for r in mix(table, levels, "id", F.col("n"), total, epochs=2, targets=targets).collect():
+            used[r.domain] += r.n
+            used[r.domain, r.lang] += r.n
+        return used
+
+    got = tokens({("b",): 0.3, ("b", "e"): 0.75})
+    assert 6000 <= got["b"] < 6000 + 40 and 4500 <= got["b", "e"] < 4500 + 20  # each leaf uses the document at its cut whole
+    assert 20_000 <= sum(got[d] for d in "wbn") < 20_000 + 120
+    # A leaf that can't use its share leaves it to its sibling, not to other domains.
+    held = sum(n for _, d, g, n in rows if (d, g) == ("b", "e"))
+    short = tokens({("b",): 0.5, ("b", "e"): 0.9}, total=8.0 * held)
+    assert short["b", "e"] == 2 * held and 4 * held <= short["b"] < 4 * held + 40 or short["b", "f"] == 2 * sum(
+        n for _, d, g, n in rows if (d, g) == ("b", "f"))
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["epoch", "whole", "id", "removed", "lines", "family", "_key", "_tokens", "_more", "_own0", "a.b"]
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, 8), *[f"{n}{i}" for n in names]) for i in range(20)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    mixed = mix(table, {"all": F.lit(1)}, "doc_id", token_estimate(F.col("text")))
+    assert sorted(mixed.columns) == sorted(table.columns)
+    assert {r.doc_id: r.whole for r in mixed.collect()} == {i: f"whole{i}" for i in range(20)}
+    free = [n for n in table.columns if n not in ("doc_id", "a.b")]
+    kept = drop_repeated_lines(table.select(free)).collect()
+    assert {r.id: (r.family, r.lines, r.removed) for r in kept} == {f"id{i}": (f"family{i}", 1, 0) for i in range(20)}
