@@ -22,12 +22,16 @@ from marquee.plans.features import (COUNT_FEATURES, build_count_feature_table, b
 from marquee.plans.titles import resolved_titles, training_fills
 from marquee.session import job_dir, path_exists
 from marquee.sources.files import read_positional_lines, write_positional_lines
-from marquee.sources.tables import Tables
+from marquee.sources.tables import SCHEMAS, Tables
 
 #: The single flagship setting fitted by :func:`fit_boosted`.
 FIT_SETTING = M.Setting(100, 3, 0.1)
 
 
+#: Tables that models learn from. New hidden titles change no model.
+LEARNED_FROM = tuple(name for name in SCHEMAS if name != "hidden_titles")
+
+
 def output_dir(spark: SparkSession, base: str, job: str) -> str:
     """Stable folder for one job's outputs on one input folder."""
     return job_dir(spark, base, job)
@@ -154,14 +158,19 @@ def fit_forest(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- boosted
 
 
+def flagship_vectors(t: Tables) -> DataFrame:
+    return with_vector(build_feature_table(t), flagship_feature_columns())
+
+
+def labelled(rows: DataFrame) -> DataFrame:
+    return rows.where((F.col("split") == "train") & F.col("label").isNotNull())
+
+
 def flagship_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(labelled training rows, hidden rows) of the flagship table, with the
-    feature vector, cached."""
-    table = build_feature_table(t)
-    vec = with_vector(table, flagship_feature_columns())
-    train = M.fit_input(vec.where((F.col("split") == "train") & F.col("label").isNotNull()))
-    hidden = vec.where(F.col("split") != "train")
-    return train, hidden
+    feature vector, the first cached."""
+    vec = flagship_vectors(t)
+    return M.fit_input(labelled(vec)), vec.where(F.col("split") != "train")
 
 
 def fit_boosted(spark: SparkSession, base: str) -> DataFrame:
@@ -195,10 +204,10 @@ def search_name(name: str, settings, *extra) -> str:
 
 def saved_search(spark: SparkSession, base: str, name: str, metric: str, run):
     """A grid search's per-setting results and refit model, saved under the
-    job folder of these inputs. An earlier run's results are reused when the
-    inputs are unchanged (the folder is keyed by their fingerprint); the
+    job folder of the tables that it learns from. An earlier run's results are
+    reused when these are unchanged (the folder is keyed by their fingerprint); the
     results are written last and mark the search complete."""
-    folder = output_dir(spark, base, name)
+    folder = job_dir(spark, base, name, LEARNED_FROM)
     if not path_exists(spark, f"{folder}/tuning/_SUCCESS"):
         results, model = run()
         model.write().overwrite().save(f"{folder}/model")
@@ -206,32 +215,33 @@ def saved_search(spark: SparkSession, base: str, name: str, metric: str, run):
     return spark.read.parquet(f"{folder}/tuning"), GBTClassificationModel.load(f"{folder}/model")
 
 
-def tune_flagship(spark: SparkSession, base: str):
+def tune_flagship(spark: SparkSession, base: str) -> tuple[DataFrame, GBTClassificationModel]:
     """Validation-split search of the flagship grid and refit of the best
-    setting on all labelled training rows. Returns (results, model, hidden)."""
-    train, hidden = flagship_rows(Tables(spark, base))
+    setting on all labelled training rows: (results, model). Features are built only
+    when there is no saved search."""
 
     def run():
+        train = M.fit_input(labelled(flagship_vectors(Tables(spark, base))))
         parts = train.withColumn("part", M.holdout_part())
         results = M.tune_on_split(parts.where("part = 'train'"), parts.where("part = 'holdout'"),
                                   M.grid(*M.FLAGSHIP_GRID))
-        return results, M.boosted(M.choose(results)).fit(train)
+        model = M.boosted(M.choose(results)).fit(train)
+        train.unpersist()
+        return results, model
 
-    results, model = saved_search(spark, base, search_name("flagship_search", M.grid(*M.FLAGSHIP_GRID)),
-                                  "val_auc", run)
-    return results, model, hidden
+    return saved_search(spark, base, search_name("flagship_search", M.grid(*M.FLAGSHIP_GRID)), "val_auc", run)
 
 
 def tune_validation_split(spark: SparkSession, base: str) -> DataFrame:
     """The 27 flagship settings by validation AUC; the best is refit and saved."""
-    results, _, _ = tune_flagship(spark, base)
-    return results
+    return tune_flagship(spark, base)[0]
 
 
 def boosted_rating_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Flagship pipeline: features, tuning, refit and ordered delivery of one
     True/False prediction per hidden title."""
-    results, model, hidden = tune_flagship(spark, base)
+    results, model = tune_flagship(spark, base)
+    hidden = flagship_vectors(Tables(spark, base)).where(F.col("split") != "train")
     folder = output_dir(spark, base, "boosted_rating_classifier")
     results.write.mode("overwrite").parquet(f"{folder}/tuning")
     preds = scored(model, hidden).select("index", "split", "tconst",

@@ -40,10 +40,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(sc._jsc.hadoopConfiguration()).exists(target)
 
 
-def input_fingerprint(spark: SparkSession, base: str) -> str:
+def input_fingerprint(spark: SparkSession, base: str, tables: tuple[str, ...] = ()) -> str:
     """Digest of the files under ``base`` (path, size, modification time),
     so outputs saved for one state of the inputs are never reused for
-    another."""
+    another. With ``tables``, only files of these tables count."""
     import hashlib
 
     sc = spark.sparkContext
@@ -53,6 +53,8 @@ def input_fingerprint(spark: SparkSession, base: str) -> str:
     files = fs.listFiles(root, True)
     while files.hasNext():
         st = files.next()
+        if tables and not any(f"/{name}.parquet" in st.getPath().toString() for name in tables):
+            continue
         entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     digest = hashlib.sha1(base.rstrip("/").encode())
     for e in sorted(entries):
@@ -60,10 +62,11 @@ def input_fingerprint(spark: SparkSession, base: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def job_dir(spark: SparkSession, base: str, job: str) -> str:
+def job_dir(spark: SparkSession, base: str, job: str, tables: tuple[str, ...] = ()) -> str:
     """Stable folder under :func:`shared_dir` for one job's outputs on one
-    state of one input folder (models, delivered files, tables, reports)."""
-    return f"{shared_dir(spark)}/marquee-out/{input_fingerprint(spark, base)}/{job}"
+    state of one input folder (models, delivered files, tables, reports), or of
+    those ``tables`` in it that the outputs depend on."""
+    return f"{shared_dir(spark)}/marquee-out/{input_fingerprint(spark, base, tables)}/{job}"
 
 
 def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:

@@ -113,3 +113,17 @@ def test_input_fingerprint_follows_file_changes(spark):
     second = input_fingerprint(spark, folder)
     assert second != first
     assert job_dir(spark, folder, "x").endswith(f"/{second}/x")
+
+
+def test_models_outlive_new_hidden_titles(spark, tmp_path):
+    from marquee.plans.models import LEARNED_FROM
+    from marquee.session import job_dir
+
+    for name in ("titles", "hidden_titles"):
+        (tmp_path / f"{name}.parquet").write_text("made up")
+    folder = lambda: job_dir(spark, str(tmp_path), "search", LEARNED_FROM)
+    first = folder()
+    (tmp_path / "hidden_titles.parquet").write_text("more, made up")
+    assert folder() == first
+    (tmp_path / "titles.parquet").write_text("more, made up")
+    assert folder() != first
