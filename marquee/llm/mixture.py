@@ -81,7 +81,8 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: float | None, epoc
     tree = []
     for depth in range(1, len(levels) + 1):
         level = nodes.groupBy(*levels[:depth]).agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
-        level = with_targets(level.withColumn("weight", weight), levels[:depth], targets or {})
+        # A small table that several steps below read.
+        level = with_targets(level.withColumn("weight", weight), levels[:depth], targets or {}).checkpoint()
         tree.append(level.drop("tokens"))
         part = level.withColumn("part", F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*levels[: depth - 1]))))
         share = _join(share, part.select(*levels[:depth], "part"), levels[:depth]).withColumn(
