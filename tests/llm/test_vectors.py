@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from marquee.llm.components import connected_components
-from marquee.llm.near_vectors import audited_beam, near_duplicates
+from marquee.llm.graph_index import GraphIndex
+from marquee.llm.near_vectors import audited_beam, near_duplicates, probes, unit
 from marquee.llm.search import top_k
 
 ODD = [None, [], [None, 1.0], [float("nan"), 1.0], [float("inf"), 0.0], [0.0, 0.0]]
@@ -78,6 +79,14 @@ def test_a_large_group_does_not_hide_missed_pairs():
     assert audited_beam(index, index.data, np.arange(120), 0.98) == 64
 
 
+def test_vectors_without_links_need_no_wide_search():
+    data = unit(np.random.default_rng(3).normal(size=(1500, 64)))
+    index = GraphIndex(data)
+    assert audited_beam(index, data, np.arange(len(data)), 0.98) <= 32
+    near = probes(data, 0.98)
+    assert np.allclose((near @ data.T).max(axis=1), 0.98) and (near @ data.T).max(axis=1).min() >= 0.98
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "id long, label int, vector array<double>")).collect() == []
 
