@@ -87,22 +87,29 @@ def grid(trees: list[int], depths: list[int], steps: list[float]) -> list[Settin
 
 
 def boosted(setting: Setting, label: str = "label", seed: int = SPLIT_SEED) -> GBTClassifier:
-    """Gradient-boosted trees for one setting. Node ids are cached per row,
-    which saves re-walking each tree at every level and leaves the fitted
-    trees unchanged."""
+    """Gradient-boosted trees for one setting. Each level walks its small tree
+    again: that takes less time than to keep a table of every row's node, and
+    gives the same trees."""
     return GBTClassifier(labelCol=label, featuresCol="features", maxIter=setting.trees,
-                         maxDepth=setting.depth, stepSize=setting.step, seed=seed, cacheNodeIds=True)
+                         maxDepth=setting.depth, stepSize=setting.step, seed=seed)
 
 
-def fit_input(df: DataFrame, rows_per_partition: int = 500_000, key: str = "tconst") -> DataFrame:
-    """Caches a training input in partitions of about ``rows_per_partition``.
+def fit_partitions(rows: int) -> int:
+    """Partitions of a training input: up to 16 of at least 25,000 rows, then as
+    many as hold 100,000 each.
 
-    Tree learners run several small jobs per iteration, so tiny partitions only
-    add scheduling cost. Rows are computed once, then dealt and ordered by
-    ``key``: learners that sample rows see the same order on every run."""
+    Tree learners run several jobs per tree. Tiny partitions only add scheduling
+    cost to each, and a few large ones leave cores idle. The number depends on the
+    rows alone, so that a fit is the same on every cluster."""
+    return max(1, min(16, -(-rows // 25_000)), -(-rows // 100_000))
+
+
+def fit_input(df: DataFrame, key: str = "tconst") -> DataFrame:
+    """Caches a training input in :func:`fit_partitions`. Rows are computed once,
+    then dealt and ordered by ``key``: learners that sample rows see the same order
+    on every run."""
     rows = df.cache()
-    parts = max(1, -(-rows.count() // rows_per_partition))
-    dealt = rows.repartition(parts, key).sortWithinPartitions(key).cache()
+    dealt = rows.repartition(fit_partitions(rows.count()), key).sortWithinPartitions(key).cache()
     dealt.count()
     rows.unpersist()
     return dealt

@@ -35,6 +35,14 @@ def test_stratified_folds_balanced(spark):
         assert abs((r.n - r.pos) - (1003 - total_pos) / 10) <= 1
 
 
+def test_training_rows_are_spread_over_the_cores(spark):
+    assert [M.fit_partitions(n) for n in (0, 25_000, 60_000, 400_000, 3_200_000)] == [1, 1, 3, 16, 32]
+    rows = M.fit_input(spark.range(60_000).select(F.col("id").cast("string").alias("tconst")))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) < 21_000
+    rows.unpersist()
+
+
 def test_tuning_chooses_best_and_first_on_ties():
     s = [M.Setting(1, 1, 0.1), M.Setting(2, 1, 0.1), M.Setting(3, 1, 0.1)]
     assert M.choose([(s[0], 0.5), (s[1], 0.7), (s[2], 0.7)]) == s[1]
