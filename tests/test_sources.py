@@ -62,6 +62,16 @@ def test_category_files(spark):
     assert got == [("id1", "A", "action.csv"), ("id1", "B", "war.csv"), ("id2", "C\nD", "war.csv")]
 
 
+def test_columnar_json_is_read_once(spark, tmp_path):
+    document = json.dumps({"name": {str(i): f"n{i}" for i in range(2000)}, "number": {str(i): 2**60 + i for i in range(2000)}})
+    (tmp_path / "doc.json").write_text(document)
+    done = lambda: sum(x.getBytesRead() for x in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+    before = done()
+    got = Fs.read_json_columnar(spark, str(tmp_path), ["name", "number"]).collect()
+    assert {(r["name"], r.number) for r in got} == {(f"n{i}", str(2**60 + i)) for i in range(2000)}
+    assert done() - before < 4 * len(document)
+
+
 def test_columnar_json(spark):
     path = os.path.join(scratch(), "directing.json")
     with open(path, "w") as fh:
