@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import lines as line_module
 from marquee.llm.jaccard import similar_documents
-from marquee.llm.lines import PLACE, drop_repeated_lines, marks, within
+from marquee.llm.lines import PLACE, bags, drop_repeated_lines, link_lines, marks, within
 from marquee.llm.mixture import mix, token_estimate
 
 
@@ -148,6 +149,31 @@ def test_distances_within_the_limit():
     assert 0 < got.sum() < len(got)
 
 
+def test_counted_sequences_bound_the_distance():
+    rng = random.Random(10)
+    for size in (12, 90, 700, 40_000):
+        line = [rng.randrange(1, 30) for _ in range(size)]
+        other, edits = list(line), size // 10
+        for _ in range(edits):
+            k = rng.randrange(len(other))
+            other[k : k + rng.randrange(2)] = [rng.randrange(1, 30)] * rng.randrange(2)
+        for width, kinds in line_module.BAGS:
+            one, two = bags([np.array(line, np.uint32), np.array(other, np.uint32)], width, kinds).astype(int)
+            assert np.abs(one - two).sum() <= 2 * width * edits
+
+
+def test_lines_with_one_phrase_in_common_are_ruled_out_by_counts(monkeypatch):
+    rng, compared = random.Random(11), []
+    monkeypatch.setattr(line_module, "within", lambda one, others, *rest: compared.append(others.shape[1]) or within(one, others, *rest))
+    found = [f"all rights reserved by the owner of this page {sentence(rng, 40)}" for _ in range(200)]
+    own = marks(found) >> np.uint64(PLACE)
+    block, times = Counter(own[own > 0].tolist()).most_common(1)[0]
+    found = [line for line, codes in zip(found, own) if (codes == block).any()]
+    same = np.zeros(len(found), int)
+    assert times > 20 and link_lines(found, same, same, block, 0, 0.9).tolist() == list(range(len(found)))
+    assert sum(compared) == 0
+
+
 def test_distinct_lines_stay(spark):
     rng = random.Random(6)
     rows = [(i, "\n".join(sentence(rng, rng.randrange(1, 40)) for _ in range(5))) for i in range(200)]
