@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.random import stable_uniform
+from marquee.models.boosting import fit_boosted_trees
 from marquee.operators.categories import CategoryIndex
 from marquee.operators.stats import rank_auc, running_sum_before
 
@@ -94,6 +95,12 @@ def boosted(setting: Setting, label: str = "label", seed: int = SPLIT_SEED) -> G
                          maxDepth=setting.depth, stepSize=setting.step, seed=seed)
 
 
+def fit_setting(rows: DataFrame, setting: Setting, weight: str | None = None) -> GBTClassificationModel:
+    """Boosted trees of one setting. They are those of :func:`boosted`, up to the choice
+    of bins; a single fit takes less time this way, the more rows the less."""
+    return fit_boosted_trees(rows, setting.trees, setting.depth, setting.step, weight=weight)
+
+
 def fit_partitions(rows: int) -> int:
     """Partitions of a training input: up to 16 of at least 25,000 rows, then as
     many as hold 100,000 each.

@@ -177,7 +177,7 @@ def fit_boosted(spark: SparkSession, base: str) -> DataFrame:
     """One flagship setting fitted on the 80% part, scoring the holdout."""
     train, _ = flagship_rows(Tables(spark, base))
     parts = train.withColumn("part", M.holdout_part())
-    model = M.boosted(FIT_SETTING).fit(parts.where("part = 'train'"))
+    model = M.fit_setting(parts.where("part = 'train'"), FIT_SETTING)
     return scored(model, parts.where("part = 'holdout'")).select("tconst", "label", "probability", "prediction")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -111,3 +112,32 @@ def test_first_trees_equal_a_shorter_fit(spark):
         model = M.boosted(setting).fit(train)
         assert auc == M.auc_of(model.transform(valid))
     assert [len(g) for g in M.shared_fits(settings)] == [3, 3]
+
+
+def test_single_fits_equal_the_trees_of_spark_ml(spark):
+    rows = M.fit_input(PM.with_vector(spark.range(3000).select(
+        F.col("id").cast("string").alias("tconst"), (F.col("id") % 7).alias("a"), (F.col("id") * 379 % 1009).alias("b"), F.lit(1).alias("same"),
+        (1 + F.col("id") % 2).cast("double").alias("weight"),
+        ((F.col("id") % 7) * 100 + F.col("id") * 379 % 1009 + F.col("id") * 31 % 211 > 900).cast("int").alias("label")), ["a", "b", "same"]))
+    setting = M.Setting(7, 3, 0.2)
+    for weight in (None, "weight"):
+        learner = M.boosted(setting)
+        want = (learner.setWeightCol(weight) if weight else learner).fit(rows)
+        model = M.fit_setting(rows, setting, weight)
+        score = lambda m: [r.p for r in m.transform(rows).orderBy("tconst").select(M.positive_probability().alias("p")).collect()]
+        assert score(model) == pytest.approx(score(want), abs=1e-12)
+        assert list(model.featureImportances.toArray()) == pytest.approx(list(want.featureImportances.toArray()))
+
+
+def test_single_fits_scan_rows_in_few_tasks(spark):
+    """Their jobs don't start a task for every partition of a large table."""
+    rows = PM.with_vector(spark.range(0, 4000, 1, 100).select((F.col("id") % 30).alias("a"), (F.col("id") % 30 > 20).cast("int").alias("label")), ["a"])
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("single-fit", "")
+    try:
+        model = M.fit_setting(rows, M.Setting(6, 2, 0.1))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    sizes = [jobs.getStageInfo(s).numTasks for j in jobs.getJobIdsForGroup("single-fit") for s in jobs.getJobInfo(j).stageIds if jobs.getStageInfo(s)]
+    assert sum(n > spark.sparkContext.defaultParallelism for n in sizes) <= 5
+    assert M.accuracy_of(model.transform(rows)) == 1
