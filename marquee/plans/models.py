@@ -184,7 +184,7 @@ def fit_boosted(spark: SparkSession, base: str) -> DataFrame:
 def batch_predict(spark: SparkSession, base: str) -> DataFrame:
     """Every hidden title scored by the flagship model of :func:`fit_boosted`."""
     train, hidden = flagship_rows(Tables(spark, base))
-    model = M.boosted(FIT_SETTING).fit(train.where(M.holdout_part() == "train"))
+    model = M.fit_setting(train.where(M.holdout_part() == "train"), FIT_SETTING)
     out = scored(model, hidden)
     return out.select("index", "split", "tconst", "probability",
                       M.label_text(F.col("prediction")).alias("label_text"))
