@@ -103,7 +103,7 @@ def feature_importance(spark: SparkSession, base: str, setting: M.Setting = FIT_
     """Each flagship feature's share of the improvement that all splits of all trees
     achieve, for a classifier fitted on every labelled training title."""
     train, _ = flagship_rows(Tables(spark, base))
-    model = M.boosted(setting).fit(train)
+    model = M.fit_setting(train, setting)
     train.unpersist()
     shares = model.featureImportances.toArray()
     return spark.createDataFrame([(name, float(x)) for name, x in zip(flagship_feature_columns(), shares)],
