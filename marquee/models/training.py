@@ -148,8 +148,7 @@ def compare_trials(trials: dict[str, Trial], setting: Setting, keep: tuple[str,
         check_numeric(trial.train, trial.features)
         vector = assembler(trial.features)
         rows = fit_input(vector.transform(trial.train).select("tconst", "label", "features", *([trial.weight] if trial.weight else [])))
-        learner = boosted(setting)
-        model = (learner.setWeightCol(trial.weight) if trial.weight else learner).fit(rows)
+        model = fit_setting(rows, setting, trial.weight)
         rows.unpersist()
         scored = model.transform(vector.transform(trial.holdout)).withColumn("probability", positive_probability())
         return scored.select(F.lit(name).alias("trial"), "tconst", "label", "probability",
