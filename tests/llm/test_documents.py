@@ -5,12 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import lines as line_module
 from marquee.llm.jaccard import similar_documents
-from marquee.llm.lines import PLACE, bags, drop_repeated_lines, link_lines, marks, within
+from marquee.llm.lines import PLACE, alike_pairs, bags, close_by_counts, drop_repeated_lines, fingerprints, link_lines, marks, meetings, within
 from marquee.llm.mixture import mix, token_estimate
 
 
@@ -147,6 +148,10 @@ def test_distances_within_the_limit():
     got = within(np.array(one), letters, np.array([len(x) for x in others]), 0.9)
     assert got.tolist() == [distance(one, x) <= max(50, len(x)) // 10 for x in others]
     assert 0 < got.sum() < len(got)
+    texts = ["".join(chr(96 + c) for c in x) for x in [one, *others]]
+    pairs = [(a, b) for a in texts[:40] for b in texts]
+    alike = alike_pairs(*map(list, zip(*pairs)), 0.9)
+    assert alike.tolist() == [distance(a, b) <= max(len(a), len(b)) // 10 for a, b in pairs]
 
 
 def test_counted_sequences_bound_the_distance():
@@ -174,6 +179,39 @@ def test_lines_with_one_phrase_in_common_are_ruled_out_by_counts(monkeypatch):
     assert sum(compared) == 0
 
 
+@pytest.mark.parametrize("length", [10, 20, 40, 80, 150, 600, 3000])
+def test_lines_at_the_least_similarity_are_candidates(length):
+    rng, found = random.Random(length), 0
+    for _ in range(200):
+        line = [rng.choice("abcdefghijklmnopqrst    ") for _ in range(length)]
+        wrong = list(line)
+        for place in rng.sample(range(length), length // 10):
+            wrong[place] = "z"
+        pair = ["".join(line), "".join(wrong)]
+        assert close_by_counts(*[[x] for x in pair], 0.9).all()
+        marked, bits = marks(pair), fingerprints(pair).view(np.int64)
+        rows = sorted((int(m), k, length, int(bits[k])) for k in range(2) for m in marked[k].view(np.int64) if m)
+        batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["mark", "code", "length", "bits"])
+        found += any(b.num_rows for b in meetings([batch], 0.9))
+    assert found >= 180
+
+
+@pytest.mark.parametrize("most", [200_000, 100])
+def test_unrelated_lines_with_one_phrase_do_not_meet(monkeypatch, most):
+    monkeypatch.setattr(line_module, "MANY", most)
+    rng = random.Random(12)
+    own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=120)) for _ in range(600)]
+    found = [f"{a} all rights reserved by the owner {b}" for a, b in zip(own[::2], own[1::2])]
+    bits = fingerprints(found).view(np.int64)
+    rows = np.array([np.full(300, 5 << PLACE | 1 << PLACE - 1), np.arange(300), [len(x) for x in found], bits])
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, k : k + 70]], ["mark", "code", "length", "bits"]) for k in range(0, 300, 70)]
+    out = [r for b in meetings(batches, 0.9) for r in b.to_pylist()]
+    if most < 300:  # a block that is too large to hold is handed on whole
+        assert [r["a"] for r in out] == list(range(300)) and {r["block"] for r in out} == {5}
+    else:
+        assert len(out) < 300 * 299 / 2 / 5 and all(r["block"] is None for r in out)
+
+
 def test_distinct_lines_stay(spark):
     rng = random.Random(6)
     rows = [(i, "\n".join(sentence(rng, rng.randrange(1, 40)) for _ in range(5))) for i in range(200)]
